@@ -15,6 +15,7 @@ from lablake.functions.text import (
     QUALITATIVE_LETTERS,
     WHITESPACE,
     all_present,
+    has_text,
     is_qualitative,
     normalize_text,
     relabel,
@@ -28,6 +29,7 @@ __all__ = [
     "all_present",
     "collection_date",
     "collection_date_format",
+    "has_text",
     "is_qualitative",
     "is_result_number",
     "normalize_text",

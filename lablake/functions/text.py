@@ -59,3 +59,8 @@ def is_qualitative(c: Column | str, letters: str = QUALITATIVE_LETTERS) -> Colum
     """
     c = as_column(c)
     return F.coalesce(c.rlike(f"^[{letters}{WHITESPACE}]+$"), F.lit(False))
+
+
+def has_text(c: Column | str) -> Column:
+    """True when the text holds a non-whitespace character (so it cleans to a non-empty value)."""
+    return F.coalesce(as_column(c).rlike(f"[^{WHITESPACE}]"), F.lit(False))

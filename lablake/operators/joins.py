@@ -66,3 +66,26 @@ def skew_aware_join(
     if select is not None:
         out = out.select(*select)
     return out
+
+
+def pair_counts(
+    facts: DataFrame,
+    dims: DataFrame,
+    key: str,
+    fact_keys: Sequence[str] = (),
+    dim_keys: Sequence[str] = (),
+    fact_aggs: Sequence = (),
+) -> DataFrame:
+    """Count the rows an inner join would produce, without producing them.
+
+    Both sides are first aggregated per (``key``, their grouping columns) - a
+    partial-then-final aggregate, so a key holding a third of all rows
+    collapses to a handful of rows on the map side - and the aggregates are
+    joined. Each output row carries ``_pares`` = fact rows x dimension rows for
+    its combination, which sums to the join's row count for any grouping of
+    ``fact_keys`` and ``dim_keys``. ``fact_aggs`` are extra aggregates of the
+    fact side, carried along per combination.
+    """
+    f = facts.groupBy(key, *fact_keys).agg(F.count(F.lit(1)).alias("_nf"), *fact_aggs)
+    d = dims.groupBy(key, *dim_keys).agg(F.count(F.lit(1)).alias("_nd"))
+    return f.join(d, key, "inner").withColumn("_pares", F.col("_nf") * F.col("_nd")).drop("_nf", "_nd")

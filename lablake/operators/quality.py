@@ -19,10 +19,17 @@ from lablake.functions import all_present
 
 @dataclass(frozen=True)
 class Rules:
-    """Cleaning expressions per column, and the columns that must be present."""
+    """Cleaning expressions per column, and the columns that must be present.
+
+    ``present_when`` may give, for a cleaned required column, a test on the
+    raw value that is true exactly when the cleaned value is present. It lets
+    the split run before cleaning, so the cleaning expression is evaluated
+    once per row, in the projection only.
+    """
 
     required: Sequence[str]
     cleaners: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+    present_when: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
     def check(self, df: DataFrame, table: str = "table") -> None:
         missing = [c for c in list(self.required) + list(self.cleaners) if c not in df.columns]
@@ -35,8 +42,25 @@ class Rules:
         return df.withColumns({c: fn(F.col(c)) for c, fn in self.cleaners.items()})
 
     def is_valid(self) -> Column:
+        """Validity of a cleaned row."""
         return all_present(*self.required)
 
+    def is_valid_raw(self) -> Column:
+        """Validity of a raw row, equal to :meth:`is_valid` on its cleaned form."""
+        cond = F.lit(True)
+        for c in self.required:
+            if c in self.present_when:
+                cond = cond & F.coalesce(self.present_when[c](F.col(c)), F.lit(False))
+            elif c in self.cleaners:
+                cond = cond & all_present(self.cleaners[c](F.col(c)))
+            else:
+                cond = cond & all_present(c)
+        return cond
+
+    def valid(self, df: DataFrame) -> DataFrame:
+        """Valid rows of a raw frame, cleaned."""
+        return self.clean(df.where(self.is_valid_raw()))
+
 
 def curate(df: DataFrame, rules: Rules, table: str = "table") -> tuple[DataFrame, DataFrame]:
     """Return ``(valid, rejected)`` for ``df`` under ``rules``.
@@ -46,9 +70,8 @@ def curate(df: DataFrame, rules: Rules, table: str = "table") -> tuple[DataFrame
     distinct, which plans as a partial and a final hash aggregate, not a join.
     """
     rules.check(df, table)
-    cleaned = rules.clean(df)
-    ok = rules.is_valid()
-    return cleaned.where(ok), cleaned.where(~ok).distinct()
+    ok = rules.is_valid_raw()
+    return rules.clean(df.where(ok)), rules.clean(df.where(~ok)).distinct()
 
 
 def tag_split(valid: DataFrame, rejected: DataFrame, column: str = "situacao") -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from lablake.functions import normalize_text, relabel
+from lablake.functions import all_present, has_text, normalize_text, relabel
 from lablake.operators.quality import Rules
 
 # Run date the published reports are pinned to.
@@ -38,10 +38,14 @@ PATIENT_RULES = Rules(
         "CD_MUNICIPIO": lambda c: relabel(c, CITY_MASK, MASK_LABEL),
         "CD_CEPREDUZIDO": lambda c: relabel(c, POSTCODE_MASK, MASK_LABEL),
     },
+    # Relabelling keeps NULL as NULL and '' as '', so presence is the raw value's.
+    present_when={"CD_MUNICIPIO": all_present},
 )
 EXAM_RULES = Rules(
     required=["ID_PACIENTE", "DT_COLETA", "DE_ORIGEM", "DE_EXAME", "DE_RESULTADO"],
     cleaners={"DE_RESULTADO": normalize_text},
+    # Cleaning gives NULL or '' exactly when the raw text has no visible character.
+    present_when={"DE_RESULTADO": has_text},
 )
 TABLE_RULES = {PATIENTS: PATIENT_RULES, EXAMS: EXAM_RULES}
 

@@ -52,14 +52,14 @@ def valid_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid patient rows, markers relabelled, repeats kept (nothing written)."""
     df = read_table(spark, tables_dir, PATIENTS)
     PATIENT_RULES.check(df, PATIENTS)
-    return PATIENT_RULES.clean(df).where(PATIENT_RULES.is_valid())
+    return PATIENT_RULES.valid(df)
 
 
 def valid_exams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid exam rows, result text cleaned, repeats kept (nothing written)."""
     df = read_table(spark, tables_dir, EXAMS)
     EXAM_RULES.check(df, EXAMS)
-    return EXAM_RULES.clean(df).where(EXAM_RULES.is_valid())
+    return EXAM_RULES.valid(df)
 
 
 def _curate_one(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -130,7 +130,7 @@ def load_quality(df: DataFrame, rules: Rules) -> DataFrame:
     """
     cols = df.columns
     by_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    cleaned = rules.clean(by_row).withColumn("_ok", rules.is_valid())
+    cleaned = rules.clean(by_row.withColumn("_ok", rules.is_valid_raw()))
     per_day = cleaned.groupBy("DT_CARGA").agg(
         F.sum("_copies").alias("entrada"),
         F.sum(F.when(F.col("_ok"), F.col("_copies")).otherwise(0)).alias("hot"),

@@ -14,7 +14,7 @@ from lablake.plans.clinical import JOIN_KEY
 from lablake.plans.curation import valid_exams
 from lablake.plans.layout import Lake
 from lablake.plans.profiles import numeric_values
-from lablake.plans.service import mart_frame
+from lablake.plans.service import mart_frame, valid_pair_counts
 from lablake.sinks import write_table
 from lablake.workspace import new_run_dir
 
@@ -23,9 +23,15 @@ GROUP = ["DE_ANALITO", "DE_UNIDADE"]
 
 def approx_distinct_patients(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact rows and a HyperLogLog estimate of distinct patients per state and analyte."""
-    mart = mart_frame(spark, tables_dir).where(F.col("DE_ANALITO").isNotNull())
-    return mart.groupBy("CD_UF", "DE_ANALITO").agg(
-        F.count(F.lit(1)).alias("linhas"),
+    pairs = valid_pair_counts(
+        spark,
+        tables_dir,
+        exam_keys=["DE_ANALITO"],
+        patient_keys=["CD_UF"],
+        exam_filter=F.col("DE_ANALITO").isNotNull(),
+    )
+    return pairs.groupBy("CD_UF", "DE_ANALITO").agg(
+        F.sum("_pares").alias("linhas"),
         F.approx_count_distinct(JOIN_KEY, rsd).cast("double").alias("pacientes_aprox"),
     )
 

@@ -54,6 +54,7 @@ from lablake.workspace import new_run_dir
 
 ARCHIVES = "remessas"
 FILES = "arquivos"
+KNOWN_LAYOUTS = {"pacientes": PATIENT_COLUMNS, "exames": EXAM_COLUMNS}
 
 HISTORY_SCHEMA = StructType(
     [
@@ -229,8 +230,10 @@ def land_raw(
         tables.setdefault(t["tabela"], [])
     out = {}
     for table, keys in tables.items():
-        canonical = PATIENT_COLUMNS if table == "pacientes" else EXAM_COLUMNS
-        ordered = [c for c in canonical if c in keys] + sorted(k for k in keys if k not in canonical)
+        # A known table always has its expected columns (NULL where a load's
+        # header lacks them); any other header name is kept after them.
+        canonical = [c for c in KNOWN_LAYOUTS.get(table, []) if c != "DT_CARGA"]
+        ordered = canonical + sorted(k for k in keys if k not in canonical)
         df = latest.where(F.col("tabela") == table).select(
             *[F.col("valores").getItem(k).alias(k) for k in ordered], "DT_CARGA"
         )

@@ -22,7 +22,7 @@ from lablake.plans.clinical import (
 )
 from lablake.plans.curation import valid_exams, valid_patients
 from lablake.plans.layout import Lake
-from lablake.plans.service import mart_frame
+from lablake.plans.service import valid_pair_counts
 from lablake.plans.sql import MART_SQL, VALID_EXAMS_SQL, VALID_PATIENTS_SQL, age_sql, qualitative_sql
 from lablake.sinks import write_table
 from lablake.sources import read_table
@@ -149,9 +149,10 @@ def age_distribution(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_O
     people = current.select(_band(age_from_year("AA_NASCIMENTO", as_of)).alias("faixa")).groupBy(
         "faixa"
     ).agg(F.count(F.lit(1)).alias("pacientes"))
-    rows = mart_frame(spark, tables_dir, as_of).select(_band(F.col("VL_IDADE")).alias("faixa")).groupBy(
-        "faixa"
-    ).agg(F.count(F.lit(1)).alias("linhas_mart"))
+    pairs = valid_pair_counts(
+        spark, tables_dir, patient_keys=[_band(F.col("VL_IDADE")).alias("faixa")], as_of=as_of
+    )
+    rows = pairs.groupBy("faixa").agg(F.sum("_pares").alias("linhas_mart"))
     joined = people.join(rows, people["faixa"].eqNullSafe(rows["faixa"]), "full")
     return joined.select(
         F.coalesce(people["faixa"], rows["faixa"]).alias("faixa"),
@@ -162,12 +163,19 @@ def age_distribution(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_O
 
 def patient_exam_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last dated collection, distinct days and dated rows per patient in the mart."""
-    mart = mart_frame(spark, tables_dir).select(JOIN_KEY, collection_date("DT_COLETA").alias("d"))
-    return mart.where(F.col("d").isNotNull()).groupBy(JOIN_KEY).agg(
+    pairs = valid_pair_counts(
+        spark,
+        tables_dir,
+        exam_keys=[collection_date("DT_COLETA").alias("d")],
+        exam_filter=collection_date("DT_COLETA").isNotNull(),
+    )
+    # One row per (patient, date) after the pre-aggregation, so a patient's
+    # group is bounded by the calendar, not by its number of exams.
+    return pairs.groupBy(JOIN_KEY).agg(
         F.min("d").alias("primeira"),
         F.max("d").alias("ultima"),
-        F.count_distinct("d").alias("dias"),
-        F.count(F.lit(1)).alias("linhas"),
+        F.count(F.lit(1)).alias("dias"),
+        F.sum("_pares").alias("linhas"),
     )
 
 

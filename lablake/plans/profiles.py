@@ -22,7 +22,6 @@ from lablake.functions import (
 from lablake.operators.ranking import position_by, value_counts
 from lablake.plans.clinical import EXAMS, JOIN_KEY
 from lablake.plans.curation import valid_exams
-from lablake.plans.service import mart_frame
 from lablake.plans.sql import MART_SQL, VALID_EXAMS_SQL, WS, clean_sql, number_sql, qualitative_sql
 from lablake.sources import read_table
 
@@ -225,12 +224,22 @@ def exam_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def qualitative_share_by_analyte(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Qualitative, numeric and other results per analyte in the mart."""
-    mart = mart_frame(spark, tables_dir)
-    counts = mart.groupBy("DE_ANALITO").agg(
-        F.count(F.lit(1)).alias("linhas"),
-        F.count_if(is_qualitative("DE_RESULTADO")).alias("qualitativos"),
-        F.count_if(is_result_number("DE_RESULTADO")).alias("numericos"),
+    """Qualitative, numeric and other results per analyte in the mart (counted, not joined row by row)."""
+    from lablake.plans.service import valid_pair_counts
+
+    pairs = valid_pair_counts(
+        spark,
+        tables_dir,
+        exam_keys=[
+            "DE_ANALITO",
+            is_qualitative("DE_RESULTADO").alias("_q"),
+            is_result_number("DE_RESULTADO").alias("_num"),
+        ],
+    )
+    counts = pairs.groupBy("DE_ANALITO").agg(
+        F.sum("_pares").alias("linhas"),
+        F.sum(F.when(F.col("_q"), F.col("_pares")).otherwise(0)).alias("qualitativos"),
+        F.sum(F.when(F.col("_num"), F.col("_pares")).otherwise(0)).alias("numericos"),
     )
     return counts.select(
         "DE_ANALITO", "linhas", "qualitativos", "numericos",

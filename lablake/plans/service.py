@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lablake.functions import age_from_year, is_qualitative
-from lablake.operators.joins import skew_aware_join
+from lablake.operators.joins import pair_counts, skew_aware_join
 from lablake.operators.ranking import position_by, value_counts
 from lablake.plans.clinical import (
     AS_OF,
@@ -110,23 +110,64 @@ def qualitative_counts(extract: DataFrame) -> DataFrame:
     return value_counts(rows, "DE_ANALITO", "contagem", "posicao")
 
 
+def valid_pair_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    exam_keys=(),
+    patient_keys=(),
+    exam_filter=None,
+    patient_filter=None,
+    as_of: dt.date = AS_OF,
+) -> DataFrame:
+    """Mart row counts per (patient id, exam keys, patient keys), without building the mart.
+
+    Patient columns are taken as the mart publishes them ('' in CD_PAIS or
+    CD_UF reads as NULL) and the age is computed at ``as_of``. Reports that
+    only count mart rows or patients group these counts instead of the rows.
+    """
+    exams = valid_exams(spark, tables_dir)
+    patients = valid_patients(spark, tables_dir).withColumn(
+        "VL_IDADE", age_from_year("AA_NASCIMENTO", as_of)
+    ).select(
+        "*", *[F.nullif(F.col(c), F.lit("")).alias(f"_pub_{c}") for c in PARTITION_COLUMNS]
+    ).drop(*PARTITION_COLUMNS)
+    for c in PARTITION_COLUMNS:
+        patients = patients.withColumnRenamed(f"_pub_{c}", c)
+    if exam_filter is not None:
+        exams = exams.where(exam_filter)
+    if patient_filter is not None:
+        patients = patients.where(patient_filter)
+    return pair_counts(exams, patients, JOIN_KEY, list(exam_keys), list(patient_keys))
+
+
 def qualitative_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Qualitative results per analyte among exams of São Paulo patients.
 
-    Computed as one plan: the SP filter is pushed to the patient side before
-    the join, and only the columns the count needs are read.
+    Exams are counted per (patient, analyte) and SP patient rows per patient
+    before the join, so the join moves one row per patient and analyte and a
+    patient with a huge share of the exams never lands whole in one task.
     """
-    return qualitative_counts(state_slice(mart_frame(spark, tables_dir)))
+    pairs = valid_pair_counts(
+        spark,
+        tables_dir,
+        exam_keys=["DE_ANALITO"],
+        exam_filter=is_qualitative("DE_RESULTADO") & F.col("DE_ANALITO").isNotNull(),
+        patient_filter=F.col("CD_UF") == F.lit(EXTRACT_STATE),
+    )
+    counts = pairs.groupBy("DE_ANALITO").agg(F.sum("_pares").alias("contagem"))
+    return position_by(counts, [F.desc("contagem"), F.asc("DE_ANALITO")], "posicao")
 
 
 def qualitative_report_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Qualitative results per state and analyte, ranked within each state."""
-    mart = mart_frame(spark, tables_dir)
-    counts = (
-        mart.where(is_qualitative("DE_RESULTADO") & F.col("DE_ANALITO").isNotNull())
-        .groupBy("CD_UF", "DE_ANALITO")
-        .agg(F.count(F.lit(1)).alias("contagem"))
+    pairs = valid_pair_counts(
+        spark,
+        tables_dir,
+        exam_keys=["DE_ANALITO"],
+        patient_keys=["CD_UF"],
+        exam_filter=is_qualitative("DE_RESULTADO") & F.col("DE_ANALITO").isNotNull(),
     )
+    counts = pairs.groupBy("CD_UF", "DE_ANALITO").agg(F.sum("_pares").alias("contagem"))
     return position_by(
         counts, [F.desc("contagem"), F.asc("DE_ANALITO")], "posicao", partition_by=["CD_UF"]
     )
@@ -134,19 +175,17 @@ def qualitative_report_by_state(spark: SparkSession, tables_dir: str) -> DataFra
 
 def mart_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart rows and distinct patients per (country, state) partition."""
-    return (
-        mart_frame(spark, tables_dir)
-        .groupBy(*PARTITION_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("linhas"), F.count_distinct(JOIN_KEY).alias("pacientes"))
+    pairs = valid_pair_counts(spark, tables_dir, patient_keys=PARTITION_COLUMNS)
+    return pairs.groupBy(*PARTITION_COLUMNS).agg(
+        F.sum("_pares").alias("linhas"), F.count_distinct(JOIN_KEY).alias("pacientes")
     )
 
 
 def exams_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart rows and distinct patients per state and city, masked cities included."""
-    return (
-        mart_frame(spark, tables_dir)
-        .groupBy("CD_UF", "CD_MUNICIPIO")
-        .agg(F.count(F.lit(1)).alias("linhas"), F.count_distinct(JOIN_KEY).alias("pacientes"))
+    pairs = valid_pair_counts(spark, tables_dir, patient_keys=["CD_UF", "CD_MUNICIPIO"])
+    return pairs.groupBy("CD_UF", "CD_MUNICIPIO").agg(
+        F.sum("_pares").alias("linhas"), F.count_distinct(JOIN_KEY).alias("pacientes")
     )
 
 
