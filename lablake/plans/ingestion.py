@@ -41,6 +41,7 @@ from lablake.sources.archives import (
     archive_members,
     chunk_lines,
     member_chunks,
+    spread_chunks,
 )
 from lablake.sources.delimited import (
     field_map,
@@ -256,7 +257,9 @@ def ingest_archives(
 
     stage_path = lake.table("stage/remessas")
     write_table(
-        member_chunks(archives, "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True, chunk_bytes),
+        spread_chunks(
+            member_chunks(archives, "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True, chunk_bytes)
+        ),
         stage_path,
     )
     stage = spark.read.parquet(stage_path)
@@ -321,7 +324,7 @@ def landing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = read_table(spark, tables_dir, ARCHIVES)
     stage_path = lake.table("stage/remessas")
     write_table(
-        member_chunks(archives, "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True),
+        spread_chunks(member_chunks(archives, "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True)),
         stage_path,
     )
     write_history(spark.read.parquet(stage_path), lake.history + "/remessas")
@@ -376,7 +379,7 @@ def ingest_files(
     failures = spark.read.parquet(lake.failures + "/arquivos")
 
     stage_path = lake.table("stage/arquivos")
-    write_table(_file_chunks(files, chunk_bytes), stage_path)
+    write_table(spread_chunks(_file_chunks(files, chunk_bytes)), stage_path)
     stage = spark.read.parquet(stage_path)
     write_history(stage, lake.history + "/arquivos")
 
