@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 from lablake.plans.clinical import EXAM_COLUMNS, PATIENT_COLUMNS
 from lablake.plans.layout import Lake
 from lablake.sinks import write_table
-from lablake.sources import read_table
+from lablake.sources import read_table, stamp_load_date
 from lablake.sources.archives import (
     DEFAULT_CHUNK_BYTES,
     archive_members,
@@ -235,9 +235,12 @@ def land_raw(
         # header lacks them); any other header name is kept after them.
         canonical = [c for c in KNOWN_LAYOUTS.get(table, []) if c != "DT_CARGA"]
         ordered = canonical + sorted(k for k in keys if k not in canonical)
-        df = latest.where(F.col("tabela") == table).select(
-            *[F.col("valores").getItem(k).alias(k) for k in ordered], "DT_CARGA"
-        )
+        df = stamp_load_date(
+            latest.where(F.col("tabela") == table).select(
+                *[F.col("valores").getItem(k).alias(k) for k in ordered], F.col("DT_CARGA").alias("_dia")
+            ),
+            F.col("_dia"),
+        ).drop("_dia")
         write_table(df, lake.raw(table))
         out[table] = spark.read.parquet(lake.raw(table))
     return out

@@ -72,17 +72,19 @@ def publish_mart(
     patients: DataFrame,
     lake: Lake,
     as_of: dt.date = AS_OF,
+    extract_files: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Write the partitioned mart and the São Paulo extract; return both read back.
 
     The extract is cut from the written mart with a partition filter, so the
     join runs once and the extract scan reads only the SP folders.
+    ``extract_files`` fixes the extract's file count (1 for a single file).
     """
     mart = enrich(exams, patients, as_of)
     schema: StructType = partitioned_schema(mart.schema, PARTITION_COLUMNS)
     write_partitioned(mart, lake.mart, PARTITION_COLUMNS)
     published = read_partitioned(spark, lake.mart, schema)
-    write_table(state_slice(published), lake.extract)
+    write_table(state_slice(published), lake.extract, files=extract_files)
     extract = spark.read.schema(schema).parquet(lake.extract)
     return published, extract
 
