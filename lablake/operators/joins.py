@@ -89,3 +89,24 @@ def pair_counts(
     f = facts.groupBy(key, *fact_keys).agg(F.count(F.lit(1)).alias("_nf"), *fact_aggs)
     d = dims.groupBy(key, *dim_keys).agg(F.count(F.lit(1)).alias("_nd"))
     return f.join(d, key, "inner").withColumn("_pares", F.col("_nf") * F.col("_nd")).drop("_nf", "_nd")
+
+
+# Rows of a key table that may be broadcast to every task (a few hundred bytes each).
+MAX_BROADCAST_KEY_ROWS = 1_000_000
+
+
+def semi_join_keys(
+    df: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "left_semi",
+    max_broadcast_rows: int = MAX_BROADCAST_KEY_ROWS,
+) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) rows of ``df`` by a table of keys.
+
+    ``keys`` is usually one row per file or member while ``df`` carries the
+    bytes. The keys are counted first: within ``max_broadcast_rows`` they are
+    broadcast, so the large side is never shuffled; beyond it the join falls
+    back to a shuffle join.
+    """
+    keys = keys.select(*on)
+    if keys.count() <= max_broadcast_rows:
+        keys = F.broadcast(keys)
+    return df.join(keys, list(on), how)

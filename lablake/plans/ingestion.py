@@ -32,6 +32,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from lablake.operators.joins import semi_join_keys
 from lablake.plans.clinical import EXAM_COLUMNS, PATIENT_COLUMNS
 from lablake.plans.layout import Lake
 from lablake.sinks import write_table
@@ -143,7 +144,7 @@ def write_history(chunks: DataFrame, path: str) -> None:
         .agg(F.max(F.struct("recebido", "origem_id")).alias("_w"))
         .select("DT_HISTORICO", "membro", F.col("_w.origem_id").alias("origem_id"))
     )
-    kept = dated.join(winners, ["DT_HISTORICO", "membro", "origem_id"], "left_semi")
+    kept = semi_join_keys(dated, winners, ["DT_HISTORICO", "membro", "origem_id"])
     (
         kept.select(*[f.name for f in HISTORY_SCHEMA.fields])
         .write.mode("overwrite")
@@ -216,7 +217,7 @@ def land_raw(
         .agg(F.max(F.struct("recebido", "origem_id")).alias("_w"))
         .select("tabela", F.col("_w.origem_id").alias("origem_id"))
     )
-    latest = lines.join(winners, ["tabela", "origem_id"], "left_semi")
+    latest = semi_join_keys(lines, winners, ["tabela", "origem_id"])
     latest_path = lake.table("raw_latest_lines")
     write_table(latest, latest_path)
     latest = spark.read.parquet(latest_path)
@@ -268,8 +269,8 @@ def ingest_archives(
     stage = spark.read.parquet(stage_path)
     write_history(stage, lake.history + "/remessas")
 
-    good = stage.join(
-        failures.select(F.col("ID_REMESSA").alias("origem_id")), "origem_id", "left_anti"
+    good = semi_join_keys(
+        stage, failures.select(F.col("ID_REMESSA").alias("origem_id")), ["origem_id"], "left_anti"
     )
     csv = _csv_chunks(good)
     lines = parsed_lines(csv).select(
@@ -347,11 +348,8 @@ def raw_snapshot_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest_archives(spark, read_table(spark, tables_dir, ARCHIVES), lake)
     latest = spark.read.parquet(lake.table("raw_latest_lines"))
     lines = spark.read.parquet(lake.table("raw_lines/remessas"))
-    return lines.join(
-        latest.select(F.col("origem_id").alias("ID_REMESSA"), "tabela").distinct(),
-        ["ID_REMESSA", "tabela"],
-        "left_semi",
-    ).select(*LINE_COLUMNS)
+    winners = latest.select(F.col("origem_id").alias("ID_REMESSA"), "tabela").distinct()
+    return semi_join_keys(lines, winners, ["ID_REMESSA", "tabela"]).select(*LINE_COLUMNS)
 
 
 # ------------------------------------------------------------- loose files
@@ -394,11 +392,9 @@ def ingest_files(
         .agg(F.max(F.struct("recebido", "origem_id")).alias("_w"))
         .select(F.col("_w.origem_id").alias("origem_id"))
     )
-    good = (
-        dated.join(failures.select("DT_CARGA"), "DT_CARGA", "left_anti")
-        .join(chosen, "origem_id", "left_semi")
-        .where(is_csv_name("membro"))
-    )
+    good = semi_join_keys(
+        semi_join_keys(dated, failures, ["DT_CARGA"], "left_anti"), chosen, ["origem_id"]
+    ).where(is_csv_name("membro"))
     lines = parsed_lines(good).withColumn("DT_CARGA", utc_date("recebido")).select(
         F.col("origem_id").alias("ID_ARQUIVO"),
         F.col("membro").alias("NM_ARQUIVO"),
@@ -438,14 +434,14 @@ def ingest_loose_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.lines.select("ID_ARQUIVO", "NM_ARQUIVO", "tabela", "linha", "valores", "DT_CARGA")
 
 
-def _all_csv_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chunks of every top-level CSV member and every CSV loose file, tagged by origin."""
+def _csv_chunks_by_origin(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame]]:
+    """Chunks of every top-level CSV member of the archives and of every CSV loose file."""
     archives = member_chunks(
         read_table(spark, tables_dir, ARCHIVES), "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True
-    ).withColumn("origem", F.lit("remessas"))
-    files = _file_chunks(read_table(spark, tables_dir, FILES)).withColumn("origem", F.lit("arquivos"))
-    both = archives.unionByName(files)
-    return both.where(is_top_level("membro") & is_csv_name("membro"))
+    )
+    files = _file_chunks(read_table(spark, tables_dir, FILES))
+    csv = is_top_level("membro") & is_csv_name("membro")
+    return [("remessas", archives.where(csv)), ("arquivos", files.where(csv))]
 
 
 def delimited_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -513,11 +509,14 @@ def header_report(headers: DataFrame) -> DataFrame:
 
 def header_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every landed CSV header of patients and exams against the expected columns."""
-    heads = _all_csv_chunks(spark, tables_dir).where(F.col("parte") == 0).select(
-        "origem", F.col("origem_id").alias("id"), F.col("membro").alias("nome"),
-        route("membro").alias("tabela"), "cabecalho",
-    )
-    return header_report(heads)
+    parts = [
+        chunks.where(F.col("parte") == 0).select(
+            F.lit(origin).alias("origem"), F.col("origem_id").alias("id"), F.col("membro").alias("nome"),
+            route("membro").alias("tabela"), "cabecalho",
+        )
+        for origin, chunks in _csv_chunks_by_origin(spark, tables_dir)
+    ]
+    return header_report(parts[0].unionByName(parts[1]))
 
 
 def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,15 +526,15 @@ def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     still land, padded or cut, in the raw tables of their loads.
     """
     lake = Lake(new_run_dir(spark, "quarantine"))
-    chunks = _all_csv_chunks(spark, tables_dir)
-    # Archive and file ids never collide, so (id, name) identifies a file.
-    origin = chunks.where("ultima").select("origem_id", "membro", "origem")
-    lines = parsed_lines(chunks).join(origin, ["origem_id", "membro"])
-    bad = lines.where(F.col("campos") != F.col("esperados")).select(
-        "origem", F.col("origem_id").alias("id"), F.col("membro").alias("nome"),
-        F.col("linha").cast("int").alias("linha"),
-        F.col("esperados").cast("int").alias("esperados"),
-        F.col("campos").cast("int").alias("campos"), "texto",
-    )
+    parts = [
+        parsed_lines(chunks).where(F.col("campos") != F.col("esperados")).select(
+            F.lit(origin).alias("origem"), F.col("origem_id").alias("id"), F.col("membro").alias("nome"),
+            F.col("linha").cast("int").alias("linha"),
+            F.col("esperados").cast("int").alias("esperados"),
+            F.col("campos").cast("int").alias("campos"), "texto",
+        )
+        for origin, chunks in _csv_chunks_by_origin(spark, tables_dir)
+    ]
+    bad = parts[0].unionByName(parts[1])
     write_table(bad, lake.quarantine)
     return spark.read.parquet(lake.quarantine)

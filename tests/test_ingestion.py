@@ -104,3 +104,45 @@ def test_routes(spark, folder):
     names = {n for r in _table(folder, "remessas") for n, _ in bf.top_members(r["CONTEUDO"]) if n.endswith(".csv")}
     names |= {r["NM_ARQUIVO"] for r in _table(folder, "arquivos") if r["NM_ARQUIVO"].endswith(".csv")}
     assert _rows(ingestion.route_by_filename(spark, folder)) == _want([(n, bf.route(n)) for n in names])
+
+
+EXPECTED = {
+    "pacientes": ["ID_PACIENTE", "IC_SEXO", "AA_NASCIMENTO", "CD_PAIS", "CD_UF", "CD_MUNICIPIO", "CD_CEPREDUZIDO"],
+    "exames": ["ID_PACIENTE", "DT_COLETA", "DE_ORIGEM", "DE_EXAME", "DE_ANALITO", "DE_RESULTADO", "DE_UNIDADE", "DE_VALOR_REFERENCIA"],
+}
+
+
+def _header_row(origem, oid, name, data):
+    table = bf.route(name)
+    if table not in EXPECTED:
+        return None
+    text = data.decode("utf-8", "replace")
+    if text.startswith("﻿"):
+        text = text[1:]
+    first = next(l for l in text.split("\n") if l.rstrip("\r"))
+    names = first.rstrip("\r").split("|") if first.endswith("\r") else first.split("|")
+    names = [n[:-1] if n.endswith("\r") else n for n in names]
+    expected = list(EXPECTED[table])
+    accepted = set(expected)
+    slot = {n: i for i, n in enumerate(expected)}
+    if table == "exames":
+        accepted.add("CD_UNIDADE")
+        slot["CD_UNIDADE"] = slot["DE_UNIDADE"]
+        if "CD_UNIDADE" in names and "DE_UNIDADE" not in names:
+            expected = ["CD_UNIDADE" if n == "DE_UNIDADE" else n for n in expected]
+    missing = sorted(set(expected) - set(names))
+    extras = sorted(set(names) - accepted)
+    pos = [slot[n] for n in names if n in accepted]
+    return (origem, oid, name, table, missing, extras, pos == sorted(pos))
+
+
+def test_header_conformance(spark, folder):
+    want = []
+    for r in _table(folder, "remessas"):
+        for n, d in bf.top_members(r["CONTEUDO"]):
+            if n.endswith(".csv"):
+                want.append(_header_row("remessas", r["ID_REMESSA"], n, d))
+    for r in _table(folder, "arquivos"):
+        if r["NM_ARQUIVO"].endswith(".csv"):
+            want.append(_header_row("arquivos", r["ID_ARQUIVO"], r["NM_ARQUIVO"], r["CONTEUDO"]))
+    assert _rows(ingestion.header_conformance(spark, folder)) == _want([w for w in want if w])
