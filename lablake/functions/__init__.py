@@ -6,6 +6,7 @@ whole-stage code generation and never cross into Python.
 
 from lablake.functions.dates import collection_date, collection_date_format
 from lablake.functions.numbers import (
+    age_band,
     age_from_year,
     is_result_number,
     range_bounds,
@@ -25,6 +26,7 @@ from lablake.functions.text import (
 __all__ = [
     "QUALITATIVE_LETTERS",
     "WHITESPACE",
+    "age_band",
     "age_from_year",
     "all_present",
     "collection_date",

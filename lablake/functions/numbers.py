@@ -69,3 +69,8 @@ def age_from_year(c: Column | str, as_of: dt.date) -> Column:
     t = strip_whitespace(as_column(c))
     year = F.when(t.rlike(DECIMAL), t.try_cast("double"))
     return F.lit(float(as_of.year)) - year
+
+
+def age_band(age: Column | str) -> Column:
+    """Ten-year band of an age as an integer: 44 gives 40, -7 gives -10, NULL stays NULL."""
+    return (F.floor(as_column(age) / 10) * 10).cast("int")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lablake.functions import age_from_year, collection_date, is_qualitative, relabel
+from lablake.functions import age_band, age_from_year, collection_date, is_qualitative, relabel
 from lablake.operators.history import merge_observations, observations, versions
 from lablake.plans.clinical import (
     AS_OF,
@@ -139,18 +139,14 @@ def patient_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_address_loads(spark, valid_patients(spark, tables_dir), lake)
 
 
-def _band(age):
-    return (F.floor(age / 10) * 10).cast("int")
-
-
 def age_distribution(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Current patients and mart rows per ten-year age band (NULL age its own band)."""
     current = latest_rows(valid_patients(spark, tables_dir))
-    people = current.select(_band(age_from_year("AA_NASCIMENTO", as_of)).alias("faixa")).groupBy(
+    people = current.select(age_band(age_from_year("AA_NASCIMENTO", as_of)).alias("faixa")).groupBy(
         "faixa"
     ).agg(F.count(F.lit(1)).alias("pacientes"))
     pairs = valid_pair_counts(
-        spark, tables_dir, patient_keys=[_band(F.col("VL_IDADE")).alias("faixa")], as_of=as_of
+        spark, tables_dir, patient_keys=[age_band(F.col("VL_IDADE")).alias("faixa")], as_of=as_of
     )
     rows = pairs.groupBy("faixa").agg(F.sum("_pares").alias("linhas_mart"))
     joined = people.join(rows, people["faixa"].eqNullSafe(rows["faixa"]), "full")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lablake.functions import (
+    age_band,
     collection_date,
     collection_date_format,
     is_qualitative,
@@ -385,3 +386,58 @@ SELECT DE_ANALITO, count(*) FILTER (WHERE v < lo) AS abaixo,
        count(*) FILTER (WHERE v > hi) AS acima
 FROM r WHERE v IS NOT NULL AND lo IS NOT NULL AND hi IS NOT NULL GROUP BY DE_ANALITO
 """
+
+
+def positivity_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive and negative mart results per analyte and ten-year age band of the patient.
+
+    Counted from per-patient aggregates (exams per patient and outcome, patient
+    rows per band), so no exam row is joined to a patient row.
+    """
+    pairs = valid_pair_counts(
+        spark,
+        tables_dir,
+        exam_keys=["DE_ANALITO", outcome("DE_RESULTADO").alias("r")],
+        patient_keys=[age_band(F.col("VL_IDADE")).alias("faixa")],
+        exam_filter=outcome("DE_RESULTADO").isNotNull() & F.col("DE_ANALITO").isNotNull(),
+    )
+    return (
+        pairs.groupBy("DE_ANALITO", "faixa")
+        .agg(
+            F.sum(F.when(F.col("r") == "pos", F.col("_pares")).otherwise(0)).alias("positivos"),
+            F.sum(F.when(F.col("r") == "neg", F.col("_pares")).otherwise(0)).alias("negativos"),
+        )
+        .withColumn("taxa", F.col("positivos") / (F.col("positivos") + F.col("negativos")))
+    )
+
+
+def load_delay_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from collection to load per collection site and analyte, over valid dated rows."""
+    rows = valid_exams(spark, tables_dir).select(
+        "DE_ORIGEM", "DE_ANALITO", F.datediff("DT_CARGA", collection_date("DT_COLETA")).alias("atraso")
+    ).where(F.col("atraso").isNotNull())
+    return rows.groupBy("DE_ORIGEM", "DE_ANALITO").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.avg("atraso").alias("media_dias"),
+        F.max("atraso").alias("max_dias"),
+        F.count_if(F.col("atraso") > 30).alias("acima_30_dias"),
+    )
+
+
+POSITIVITY_BY_AGE_BAND_SQL = f"""
+WITH m AS (
+  SELECT DE_ANALITO, CAST(floor(VL_IDADE / 10) * 10 AS INTEGER) AS faixa,
+         CASE WHEN regexp_replace(DE_RESULTADO, '\\.$', '') IN ('detectado', 'reagente', 'positivo') THEN 'pos'
+              WHEN regexp_replace(DE_RESULTADO, '\\.$', '') IN ('não detectado', 'nao detectado', 'não reagente', 'nao reagente', 'negativo') THEN 'neg' END AS r
+  FROM ({MART_SQL}))
+SELECT DE_ANALITO, faixa, count(*) FILTER (WHERE r = 'pos') AS positivos, count(*) FILTER (WHERE r = 'neg') AS negativos,
+       positivos / (positivos + negativos) AS taxa
+FROM m WHERE r IS NOT NULL AND DE_ANALITO IS NOT NULL GROUP BY DE_ANALITO, faixa
+"""
+
+LOAD_DELAY_BY_SITE_SQL = f"""
+WITH r AS (SELECT DE_ORIGEM, DE_ANALITO, DT_CARGA - {_DMY_DATE} AS a FROM ({VALID_EXAMS_SQL}))
+SELECT DE_ORIGEM, DE_ANALITO, count(*) AS linhas, avg(a) AS media_dias, max(a) AS max_dias,
+       count(*) FILTER (WHERE a > 30) AS acima_30_dias
+FROM r WHERE a IS NOT NULL GROUP BY DE_ORIGEM, DE_ANALITO
+"""
