@@ -1,4 +1,4 @@
-"""Learned repairs judged by accuracy on rows held out of training."""
+"""Learned repairs measured by accuracy on rows held out of training."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""Column rules against plain Python, on made-up values."""
+"""Column rules against plain Python. Every patient and exam row here is made up for the test."""
 
 import datetime as dt
 
