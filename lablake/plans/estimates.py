@@ -83,36 +83,44 @@ def trimmed_intervals(
 ) -> DataFrame:
     """Iteratively drop values more than 3 population SDs from their group's mean.
 
-    Each pass is one aggregate plus one filtered rewrite of the surviving
-    values; the survivors are written to ``work_dir`` so every pass starts from
-    a short lineage. Passes stop when no group drops a value. Returns per
-    group: n_inicial, n_final, iteracoes, media, desvio and the 95% limits.
+    Each pass is one aggregate plus one flagged rewrite of the values still in
+    play, written to ``work_dir`` so every pass starts from a short lineage. A
+    group that drops nothing in a pass is finished: its statistics are stored
+    and its values leave the working set, so later passes only scan groups
+    still changing. Returns per group: n_inicial, n_final, iteracoes, media,
+    desvio and the 95% limits (mean plus or minus 1.96 SD).
     """
-    cur_path = f"{work_dir}/pass-0"
-    write_table(values.select(*group, "valor"), cur_path)
-    cur = spark.read.parquet(cur_path)
+    write_table(values.select(*group, "valor"), f"{work_dir}/pass-0")
+    cur = spark.read.parquet(f"{work_dir}/pass-0")
     initial = cur.groupBy(*group).agg(F.count(F.lit(1)).alias("n_inicial"))
-    passes_path = f"{work_dir}/passes"
+    passes_path, done_path = f"{work_dir}/passes", f"{work_dir}/done"
     for i in range(1, max_passes + 1):
-        stats = cur.groupBy(*group).agg(F.avg("valor").alias("_m"), F.stddev_pop("valor").alias("_s"))
+        stats = cur.groupBy(*group).agg(
+            F.avg("valor").alias("_m"), F.stddev_pop("valor").alias("_s"), F.count(F.lit(1)).alias("_n")
+        )
+        write_table(stats, f"{work_dir}/stats-{i}")
+        stats = spark.read.parquet(f"{work_dir}/stats-{i}")
         s = stats.alias("s")
         flagged = cur.alias("c").join(s, _null_safe_on(cur.alias("c"), s, group)).select(
             *[F.col(f"c.{g}").alias(g) for g in group],
             "valor",
             (F.abs(F.col("valor") - F.col("_m")) > 3 * F.col("_s")).alias("_drop"),
         )
-        nxt_path = f"{work_dir}/pass-{i}"
-        write_table(flagged, nxt_path)
-        flagged = spark.read.parquet(nxt_path)
+        write_table(flagged, f"{work_dir}/pass-{i}")
+        flagged = spark.read.parquet(f"{work_dir}/pass-{i}")
         dropped = flagged.where("_drop").groupBy(*group).agg(F.lit(i).alias("_pass"))
+        write_table(dropped, f"{work_dir}/dropped-{i}")
+        dropped = spark.read.parquet(f"{work_dir}/dropped-{i}")
         dropped.write.mode("append").parquet(passes_path)
-        cur = flagged.where(~F.col("_drop")).drop("_drop")
+        d = dropped.alias("d")
+        finished = stats.alias("s2").join(d, _null_safe_on(stats.alias("s2"), d, group), "left_anti")
+        finished.write.mode("append").parquet(done_path)
         if dropped.isEmpty():
             break
-    final = cur.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n_final"),
-        F.avg("valor").alias("media"),
-        F.stddev_pop("valor").alias("desvio"),
+        kept = flagged.where(~F.col("_drop")).drop("_drop").alias("k")
+        cur = kept.join(d, _null_safe_on(kept, d, group), "left_semi")
+    final = spark.read.parquet(done_path).select(
+        *group, F.col("_n").alias("n_final"), F.col("_m").alias("media"), F.col("_s").alias("desvio")
     )
     passes = spark.read.parquet(passes_path).groupBy(*group).agg(
         F.count(F.lit(1)).cast("int").alias("iteracoes")
