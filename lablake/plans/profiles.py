@@ -441,3 +441,47 @@ SELECT DE_ORIGEM, DE_ANALITO, count(*) AS linhas, avg(a) AS media_dias, max(a) A
        count(*) FILTER (WHERE a > 30) AS acima_30_dias
 FROM r WHERE a IS NOT NULL GROUP BY DE_ORIGEM, DE_ANALITO
 """
+
+
+def conversions_by_analyte(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients whose results for an analyte turn from negative to positive, or back.
+
+    Per (patient, analyte): earliest and latest dated negative and positive
+    results. A conversion is a positive collected after some negative; a
+    reversion is a negative collected after some positive. One aggregate per
+    (patient, analyte), then one per analyte - no per-patient ordering.
+    """
+    rows = valid_exams(spark, tables_dir).select(
+        JOIN_KEY, "DE_ANALITO", collection_date("DT_COLETA").alias("d"), outcome("DE_RESULTADO").alias("r")
+    ).where(F.col("d").isNotNull() & F.col("r").isNotNull() & F.col("DE_ANALITO").isNotNull())
+    per_patient = rows.groupBy(JOIN_KEY, "DE_ANALITO").agg(
+        F.min(F.when(F.col("r") == "neg", F.col("d"))).alias("neg_min"),
+        F.max(F.when(F.col("r") == "neg", F.col("d"))).alias("neg_max"),
+        F.min(F.when(F.col("r") == "pos", F.col("d"))).alias("pos_min"),
+        F.max(F.when(F.col("r") == "pos", F.col("d"))).alias("pos_max"),
+    )
+    return per_patient.groupBy("DE_ANALITO").agg(
+        F.count(F.lit(1)).alias("pacientes"),
+        F.count_if(F.col("neg_min").isNotNull() & F.col("pos_min").isNotNull()).alias("com_ambos"),
+        F.count_if(F.col("pos_max") > F.col("neg_min")).alias("conversoes"),
+        F.count_if(F.col("neg_max") > F.col("pos_min")).alias("reversoes"),
+    )
+
+
+CONVERSIONS_BY_ANALYTE_SQL = f"""
+WITH r AS (
+  SELECT ID_PACIENTE, DE_ANALITO, {_DMY_DATE} AS d,
+         CASE WHEN regexp_replace(DE_RESULTADO, '\\.$', '') IN ('detectado', 'reagente', 'positivo') THEN 'pos'
+              WHEN regexp_replace(DE_RESULTADO, '\\.$', '') IN ('não detectado', 'nao detectado', 'não reagente', 'nao reagente', 'negativo') THEN 'neg' END AS o
+  FROM ({VALID_EXAMS_SQL})),
+p AS (
+  SELECT ID_PACIENTE, DE_ANALITO,
+         min(d) FILTER (WHERE o = 'neg') AS neg_min, max(d) FILTER (WHERE o = 'neg') AS neg_max,
+         min(d) FILTER (WHERE o = 'pos') AS pos_min, max(d) FILTER (WHERE o = 'pos') AS pos_max
+  FROM r WHERE d IS NOT NULL AND o IS NOT NULL AND DE_ANALITO IS NOT NULL GROUP BY ALL)
+SELECT DE_ANALITO, count(*) AS pacientes,
+       count(*) FILTER (WHERE neg_min IS NOT NULL AND pos_min IS NOT NULL) AS com_ambos,
+       count(*) FILTER (WHERE pos_max > neg_min) AS conversoes,
+       count(*) FILTER (WHERE neg_max > pos_min) AS reversoes
+FROM p GROUP BY DE_ANALITO
+"""
