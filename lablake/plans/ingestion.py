@@ -112,7 +112,9 @@ def archive_failures(archives: DataFrame, members: DataFrame | None = None) -> D
     """Archives whose load must fail: (ID_REMESSA, NM_ARQUIVO, motivo).
 
     'sem_csv' when no top-level member ends in '.csv'; otherwise 'nome_invalido'
-    when a CSV member's stem has no '_'. Decided from the ZIP directories only.
+    when a CSV member's stem has no '_'. ``members`` has ID_REMESSA, membro and
+    csv (top-level and ending '.csv'); by default it is read from the ZIP
+    directories alone. Only ID and name are read from ``archives`` itself.
     """
     if members is None:
         members = member_listing(archives)
@@ -253,12 +255,12 @@ def ingest_archives(
     lake: Lake,
     chunk_bytes: int = DEFAULT_CHUNK_BYTES,
 ) -> Landing:
-    """Land a batch of delivered archives in ``lake``; see the module docstring."""
-    members = member_listing(archives)
-    failures = archive_failures(archives, members)
-    write_table(failures, lake.failures)
-    failures = spark.read.parquet(lake.failures)
+    """Land a batch of delivered archives in ``lake``; see the module docstring.
 
+    Each archive is read and inflated once, into the run's stage table. Which
+    loads fail is decided from the stage's member names before history or raw
+    tables are written.
+    """
     stage_path = lake.table("stage/remessas")
     write_table(
         spread_chunks(
@@ -267,6 +269,11 @@ def ingest_archives(
         stage_path,
     )
     stage = spark.read.parquet(stage_path)
+    staged_members = stage.where("ultima").select(
+        F.col("origem_id").alias("ID_REMESSA"), "membro", is_csv_name("membro").alias("csv")
+    )
+    write_table(archive_failures(archives, staged_members), lake.failures)
+    failures = spark.read.parquet(lake.failures)
     write_history(stage, lake.history + "/remessas")
 
     good = semi_join_keys(
