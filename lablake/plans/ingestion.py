@@ -200,6 +200,7 @@ class Landing:
     failures: DataFrame
     history: DataFrame
     raw_tables: dict
+    winners: dict
 
 
 def _csv_chunks(stage: DataFrame) -> DataFrame:
@@ -208,45 +209,51 @@ def _csv_chunks(stage: DataFrame) -> DataFrame:
 
 def land_raw(
     spark: SparkSession, lines: DataFrame, loads: DataFrame, lake: Lake
-) -> dict[str, DataFrame]:
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Overwrite each raw table with the latest successful load routing to it.
 
-    ``lines`` has origem_id, tabela, valores, DT_CARGA; ``loads`` has one row
-    per (origem_id, tabela) a successful load writes, with ``recebido``.
+    ``lines`` has origem_id, tabela, valores and DT_CARGA. ``loads`` has one
+    row per CSV file of a successful load: origem_id, tabela, recebido and the
+    file's header line ``cabecalho``. The winner of each table (one row per
+    table name) and the winners' header names are small and are collected; each
+    raw table is then written from ``lines`` with a filter that reaches the scan.
+    Returns the raw tables read back and the winning load of each table.
     """
-    winners = (
-        loads.groupBy("tabela")
+    winners = {
+        r["tabela"]: r["origem_id"]
+        for r in loads.groupBy("tabela")
         .agg(F.max(F.struct("recebido", "origem_id")).alias("_w"))
         .select("tabela", F.col("_w.origem_id").alias("origem_id"))
-    )
-    latest = semi_join_keys(lines, winners, ["tabela", "origem_id"])
-    latest_path = lake.table("raw_latest_lines")
-    write_table(latest, latest_path)
-    latest = spark.read.parquet(latest_path)
-    # Table names and their header names: small sets, bounded by the file layouts.
-    layout = (
-        latest.select("tabela", F.explode(F.map_keys("valores")).alias("k")).distinct().collect()
-    )
-    tables: dict[str, list[str]] = {}
-    for row in layout:
-        tables.setdefault(row["tabela"], []).append(row["k"])
-    for t in loads.select("tabela").distinct().collect():
-        tables.setdefault(t["tabela"], [])
+        .collect()
+    }
+    if not winners:
+        return {}, {}
+    chosen = None
+    for table, oid in winners.items():
+        cond = (F.col("tabela") == table) & (F.col("origem_id") == oid)
+        chosen = cond if chosen is None else chosen | cond
+    names: dict[str, set[str]] = {t: set() for t in winners}
+    for r in (
+        loads.where(chosen)
+        .select("tabela", F.explode(header_names("cabecalho")).alias("k"))
+        .distinct()
+        .collect()
+    ):
+        names[r["tabela"]].add(r["k"])
     out = {}
-    for table, keys in tables.items():
+    for table, oid in winners.items():
         # A known table always has its expected columns (NULL where a load's
         # header lacks them); any other header name is kept after them.
         canonical = [c for c in KNOWN_LAYOUTS.get(table, []) if c != "DT_CARGA"]
-        ordered = canonical + sorted(k for k in keys if k not in canonical)
+        ordered = canonical + sorted(k for k in names[table] if k not in canonical)
+        rows = lines.where((F.col("tabela") == table) & (F.col("origem_id") == oid))
         df = stamp_load_date(
-            latest.where(F.col("tabela") == table).select(
-                *[F.col("valores").getItem(k).alias(k) for k in ordered], F.col("DT_CARGA").alias("_dia")
-            ),
+            rows.select(*[F.col("valores").getItem(k).alias(k) for k in ordered], F.col("DT_CARGA").alias("_dia")),
             F.col("_dia"),
         ).drop("_dia")
         write_table(df, lake.raw(table))
         out[table] = spark.read.parquet(lake.raw(table))
-    return out
+    return out, winners
 
 
 def ingest_archives(
@@ -304,16 +311,16 @@ def ingest_archives(
     )
 
     loads = csv.where("ultima").select(
-        "origem_id", route("membro").alias("tabela"), "recebido"
-    ).distinct()
-    raw = land_raw(
+        "origem_id", route("membro").alias("tabela"), "recebido", "cabecalho"
+    )
+    raw, winners = land_raw(
         spark,
         lines.select(F.col("ID_REMESSA").alias("origem_id"), "tabela", "valores", "DT_CARGA"),
         loads,
         lake,
     )
     history = read_history(spark, lake.history + "/remessas")
-    return Landing(lines=lines, failures=failures, history=history, raw_tables=raw)
+    return Landing(lines=lines, failures=failures, history=history, raw_tables=raw, winners=winners)
 
 
 LINE_COLUMNS = ["ID_REMESSA", "NM_ARQUIVO", "membro", "tabela", "linha", "valores", "DT_CARGA"]
@@ -352,11 +359,14 @@ def ingest_archives_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_snapshot_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the latest successful load of each raw table, as left after all loads."""
     lake = Lake(new_run_dir(spark, "raw_snapshot"))
-    ingest_archives(spark, read_table(spark, tables_dir, ARCHIVES), lake)
-    latest = spark.read.parquet(lake.table("raw_latest_lines"))
-    lines = spark.read.parquet(lake.table("raw_lines/remessas"))
-    winners = latest.select(F.col("origem_id").alias("ID_REMESSA"), "tabela").distinct()
-    return semi_join_keys(lines, winners, ["ID_REMESSA", "tabela"]).select(*LINE_COLUMNS)
+    landing = ingest_archives(spark, read_table(spark, tables_dir, ARCHIVES), lake)
+    if not landing.winners:
+        return landing.lines.where(F.lit(False)).select(*LINE_COLUMNS)
+    keep = None
+    for table, oid in landing.winners.items():
+        cond = (F.col("tabela") == table) & (F.col("ID_REMESSA") == oid)
+        keep = cond if keep is None else keep | cond
+    return landing.lines.where(keep).select(*LINE_COLUMNS)
 
 
 # ------------------------------------------------------------- loose files
@@ -421,8 +431,9 @@ def ingest_files(
         F.col("DT_CARGA").cast("timestamp").alias("recebido"),
         F.col("DT_CARGA").cast("timestamp").cast("long").alias("origem_id"),
         route("membro").alias("tabela"),
-    ).distinct()
-    raw = land_raw(
+        "cabecalho",
+    )
+    raw, winners = land_raw(
         spark,
         lines.select(
             F.col("DT_CARGA").cast("timestamp").cast("long").alias("origem_id"), "tabela", "valores", "DT_CARGA"
@@ -431,7 +442,7 @@ def ingest_files(
         lake,
     )
     history = read_history(spark, lake.history + "/arquivos")
-    return Landing(lines=lines, failures=failures, history=history, raw_tables=raw)
+    return Landing(lines=lines, failures=failures, history=history, raw_tables=raw, winners=winners)
 
 
 def ingest_loose_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,3 +146,18 @@ def test_header_conformance(spark, folder):
         if r["NM_ARQUIVO"].endswith(".csv"):
             want.append(_header_row("arquivos", r["ID_ARQUIVO"], r["NM_ARQUIVO"], r["CONTEUDO"]))
     assert _rows(ingestion.header_conformance(spark, folder)) == _want([w for w in want if w])
+
+
+def test_raw_snapshot_keeps_the_latest_successful_load_per_table(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    rows = _table(folder, "remessas")
+    loads = sorted(rows, key=lambda r: (r["DT_RECEBIMENTO"], r["ID_REMESSA"]))
+    winner = {}
+    for r in loads:
+        if bf.archive_failure(r["CONTEUDO"]):
+            continue
+        for name, _ in bf.top_members(r["CONTEUDO"]):
+            if name.endswith(".csv"):
+                winner[bf.route(name)] = r["ID_REMESSA"]
+    want = [row for row in bf.archive_lines(rows) if winner.get(row[3]) == row[0]]
+    assert _rows(ingestion.raw_snapshot_latest(spark, folder)) == _want(want)
