@@ -131,3 +131,30 @@ def test_exam_fixture_and_distinct_rejects(spark):
     assert len(r) == 6
     assert sum(x.DE_RESULTADO == "a b" for x in r) == 1
     assert any(x.ID_PACIENTE == " " and x.DE_RESULTADO == "" for x in r)
+
+
+_FIELD = st.sampled_from([None, "", " ", "A", "b", "MMMM", "xMMMMy", "Não  Detectado", " \t"])
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(*[_FIELD] * 8), min_size=1, max_size=25))
+def test_split_is_a_partition_of_the_cleaned_rows(spark, rows):
+    # Made-up exam rows drawn from a small alphabet of awkward values.
+    d = dt.date(2024, 1, 1)
+    df = spark.createDataFrame([(*r, d) for r in rows], EXAM_SCHEMA)
+    valid, rejected = curate(df, EXAM_RULES)
+    v = [tuple(r) for r in valid.collect()]
+    j = [tuple(r) for r in rejected.collect()]
+    cleaned = [tuple(r) for r in EXAM_RULES.clean(df).collect()]
+    ok = [
+        r for r in cleaned
+        if all(x is not None and x != "" for x in (r[0], r[1], r[2], r[3], r[5]))
+    ]
+    assert sorted(v, key=repr) == sorted(ok, key=repr)
+    assert len(j) == len(set(j))
+    assert not set(v) & set(j)
+    assert set(v) | set(j) == set(cleaned)
+    # A rerun gives the same split.
+    v2, j2 = curate(df, EXAM_RULES)
+    assert sorted(map(tuple, v2.collect()), key=repr) == sorted(v, key=repr)
+    assert set(map(tuple, j2.collect())) == set(j)
