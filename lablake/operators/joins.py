@@ -37,14 +37,19 @@ def skew_aware_join(
     dims: DataFrame,
     key: str,
     hot_key_rows: int = 4_000_000,
-    max_salts: int = 256,
+    max_salts: int | None = None,
     select: Sequence[str] | None = None,
 ) -> DataFrame:
     """Inner join ``facts`` to ``dims`` on ``key``, salting keys with many fact rows.
 
+    A key with ``r`` fact rows gets ``ceil(r / hot_key_rows)`` salts, at most
+    ``max_salts`` (default: four per core of the cluster, and at least 256), so
+    each task of a hot key handles about ``hot_key_rows`` rows.
     Returns the same rows as ``facts.join(dims, key, "inner")``: the key first,
     then the other fact columns, then the other dimension columns.
     """
+    if max_salts is None:
+        max_salts = max(256, 4 * facts.sparkSession.sparkContext.defaultParallelism)
     hot = hot_keys(facts, key, hot_key_rows, max_salts).where(F.col(key).isNotNull())
     n_hot = hot.count()
     if n_hot == 0 or n_hot > MAX_BROADCAST_HOT_KEYS:
