@@ -179,29 +179,33 @@ def history_replay_by_day(spark: SparkSession, tables_dir: str, as_of: dt.date =
     """How the mart and the SP report grow as each load date is added.
 
     A mart pair exists from the later of its exam's and patient's load dates
-    on. Exams and patients are first counted per (id, load date), the counts
-    are joined per id, and the per-day totals are accumulated in date order,
+    on. Exams are counted per (id, load date, analyte) and patients per (id,
+    load date), with their qualitative and SP shares; one join of the counts
+    gives every day's new rows, and the totals are accumulated in date order,
     so no mart is built per day and no pair is materialised.
     """
     exams = valid_exams(spark, tables_dir)
     patients = valid_patients(spark, tables_dir)
-    e = exams.groupBy(JOIN_KEY, F.col("DT_CARGA").alias("de")).agg(F.count(F.lit(1)).alias("ne"))
-    p = patients.groupBy(JOIN_KEY, F.col("DT_CARGA").alias("dp")).agg(F.count(F.lit(1)).alias("np"))
-    pairs = e.join(p, JOIN_KEY).select(F.greatest("de", "dp").alias("dia"), (F.col("ne") * F.col("np")).alias("n"))
-    mart_new = pairs.groupBy("dia").agg(F.sum("n").alias("novas"))
-
-    qe = exams.where(is_qualitative("DE_RESULTADO") & F.col("DE_ANALITO").isNotNull()).groupBy(
-        JOIN_KEY, F.col("DT_CARGA").alias("de"), "DE_ANALITO"
-    ).agg(F.count(F.lit(1)).alias("ne"))
-    sp = patients.where(F.col("CD_UF") == EXTRACT_STATE).groupBy(JOIN_KEY, F.col("DT_CARGA").alias("dp")).agg(
-        F.count(F.lit(1)).alias("np")
+    qualitative = is_qualitative("DE_RESULTADO") & F.col("DE_ANALITO").isNotNull()
+    e = exams.groupBy(JOIN_KEY, F.col("DT_CARGA").alias("de"), "DE_ANALITO").agg(
+        F.count(F.lit(1)).alias("ne"), F.count_if(qualitative).alias("nq")
     )
-    qpairs = qe.join(sp, JOIN_KEY).select(
-        "DE_ANALITO", F.greatest("de", "dp").alias("dia"), (F.col("ne") * F.col("np")).alias("n")
+    p = patients.groupBy(JOIN_KEY, F.col("DT_CARGA").alias("dp")).agg(
+        F.count(F.lit(1)).alias("np"), F.count_if(F.col("CD_UF") == EXTRACT_STATE).alias("nsp")
     )
-    q_new = qpairs.groupBy("dia").agg(F.sum("n").alias("q_novas"))
-    first_seen = qpairs.groupBy("DE_ANALITO").agg(F.min("dia").alias("dia")).groupBy("dia").agg(
-        F.count(F.lit(1)).alias("a_novos")
+    pairs = e.join(p, JOIN_KEY).select(
+        "DE_ANALITO",
+        F.greatest("de", "dp").alias("dia"),
+        (F.col("ne") * F.col("np")).alias("n"),
+        (F.col("nq") * F.col("nsp")).alias("q"),
+    )
+    per_day = pairs.groupBy("dia").agg(F.sum("n").alias("novas"), F.sum("q").alias("q_novas"))
+    first_seen = (
+        pairs.where(F.col("q") > 0)
+        .groupBy("DE_ANALITO")
+        .agg(F.min("dia").alias("dia"))
+        .groupBy("dia")
+        .agg(F.count(F.lit(1)).alias("a_novos"))
     )
 
     days = (
@@ -211,7 +215,7 @@ def history_replay_by_day(spark: SparkSession, tables_dir: str, as_of: dt.date =
         .withColumnRenamed("DT_CARGA", "dia")
     )
     # One row per load date: a calendar-sized table, accumulated in date order.
-    daily = days.join(mart_new, "dia", "left").join(q_new, "dia", "left").join(first_seen, "dia", "left")
+    daily = days.join(per_day, "dia", "left").join(first_seen, "dia", "left")
     running = Window.orderBy("dia").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
         "dia",
