@@ -488,7 +488,13 @@ EXPECTED_HEADERS = {
     "pacientes": PATIENT_COLUMNS[:-1],
     "exames": EXAM_COLUMNS[:-1],
 }
-UNIT_NAMES = ["DE_UNIDADE", "CD_UNIDADE"]
+
+
+def _slot_of(name: Column, slots: Column, unit_alias: bool) -> Column:
+    """Position of a header name in the expected layout (either unit name counts as the unit)."""
+    if unit_alias:
+        name = F.when(name == "CD_UNIDADE", F.lit("DE_UNIDADE")).otherwise(name)
+    return F.array_position(slots, name)
 
 
 def header_report(headers: DataFrame) -> DataFrame:
@@ -498,27 +504,24 @@ def header_report(headers: DataFrame) -> DataFrame:
     column may be named DE_UNIDADE or CD_UNIDADE.
     """
     names = plain_header_names("cabecalho")
-    has_cd = F.array_contains(names, "CD_UNIDADE") & ~F.array_contains(names, "DE_UNIDADE")
+    only_cd = F.array_contains(names, "CD_UNIDADE") & ~F.array_contains(names, "DE_UNIDADE")
     parts = []
     for table, expected in EXPECTED_HEADERS.items():
+        exams = table == "exames"
         slots = F.array(*[F.lit(c) for c in expected])
-        accepted = list(expected) + ([u for u in UNIT_NAMES if u not in expected] if table == "exames" else [])
-        accepted_arr = F.array(*[F.lit(c) for c in accepted])
-        if table == "exames":
-            effective = F.when(
-                has_cd, F.array(*[F.lit("CD_UNIDADE" if c == "DE_UNIDADE" else c) for c in expected])
-            ).otherwise(slots)
-            slot_of = lambda n: F.array_position(slots, F.when(n == "CD_UNIDADE", "DE_UNIDADE").otherwise(n))
-        else:
-            effective = slots
-            slot_of = lambda n: F.array_position(slots, n)
-        present = F.filter(names, lambda n: F.array_contains(accepted_arr, n))
-        positions = F.transform(present, slot_of)
+        accepted = F.array(*[F.lit(c) for c in expected + (["CD_UNIDADE"] if exams else [])])
+        # The names this header should have: the unit under whichever name it uses.
+        wanted = slots
+        if exams:
+            renamed = F.array(*[F.lit("CD_UNIDADE" if c == "DE_UNIDADE" else c) for c in expected])
+            wanted = F.when(only_cd, renamed).otherwise(slots)
+        present = F.filter(names, lambda n: F.array_contains(accepted, n))
+        positions = F.transform(present, lambda n: _slot_of(n, slots, exams))
         parts.append(
             headers.where(F.col("tabela") == table).select(
                 "origem", "id", "nome", "tabela",
-                F.array_sort(F.array_except(effective, names)).alias("faltando"),
-                F.array_sort(F.array_except(names, accepted_arr)).alias("extras"),
+                F.array_sort(F.array_except(wanted, names)).alias("faltando"),
+                F.array_sort(F.array_except(names, accepted)).alias("extras"),
                 (positions == F.array_sort(positions)).alias("mesma_ordem"),
             )
         )

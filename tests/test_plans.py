@@ -66,3 +66,16 @@ def test_empty_mart_reads_back_with_schema(spark, sf_small, tmp_dir):
     mart, extract = service.publish_mart(spark, exams, valid_patients(spark, sf_small), lake, dt.date(2024, 10, 22))
     assert mart.count() == 0 and extract.count() == 0
     assert mart.columns[-2:] == PARTITION_COLUMNS and len(mart.columns) == 14
+
+
+def test_key_semi_join_same_rows_with_or_without_broadcast(spark):
+    df = spark.range(1000).withColumn("k", F.col("id") % 37)
+    keys = spark.range(0, 37, 3).withColumnRenamed("id", "k")
+    from lablake.operators.joins import semi_join_keys
+
+    small = semi_join_keys(df, keys, ["k"])
+    big = semi_join_keys(df, keys, ["k"], max_broadcast_rows=0)
+    anti = semi_join_keys(df, keys, ["k"], "left_anti", max_broadcast_rows=0)
+    assert "BroadcastExchange" in _plan(small)
+    assert sorted(r.id for r in small.collect()) == sorted(r.id for r in big.collect())
+    assert small.count() + anti.count() == 1000
