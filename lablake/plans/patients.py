@@ -111,12 +111,6 @@ def patient_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_rows(valid_patients(spark, tables_dir))
 
 
-def address_history(patients: DataFrame) -> DataFrame:
-    """Versions of each patient's state, city and postcode over load dates."""
-    obs = observations(patients, JOIN_KEY, "DT_CARGA", ADDRESS_COLUMNS)
-    return versions(obs, JOIN_KEY, "DT_CARGA", ADDRESS_COLUMNS)
-
-
 def merge_address_loads(spark: SparkSession, loads: DataFrame, lake: Lake) -> DataFrame:
     """Merge valid patient loads into the lake's address history; return the versions.
 

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 
 from lablake.plans import estimates, service
-from lablake.plans.profiles import NUMERIC_RESULT_STATS_SQL
 from lablake.plans.sql import MART_SQL, VALID_EXAMS_SQL, number_sql
 from tests.oracle import duck
 
@@ -18,10 +17,6 @@ def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
 
-def _key(v):
-    return v
-
-
 def test_distinct_patient_estimates_within_five_percent(spark, folder):
     exact = {
         (r[0], r[1]): (r[2], r[3])
