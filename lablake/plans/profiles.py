@@ -7,7 +7,7 @@ combined on the map side before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lablake.functions import (
@@ -485,3 +485,46 @@ SELECT DE_ANALITO, count(*) AS pacientes,
        count(*) FILTER (WHERE neg_max > pos_min) AS reversoes
 FROM p GROUP BY DE_ANALITO
 """
+
+
+def reference_range_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reference ranges of each analyte in order of first load, flagging overlapping use.
+
+    Per (analyte, range as delivered): rows and first/last load date. Ranges
+    are numbered by first load (ties by range text); a range is ``sobreposta``
+    when it starts on or before the latest end of the analyte's earlier ranges,
+    i.e. two ranges were delivered side by side rather than one replacing the
+    other. The window runs over one row per distinct range, a catalogue-sized
+    group, and compares with a running maximum instead of pairing ranges.
+    """
+    ranges = valid_exams(spark, tables_dir).groupBy("DE_ANALITO", "DE_VALOR_REFERENCIA").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.min("DT_CARGA").alias("primeira_carga"),
+        F.max("DT_CARGA").alias("ultima_carga"),
+    )
+    order = Window.partitionBy("DE_ANALITO").orderBy(
+        F.asc("primeira_carga"), F.asc_nulls_first("DE_VALOR_REFERENCIA")
+    )
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    return ranges.select(
+        "DE_ANALITO",
+        "DE_VALOR_REFERENCIA",
+        "linhas",
+        "primeira_carga",
+        "ultima_carga",
+        F.row_number().over(order).alias("ordem"),
+        F.coalesce(F.col("primeira_carga") <= F.max("ultima_carga").over(earlier), F.lit(False)).alias("sobreposta"),
+    )
+
+
+REFERENCE_RANGE_CHANGES_SQL = f"""
+WITH r AS (
+  SELECT DE_ANALITO, DE_VALOR_REFERENCIA, count(*) AS linhas, min(DT_CARGA) AS primeira_carga,
+         max(DT_CARGA) AS ultima_carga
+  FROM ({VALID_EXAMS_SQL}) GROUP BY ALL)
+SELECT DE_ANALITO, DE_VALOR_REFERENCIA, linhas, primeira_carga, ultima_carga,
+       CAST(row_number() OVER w AS INTEGER) AS ordem,
+       coalesce(primeira_carga <= max(ultima_carga) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS sobreposta
+FROM r
+WINDOW w AS (PARTITION BY DE_ANALITO ORDER BY primeira_carga, DE_VALOR_REFERENCIA ASC NULLS FIRST)
+"""

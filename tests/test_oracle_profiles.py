@@ -29,6 +29,7 @@ CASES = {
     "positivity_by_age_band": (profiles.positivity_by_age_band, profiles.POSITIVITY_BY_AGE_BAND_SQL),
     "load_delay_by_site": (profiles.load_delay_by_site, profiles.LOAD_DELAY_BY_SITE_SQL),
     "conversions_by_analyte": (profiles.conversions_by_analyte, profiles.CONVERSIONS_BY_ANALYTE_SQL),
+    "reference_range_changes": (profiles.reference_range_changes, profiles.REFERENCE_RANGE_CHANGES_SQL),
     "age_from_year": (patients.birth_year_ages, patients.AGE_FROM_YEAR_SQL),
     "patients_per_state": (patients.patients_per_state, patients.PATIENTS_PER_STATE_SQL),
     "masked_share_by_state": (patients.masked_share_by_state, patients.MASKED_SHARE_BY_STATE_SQL),
