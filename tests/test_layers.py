@@ -68,3 +68,41 @@ def test_rerun_of_curation_replaces_outputs(spark, sf_small, tmp_dir):
     first = curation.curate_tables(spark, raw, lake)["pacientes"][0].count()
     again = curation.curate_tables(spark, raw, lake)["pacientes"][0].count()
     assert first == again > 0
+
+
+def test_ranked_counts_break_ties_by_key_and_drop_null(spark):
+    from lablake.operators.ranking import value_counts
+
+    # Made-up analytes: two tied counts, a NULL group and a key that sorts first by code point.
+    rows = [("b",), ("a",), ("b",), ("a",), (None,), (None,), (None,), ("Á",), ("Z",)]
+    df = spark.createDataFrame(rows, "DE_ANALITO string")
+    got = [tuple(r) for r in value_counts(df, "DE_ANALITO").orderBy("posicao").collect()]
+    assert got == [("a", 2, 1), ("b", 2, 2), ("Z", 1, 3), ("Á", 1, 4)]
+
+
+def test_unknown_columns_reach_the_mart(spark, tmp_dir):
+    import io
+    import zipfile
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        # Made-up delivery: the unit column under its other name, plus a remark column.
+        zf.writestr("X_Pacientes_1.csv", "ID_PACIENTE|IC_SEXO|AA_NASCIMENTO|CD_PAIS|CD_UF|CD_MUNICIPIO|CD_CEPREDUZIDO\n1|F|1980|BR|SP|MMMM|CCCC\n2|M|AAAA|BR||X|Y\n")
+        zf.writestr(
+            "X_Exames_1.csv",
+            "ID_PACIENTE|DT_COLETA|DE_ORIGEM|DE_EXAME|DE_ANALITO|DE_RESULTADO|CD_UNIDADE|DE_VALOR_REFERENCIA|DE_OBSERVACAO\n"
+            "1|01/05/2020|LAB|PCR|Vírus|Não  Detectado||Não detectado|nota\n"
+            "2|01/05/2020|LAB|Sódio|Sódio|140|mEq/L|135 a 145|\n",
+        )
+    archives = spark.createDataFrame(
+        [(1, "X_1.zip", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), bytearray(buf.getvalue()))],
+        "ID_REMESSA long, NM_ARQUIVO string, DT_RECEBIMENTO timestamp, CONTEUDO binary",
+    )
+    lake = Lake(tmp_dir)
+    report = pipeline.run_lake(spark, archives, lake, dt.date(2024, 10, 22))
+    assert [tuple(r) for r in report.collect()] == [("Vírus", 1, 1)]
+    mart = spark.read.parquet(lake.mart)
+    assert {"CD_UNIDADE", "DE_OBSERVACAO", "DE_UNIDADE"} <= set(mart.columns)
+    rows = {r.ID_PACIENTE: r for r in mart.collect()}
+    assert rows["1"].CD_MUNICIPIO == "HIDEN" and rows["1"].VL_IDADE == 44.0 and rows["1"].DE_OBSERVACAO == "nota"
+    assert rows["2"].CD_UNIDADE == "mEq/L" and rows["2"].VL_IDADE is None and rows["2"].CD_UF is None
