@@ -42,10 +42,15 @@ def header_names(header: Column | str) -> Column:
 
 
 def field_map(header: Column | str, line: Column | str) -> Column:
-    """Header name to value: short lines padded with NULL, long lines cut."""
+    """Header name to value: short lines padded with NULL, long lines cut.
+
+    A name repeated in the header keeps the value of its first column.
+    """
     names = header_names(header)
     values = fields(line)
-    return F.map_from_arrays(names, F.transform(names, lambda _, i: F.get(values, i)))
+    entries = F.transform(names, lambda n, i: F.struct(n.alias("k"), F.get(values, i).alias("v"), i.alias("i")))
+    first = F.filter(entries, lambda e: F.array_position(names, e["k"]) == e["i"] + 1)
+    return F.map_from_entries(F.transform(first, lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v"))))
 
 
 def plain_header_names(header: Column | str) -> Column:

@@ -45,7 +45,10 @@ def parse_file(data: bytes):
     for i, line in enumerate(lines[1:], start=1):
         raw = split_fields(line)
         vals = [unquote(v) or None for v in raw]
-        rows.append((i, {h: (vals[j] if j < len(vals) else None) for j, h in enumerate(header)}, len(raw), line))
+        values = {}
+        for j, h in enumerate(header):
+            values.setdefault(h, vals[j] if j < len(vals) else None)
+        rows.append((i, values, len(raw), line))
     return header, rows
 
 

@@ -137,3 +137,12 @@ def test_raw_tables_take_the_latest_load_and_keep_unknown_columns(spark, archive
     assert a5.IC_SEXO is None and a5.CD_MUNICIPIO is None
     latin = exams.where("DE_UNIDADE = 'mEq/L'").first()
     assert "�" in latin.DE_EXAME
+
+
+def test_repeated_header_name_keeps_its_first_column(spark):
+    from lablake.sources.delimited import field_map
+
+    # Made-up header with a repeated name and a line with a quoted separator.
+    df = spark.createDataFrame([("A|B|A", 'x|"y|z"|w')], "h string, l string")
+    got = df.select(field_map("h", "l").alias("m")).first().m
+    assert got == {"A": "x", "B": "y|z"}
