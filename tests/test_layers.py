@@ -106,3 +106,18 @@ def test_unknown_columns_reach_the_mart(spark, tmp_dir):
     rows = {r.ID_PACIENTE: r for r in mart.collect()}
     assert rows["1"].CD_MUNICIPIO == "HIDEN" and rows["1"].VL_IDADE == 44.0 and rows["1"].DE_OBSERVACAO == "nota"
     assert rows["2"].CD_UNIDADE == "mEq/L" and rows["2"].VL_IDADE is None and rows["2"].CD_UF is None
+
+
+def test_address_history_merges_loads_in_any_order(spark, data_root, tmp_dir):
+    from lablake.plans import patients
+    from lablake.plans.curation import valid_patients
+    from tests.oracle import assert_same
+
+    folder = os.path.join(data_root, "odd")
+    valid = valid_patients(spark, folder)
+    lake = Lake(tmp_dir)
+    # Later loads first, then the earlier ones: every version must still close right.
+    cutoff = valid.selectExpr("percentile_approx(DT_CARGA, 0.5)").first()[0]
+    patients.merge_address_loads(spark, valid.where(valid.DT_CARGA > cutoff), lake)
+    again = patients.merge_address_loads(spark, valid.where(valid.DT_CARGA <= cutoff), lake)
+    assert_same(again, folder, patients.PATIENT_ADDRESS_HISTORY_SQL)
