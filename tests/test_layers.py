@@ -121,3 +121,34 @@ def test_address_history_merges_loads_in_any_order(spark, data_root, tmp_dir):
     patients.merge_address_loads(spark, valid.where(valid.DT_CARGA > cutoff), lake)
     again = patients.merge_address_loads(spark, valid.where(valid.DT_CARGA <= cutoff), lake)
     assert_same(again, folder, patients.PATIENT_ADDRESS_HISTORY_SQL)
+
+
+def test_small_mart_partitions_ages_and_extract(spark, tmp_dir):
+    from lablake.plans import service
+
+    # Made-up curated patients and exams, all text but the exam load date.
+    patients = spark.createDataFrame(
+        [("1", "F", "1980", "SP", "SÃO PAULO", "HIDEN", "BR", "2024-10-22"),
+         ("2", "M", "1950", "RJ", "TRINDADE", "HIDEN", "BR", "2024-10-22")],
+        "ID_PACIENTE string, IC_SEXO string, AA_NASCIMENTO string, CD_UF string, CD_MUNICIPIO string, "
+        "CD_CEPREDUZIDO string, CD_PAIS string, DT_CARGA string",
+    )
+    d = dt.date(2023, 10, 20)
+    exams = spark.createDataFrame(
+        [("2", "04/06/2020", "HOSP", "Dosagem de Sódio", "Sódio", "134", "mEq/L", "135 a 145", d),
+         ("1", "04/06/202", "HOSP", "Dosagem de Uréia", "Uréia", "24", "mg/dL", "17 a 49", d)],
+        "ID_PACIENTE string, DT_COLETA string, DE_ORIGEM string, DE_EXAME string, DE_ANALITO string, "
+        "DE_RESULTADO string, CD_UNIDADE string, DE_VALOR_REFERENCIA string, DT_CARGA date",
+    )
+    lake = Lake(tmp_dir)
+    mart, extract = service.publish_mart(spark, exams, patients, lake, dt.date(2024, 10, 22))
+    assert mart.columns == [
+        "ID_PACIENTE", "DT_COLETA", "DE_ORIGEM", "DE_EXAME", "DE_ANALITO", "DE_RESULTADO", "CD_UNIDADE",
+        "DE_VALOR_REFERENCIA", "IC_SEXO", "CD_MUNICIPIO", "CD_CEPREDUZIDO", "VL_IDADE", "CD_PAIS", "CD_UF",
+    ]
+    assert {(r.ID_PACIENTE, r.VL_IDADE, r.CD_PAIS, r.CD_UF) for r in mart.collect()} == {
+        ("1", 44.0, "BR", "SP"), ("2", 74.0, "BR", "RJ"),
+    }
+    assert sorted(os.listdir(os.path.join(lake.mart, "CD_PAIS=BR"))) == ["CD_UF=RJ", "CD_UF=SP"]
+    assert [r.ID_PACIENTE for r in extract.collect()] == ["1"]
+    assert service.qualitative_counts(extract).count() == 0
