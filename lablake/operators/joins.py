@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lablake.workspace import parallelism
+
 # Hot keys are broadcast to both sides; their number is at most
 # (fact rows / hot_key_rows), and this caps it before a broadcast is attempted.
 MAX_BROADCAST_HOT_KEYS = 200_000
@@ -49,7 +51,7 @@ def skew_aware_join(
     then the other fact columns, then the other dimension columns.
     """
     if max_salts is None:
-        max_salts = max(256, 4 * facts.sparkSession.sparkContext.defaultParallelism)
+        max_salts = max(256, 4 * parallelism(facts.sparkSession))
     hot = hot_keys(facts, key, hot_key_rows, max_salts).where(F.col(key).isNotNull())
     n_hot = hot.count()
     if n_hot == 0 or n_hot > MAX_BROADCAST_HOT_KEYS:

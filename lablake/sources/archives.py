@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lablake.sources.shipping import ship_package
+from lablake.workspace import parallelism
 
 MEMBER_SCHEMA = (
     "origem_id long, origem_nome string, recebido timestamp, membro string, tamanho long"
@@ -272,5 +273,5 @@ def spread_chunks(chunks: DataFrame, partitions: int | None = None) -> DataFrame
     hashing them on (origin, member, part) lets history writing and line
     parsing use every core even when a few large archives arrive together.
     """
-    n = partitions or chunks.sparkSession.sparkContext.defaultParallelism
+    n = partitions or parallelism(chunks.sparkSession)
     return chunks.repartition(n, "origem_id", "membro", "parte")

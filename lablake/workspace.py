@@ -16,7 +16,10 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session."""
-    d = spark.sparkContext.getCheckpointDir()
+    try:
+        d = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        d = None  # a session without a local context (Spark Connect)
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
@@ -30,3 +33,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder for one run of a job."""
     return f"{shared_dir(spark)}/lablake/{purpose}-{uuid.uuid4().hex}"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Task slots of the cluster, or the shuffle partition count when unknown."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
