@@ -1,10 +1,12 @@
 """Delivered files as Spark rows: ZIP members, byte chunks and text lines.
 
-Spark has no ZIP codec, so one Arrow function per task opens each archive and
-streams its members in bounded blocks. Members are cut into chunks that end on
-a line break, each chunk carrying its exact bytes, how many non-blank lines
-came before it and the member's header line. Later steps then work chunk by
-chunk, in parallel, without reopening the archive: history stores the chunks
+Spark has no ZIP codec. An Arrow function reads each archive's directory and
+copies out every member's still-compressed bytes in bounded pieces; pieces are
+then grouped by member, so the members of one archive inflate in parallel,
+each streamed through its own decompressor. Members are cut into chunks that
+end on a line break, each chunk carrying its exact bytes, how many non-blank
+lines came before it and the member's header line. Later steps work chunk by
+chunk, in parallel, without reopening anything: history stores the chunks
 (exact bytes, restorable by concatenation), and line splitting runs on each
 chunk independently.
 
@@ -32,7 +34,6 @@ LINE_SCHEMA = (
 )
 
 DEFAULT_CHUNK_BYTES = 8 << 20
-READ_BLOCK = 1 << 20
 
 
 def _source(df: DataFrame, id_col: str, name_col: str, time_col: str, content_col: str) -> DataFrame:
@@ -92,42 +93,100 @@ def archive_members(
     return src.mapInArrow(list_members, MEMBER_SCHEMA)
 
 
-def member_chunks(
+PIECE_SCHEMA = (
+    "origem_id long, origem_nome string, recebido timestamp, membro string, metodo int, peca int, dados binary"
+)
+DEFAULT_PIECE_BYTES = 4 << 20
+
+
+def member_pieces(
     sources: DataFrame,
     id_col: str,
     name_col: str,
     time_col: str,
     content_col: str,
     zipped: bool,
-    chunk_bytes: int = DEFAULT_CHUNK_BYTES,
+    piece_bytes: int = DEFAULT_PIECE_BYTES,
 ) -> DataFrame:
-    """Chunks of every top-level member (every file, for loose files).
+    """The still-compressed bytes of every top-level member, cut into pieces.
 
-    Each chunk ends on a line break (or at the member's end), so no line and no
-    UTF-8 sequence spans two chunks. An empty member still gives one empty
-    chunk. ``tamanho`` and ``sha256`` are set on the member's last chunk.
+    Nothing is inflated here: a member's compressed data is a contiguous range
+    of the archive, found from the ZIP directory and local header, and is
+    copied out in ``piece_bytes`` slices (method 0 = stored, 8 = deflate).
+    Members in other codecs are inflated here and passed on as stored. Loose
+    files are one stored member each. Every member gives at least one piece.
     """
     ship_package()
-    limit = int(chunk_bytes)
+    size = int(piece_bytes)
 
-    def chunks(batches):
-        import hashlib
+    def pieces(batches):
         import io
+        import struct
         import zipfile
 
         import pyarrow as pa
 
-        bom = b"\xef\xbb\xbf"
+        for batch in batches:
+            schema = pa.schema(
+                [("origem_id", pa.int64()), ("origem_nome", pa.string()),
+                 ("recebido", batch.column("recebido").type), ("membro", pa.string()),
+                 ("metodo", pa.int32()), ("peca", pa.int32()), ("dados", pa.binary())]
+            )
+            for i in range(batch.num_rows):
+                oid = batch.column("origem_id")[i].as_py()
+                oname = batch.column("origem_nome")[i].as_py()
+                received = batch.column("recebido")[i].as_py()
+                data = batch.column("conteudo")[i].as_py()
+                if zipped:
+                    found = []
+                    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+                        for info in zf.infolist():
+                            if "/" in info.filename:
+                                continue
+                            if info.compress_type in (0, 8) and not info.flag_bits & 0x1:
+                                off = info.header_offset
+                                name_len, extra_len = struct.unpack("<HH", data[off + 26 : off + 30])
+                                start = off + 30 + name_len + extra_len
+                                found.append((info.filename, info.compress_type, memoryview(data)[start : start + info.compress_size]))
+                            else:
+                                found.append((info.filename, 0, memoryview(zf.read(info))))
+                else:
+                    found = [(oname, 0, memoryview(data))]
+                for member, method, raw in found:
+                    n = max(1, -(-len(raw) // size))
+                    for k in range(n):
+                        yield pa.RecordBatch.from_pylist(
+                            [{"origem_id": oid, "origem_nome": oname, "recebido": received, "membro": member,
+                              "metodo": method, "peca": k, "dados": bytes(raw[k * size : (k + 1) * size])}],
+                            schema=schema,
+                        )
+
+    src = _source(sources, id_col, name_col, time_col, content_col)
+    return src.mapInArrow(pieces, PIECE_SCHEMA)
 
-        def members(data, name):
-            if not zipped:
-                yield name, io.BytesIO(data)
-                return
-            zf = zipfile.ZipFile(io.BytesIO(data))
-            for info in zf.infolist():
-                if "/" in info.filename:
-                    continue
-                yield info.filename, zf.open(info)
+
+def inflate_chunks(pieces: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Inflate each member's pieces in order and cut the bytes into chunks.
+
+    Pieces are hash-partitioned by member and sorted, so different members of
+    one archive inflate in different tasks. Each chunk ends on a line break
+    (or at the member's end), so no line and no UTF-8 sequence spans two
+    chunks; an empty member still gives one empty chunk; ``tamanho`` and
+    ``sha256`` are set on the member's last chunk.
+    """
+    ship_package()
+    limit = int(chunk_bytes)
+    ordered = pieces.repartition(parallelism(pieces.sparkSession), "origem_id", "membro").sortWithinPartitions(
+        "origem_id", "membro", "peca"
+    )
+
+    def inflate(batches):
+        import hashlib
+        import zlib
+
+        import pyarrow as pa
+
+        bom = b"\xef\xbb\xbf"
 
         def header_and_count(piece, first):
             body = piece[3:] if first and piece.startswith(bom) else piece
@@ -143,81 +202,101 @@ def member_chunks(
                     header = ln[:-1] if ln.endswith(b"\r") else ln
             return len(lines) - blank, header
 
-        fields = [
-            ("origem_id", pa.int64()), ("origem_nome", pa.string()), ("recebido", None),
-            ("membro", pa.string()), ("parte", pa.int32()), ("dados", pa.binary()),
-            ("linhas_antes", pa.int64()), ("cabecalho", pa.string()), ("ultima", pa.bool_()),
-            ("tamanho", pa.int64()), ("sha256", pa.string()),
-        ]
+        class Member:
+            def __init__(self, oid, oname, received, member, method):
+                self.meta = {"origem_id": oid, "origem_nome": oname, "recebido": received, "membro": member}
+                self.codec = zlib.decompressobj(-15) if method == 8 else None
+                self.digest = hashlib.sha256()
+                self.size = 0
+                self.part = 0
+                self.before = 0
+                self.header = None
+                self.pending = b""
+
+            def _emit(self, piece, last):
+                count, head = header_and_count(piece, self.part == 0)
+                if self.header is None and head is not None:
+                    self.header = head.decode("utf-8", "replace")
+                row = dict(self.meta, parte=self.part, dados=piece, linhas_antes=self.before,
+                           cabecalho=self.header, ultima=last,
+                           tamanho=self.size if last else None,
+                           sha256=self.digest.hexdigest() if last else None)
+                self.before += count
+                self.part += 1
+                return row
+
+            def feed(self, compressed):
+                block = self.codec.decompress(compressed) if self.codec else compressed
+                self.digest.update(block)
+                self.size += len(block)
+                self.pending += block
+                out = []
+                while len(self.pending) >= limit:
+                    cut = self.pending.rfind(b"\n", 0, limit)
+                    if cut < 0:
+                        cut = self.pending.find(b"\n", limit)
+                        if cut < 0:
+                            break
+                    piece, self.pending = self.pending[: cut + 1], self.pending[cut + 1 :]
+                    out.append(self._emit(piece, False))
+                return out
+
+            def finish(self):
+                if self.codec is not None:
+                    tail = self.codec.flush()
+                    self.digest.update(tail)
+                    self.size += len(tail)
+                    self.pending += tail
+                out = [self._emit(self.pending, True)]
+                self.pending = b""
+                return out
+
+        current = None
+        schema = None
         for batch in batches:
-            ts_type = batch.column("recebido").type
-            schema = pa.schema([(n, t if t is not None else ts_type) for n, t in fields])
+            if schema is None:
+                schema = pa.schema(
+                    [("origem_id", pa.int64()), ("origem_nome", pa.string()),
+                     ("recebido", batch.column("recebido").type), ("membro", pa.string()),
+                     ("parte", pa.int32()), ("dados", pa.binary()), ("linhas_antes", pa.int64()),
+                     ("cabecalho", pa.string()), ("ultima", pa.bool_()), ("tamanho", pa.int64()),
+                     ("sha256", pa.string())]
+                )
+            cols = {c: batch.column(c) for c in ("origem_id", "origem_nome", "recebido", "membro", "metodo", "dados")}
             for i in range(batch.num_rows):
-                oid = batch.column("origem_id")[i].as_py()
-                oname = batch.column("origem_nome")[i].as_py()
-                received = batch.column("recebido")[i].as_py()
-                data = batch.column("conteudo")[i].as_py()
-                for member, handle in members(data, oname):
-                    digest = hashlib.sha256()
-                    size = 0
-                    part = 0
-                    before = 0
-                    header = None
-                    pending = b""
-                    done = False
-                    last_sent = False
-                    while not done:
-                        block = handle.read(READ_BLOCK)
-                        if block:
-                            digest.update(block)
-                            size += len(block)
-                            pending += block
-                        else:
-                            done = True
-                        while pending and (done or len(pending) >= limit):
-                            cut = pending.rfind(b"\n", 0, limit) if not done else -1
-                            if done:
-                                piece, pending = pending, b""
-                            elif cut >= 0:
-                                piece, pending = pending[: cut + 1], pending[cut + 1 :]
-                            else:
-                                nxt = pending.find(b"\n", limit)
-                                if nxt < 0:
-                                    break
-                                piece, pending = pending[: nxt + 1], pending[nxt + 1 :]
-                            count, head = header_and_count(piece, part == 0)
-                            if header is None and head is not None:
-                                header = head.decode("utf-8", "replace")
-                            last = done and not pending
-                            last_sent = last
-                            yield pa.RecordBatch.from_pylist(
-                                [{
-                                    "origem_id": oid, "origem_nome": oname, "recebido": received,
-                                    "membro": member, "parte": part, "dados": piece,
-                                    "linhas_antes": before, "cabecalho": header, "ultima": last,
-                                    "tamanho": size if last else None,
-                                    "sha256": digest.hexdigest() if last else None,
-                                }],
-                                schema=schema,
-                            )
-                            before += count
-                            part += 1
-                    if not last_sent:
-                        # The member ended on a chunk boundary (or is empty):
-                        # close it with an empty chunk carrying size and digest.
-                        yield pa.RecordBatch.from_pylist(
-                            [{
-                                "origem_id": oid, "origem_nome": oname, "recebido": received,
-                                "membro": member, "parte": part, "dados": b"",
-                                "linhas_antes": before, "cabecalho": header, "ultima": True,
-                                "tamanho": size, "sha256": digest.hexdigest(),
-                            }],
-                            schema=schema,
-                        )
-                    handle.close()
+                key = (cols["origem_id"][i].as_py(), cols["membro"][i].as_py())
+                if current is None or (current.meta["origem_id"], current.meta["membro"]) != key:
+                    if current is not None:
+                        yield pa.RecordBatch.from_pylist(current.finish(), schema=schema)
+                    current = Member(key[0], cols["origem_nome"][i].as_py(), cols["recebido"][i].as_py(),
+                                     key[1], cols["metodo"][i].as_py())
+                rows = current.feed(cols["dados"][i].as_py())
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
+        if current is not None:
+            yield pa.RecordBatch.from_pylist(current.finish(), schema=schema)
 
-    src = _source(sources, id_col, name_col, time_col, content_col)
-    return src.mapInArrow(chunks, CHUNK_SCHEMA)
+    return ordered.mapInArrow(inflate, CHUNK_SCHEMA)
+
+
+def member_chunks(
+    sources: DataFrame,
+    id_col: str,
+    name_col: str,
+    time_col: str,
+    content_col: str,
+    zipped: bool,
+    chunk_bytes: int = DEFAULT_CHUNK_BYTES,
+    piece_bytes: int = DEFAULT_PIECE_BYTES,
+) -> DataFrame:
+    """Chunks of every top-level member (every file, for loose files).
+
+    One task per archive copies out each member's compressed bytes; members
+    then inflate in parallel, each in its own task, into newline-aligned
+    chunks (see :func:`inflate_chunks`).
+    """
+    pieces = member_pieces(sources, id_col, name_col, time_col, content_col, zipped, piece_bytes)
+    return inflate_chunks(pieces, chunk_bytes)
 
 
 def chunk_lines(chunks: DataFrame) -> DataFrame:

@@ -146,3 +146,16 @@ def test_repeated_header_name_keeps_its_first_column(spark):
     df = spark.createDataFrame([("A|B|A", 'x|"y|z"|w')], "h string, l string")
     got = df.select(field_map("h", "l").alias("m")).first().m
     assert got == {"A": "x", "B": "y|z"}
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 1000])
+def test_members_inflate_from_many_compressed_pieces(spark, archives, piece_bytes):
+    rows, df = archives
+    chunks = member_chunks(df, "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True, 50, piece_bytes)
+    got = {}
+    for r in chunks.orderBy("origem_id", "membro", "parte").collect():
+        got.setdefault((r.origem_id, r.membro), []).append(bytes(r.dados))
+    want = {(r["ID_REMESSA"], n): d for r in rows for n, d in bf.top_members(r["CONTEUDO"])}
+    assert {k: b"".join(v) for k, v in got.items()} == want
+    digests = {(r.origem_id, r.membro): (r.tamanho, r.sha256) for r in chunks.where("ultima").collect()}
+    assert digests == {k: (len(v), bf.sha(v)) for k, v in want.items()}
