@@ -344,13 +344,3 @@ def chunk_lines(chunks: DataFrame) -> DataFrame:
         "origem_id", "origem_nome", "recebido", "membro", "parte", "cabecalho", "dados", "linhas_antes"
     ).mapInArrow(lines, LINE_SCHEMA)
 
-
-def spread_chunks(chunks: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread chunks over ``partitions`` tasks (default: the session's parallelism).
-
-    An archive is inflated by one task, but its chunks are independent, so
-    hashing them on (origin, member, part) lets history writing and line
-    parsing use every core even when a few large archives arrive together.
-    """
-    n = partitions or parallelism(chunks.sparkSession)
-    return chunks.repartition(n, "origem_id", "membro", "parte")
