@@ -525,12 +525,23 @@ def header_report(headers: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def first_line(data: Column | str) -> Column:
+    """First line of a file's first chunk, without a byte-order mark or line end."""
+    data = F.col(data) if isinstance(data, str) else data
+    text = F.make_valid_utf8(data.cast("string"))
+    return F.regexp_replace(F.get(F.split(text, "\n", 2), 0), "^\ufeff|\r$", "")
+
+
 def header_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check every landed CSV header of patients and exams against the expected columns."""
+    """Check every landed CSV header of patients and exams against the expected columns.
+
+    The header is the file's first line as delivered (byte-order mark and line
+    end removed), even when that line is blank.
+    """
     parts = [
         chunks.where(F.col("parte") == 0).select(
             F.lit(origin).alias("origem"), F.col("origem_id").alias("id"), F.col("membro").alias("nome"),
-            route("membro").alias("tabela"), "cabecalho",
+            route("membro").alias("tabela"), first_line("dados").alias("cabecalho"),
         )
         for origin, chunks in _csv_chunks_by_origin(spark, tables_dir)
     ]
