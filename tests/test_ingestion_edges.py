@@ -159,3 +159,30 @@ def test_members_inflate_from_many_compressed_pieces(spark, archives, piece_byte
     assert {k: b"".join(v) for k, v in got.items()} == want
     digests = {(r.origem_id, r.membro): (r.tamanho, r.sha256) for r in chunks.where("ultima").collect()}
     assert digests == {k: (len(v), bf.sha(v)) for k, v in want.items()}
+
+
+def test_loose_file_days_fail_or_keep_the_latest_copy(spark, tmp_dir):
+    def t(d, h):
+        return dt.datetime(2021, 4, d, h, tzinfo=UTC)
+
+    header = PATIENT_HEADER + "\n"
+    # Made-up landings: day 1 only a readme; day 2 a CSV without '_' in its stem;
+    # day 3 the same name twice (the later arrival wins) plus an exam file.
+    rows = [
+        (1, "leiame.txt", t(1, 8), b"texto\n"),
+        (2, "pacientes.csv", t(2, 8), (header + "A|F|1980|BR|SP|X|Y\n").encode()),
+        (3, "I_Pacientes_1.csv", t(3, 8), (header + "OLD|F|1980|BR|SP|X|Y\n").encode()),
+        (4, "I_Pacientes_1.csv", t(3, 9), (header + "NEW|F|1980|BR|SP|X|Y\n").encode()),
+        (5, "I_Exames_1.csv", t(3, 10), (EXAM_HEADER + "\nNEW|01/04/2021|LAB|PCR|Vírus|Detectado||x\n").encode()),
+    ]
+    files = spark.createDataFrame(
+        [(i, n, ts, bytearray(c)) for i, n, ts, c in rows],
+        "ID_ARQUIVO long, NM_ARQUIVO string, DT_RECEBIMENTO timestamp, CONTEUDO binary",
+    )
+    landing = ingestion.ingest_files(spark, files, Lake(tmp_dir), chunk_bytes=32)
+    fails = {r.DT_CARGA: r.motivo for r in landing.failures.collect()}
+    assert fails == {dt.date(2021, 4, 1): "sem_csv", dt.date(2021, 4, 2): "nome_invalido"}
+    got = {(r.ID_ARQUIVO, r.tabela, r.valores["ID_PACIENTE"]) for r in landing.lines.collect()}
+    assert got == {(4, "pacientes", "NEW"), (5, "exames", "NEW")}
+    assert [r.ID_PACIENTE for r in landing.raw_tables["pacientes"].collect()] == ["NEW"]
+    assert landing.raw_tables["exames"].first().DT_CARGA == dt.date(2021, 4, 3)
