@@ -53,13 +53,15 @@ def skew_aware_join(
     if max_salts is None:
         max_salts = max(256, 4 * parallelism(facts.sparkSession))
     hot = hot_keys(facts, key, hot_key_rows, max_salts).where(F.col(key).isNotNull())
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > MAX_BROADCAST_HOT_KEYS:
+    # The hot-key list is computed once and brought back whole; it is at most
+    # fact rows / hot_key_rows long, and capped before it is broadcast.
+    found = hot.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
+    if not found or len(found) > MAX_BROADCAST_HOT_KEYS:
         # Nothing hot (the usual case), or too many keys to broadcast: a plain
         # join, where adaptive execution still splits oversized partitions.
         out = facts.join(dims, key, "inner")
     else:
-        hot_b = F.broadcast(hot)
+        hot_b = F.broadcast(facts.sparkSession.createDataFrame(found, hot.schema))
         salted_facts = facts.join(hot_b, key, "left").withColumn(
             "_salt",
             F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
