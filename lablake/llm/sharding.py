@@ -72,9 +72,10 @@ def propagate(groups: DataFrame, capacity: list[int], max_rounds: int = MAX_ROUN
     for _ in range(max_rounds):
         held = {r["shard"]: r["n"] for r in pieces.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
         room = [capacity[s] - held.get(s, 0) for s in range(shards)]
-        rank = F.struct("n", F.xxhash64("group", "shard").alias("tie"), "shard")
         # Full shards take members in exchange for others. What that leaves scattered gathers where there is room.
-        crowd = pieces.where(F.col("shard").isin([s for s in range(shards) if room[s] > 0 or not with_room_only]))
+        is_open = F.col("shard").isin([s for s in range(shards) if room[s] > capacity[s] // 100 or not with_room_only])
+        rank = F.struct("n", is_open.alias("open"), F.xxhash64("group", "shard").alias("tie"), "shard")
+        crowd = pieces.where(is_open)
         best = crowd.groupBy("group").agg(F.max(rank).alias("best")).withColumnRenamed("group", "of")
         moves = (
             pieces.join(best, F.col("group") == F.col("of"))
@@ -84,9 +85,9 @@ def propagate(groups: DataFrame, capacity: list[int], max_rounds: int = MAX_ROUN
         moves = stored(moves, "shard-moves")
         wanted = {(r["shard"], r["to"]): r["n"] for r in moves.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
         quotas = _quotas(wanted, room)
-        if not quotas and with_room_only:
-            break
-        if not quotas:
+        if sum(quotas.values()) <= sum(capacity) // 1000:  # settled
+            if with_room_only:
+                break
             with_room_only = True
             continue
         allowed = F.create_map(*[F.lit(x) for (a, b), n in quotas.items() for x in (a * shards + b, n)])
