@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lablake.functions._util import as_column
 
-DMY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-DMY_HM = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([01][0-9]|2[0-3]):[0-5][0-9]$"
-YMD = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+DMY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+DMY_HM = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([01][0-9]|2[0-3]):[0-5][0-9]\z"
+YMD = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def _iso(y: Column, m: Column, d: Column) -> Column:

@@ -7,7 +7,7 @@ final aggregates however large a group is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lablake.plans.clinical import JOIN_KEY
@@ -62,81 +62,58 @@ def approx_top_results(spark: SparkSession, tables_dir: str, top: int = 20) -> D
 def sample_mart_by_state(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20241022
 ) -> DataFrame:
-    """A reproducible Bernoulli sample of mart rows: each row kept with ``fraction``.
+    """A reproducible sample of mart rows: each row is kept with probability ``fraction``.
 
-    Every row is drawn independently of its values, so each state (NULL
-    included) gets its share; the same seed and input give the same sample.
+    A hash of the seed, the row and its copy number decides, so each state
+    (NULL included) gets its share, and the same seed gives the same sample
+    however the rows are partitioned or joined.
     """
-    return mart_frame(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    mart = mart_frame(spark, tables_dir)
+    counted = mart.groupBy(*mart.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy"), *[F.col(c) for c in mart.columns]), F.lit(1_000_000_007))
+    return copies.where(draw < int(fraction * 1_000_000_007)).select(*mart.columns)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols):
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+def trimmed_intervals(spark: SparkSession, values: DataFrame, group: list[str], work_dir: str) -> DataFrame:
+    """Drop values more than 3 population SDs from their group's mean until none is left.
 
-
-def trimmed_intervals(
-    spark: SparkSession, values: DataFrame, group: list[str], work_dir: str, max_passes: int = 100
-) -> DataFrame:
-    """Iteratively drop values more than 3 population SDs from their group's mean.
-
-    Each pass is one aggregate plus one flagged rewrite of the values still in
-    play, written to ``work_dir`` so every pass starts from a short lineage. A
-    group that drops nothing in a pass is finished: its statistics are stored
-    and its values leave the working set, so later passes only scan groups
-    still changing. Returns per group: n_inicial, n_final, iteracoes, media,
-    desvio and the 95% limits (mean plus or minus 1.96 SD).
+    Values are counted once; the passes then run on that small table of distinct
+    values, each written to ``work_dir`` so that the next starts from files.
+    A group of equal values has deviation 0 and loses nothing. Returns per
+    group: n_inicial, n_final, iteracoes (passes that dropped something),
+    media, desvio and the 95% limits (mean plus or minus 1.96 SD).
     """
-    write_table(values.select(*group, "valor"), f"{work_dir}/pass-0")
-    cur = spark.read.parquet(f"{work_dir}/pass-0")
-    initial = cur.groupBy(*group).agg(F.count(F.lit(1)).alias("n_inicial"))
-    passes_path, done_path = f"{work_dir}/passes", f"{work_dir}/done"
-    for i in range(1, max_passes + 1):
-        stats = cur.groupBy(*group).agg(
-            F.avg("valor").alias("_m"), F.stddev_pop("valor").alias("_s"), F.count(F.lit(1)).alias("_n")
-        )
-        write_table(stats, f"{work_dir}/stats-{i}")
-        stats = spark.read.parquet(f"{work_dir}/stats-{i}")
-        s = stats.alias("s")
-        flagged = cur.alias("c").join(s, _null_safe_on(cur.alias("c"), s, group)).select(
-            *[F.col(f"c.{g}").alias(g) for g in group],
-            "valor",
-            (F.abs(F.col("valor") - F.col("_m")) > 3 * F.col("_s")).alias("_drop"),
-        )
-        write_table(flagged, f"{work_dir}/pass-{i}")
-        flagged = spark.read.parquet(f"{work_dir}/pass-{i}")
-        dropped = flagged.where("_drop").groupBy(*group).agg(F.lit(i).alias("_pass"))
-        write_table(dropped, f"{work_dir}/dropped-{i}")
-        dropped = spark.read.parquet(f"{work_dir}/dropped-{i}")
-        dropped.write.mode("append").parquet(passes_path)
-        d = dropped.alias("d")
-        finished = stats.alias("s2").join(d, _null_safe_on(stats.alias("s2"), d, group), "left_anti")
-        finished.write.mode("append").parquet(done_path)
-        if dropped.isEmpty():
+    whole = Window.partitionBy(*group)
+    counted = values.groupBy(*group, "valor").agg(F.count(F.lit(1)).alias("n"))
+    rows = counted.withColumns({"n_inicial": F.sum("n").over(whole), "iteracoes": F.lit(0)})
+    number = 0
+    while True:
+        rows = rows.withColumns({"n_final": F.sum("n").over(whole), "_min": F.min("valor").over(whole)})
+        mean = F.sum(F.col("n") * F.col("valor")).over(whole) / F.col("n_final")
+        equal = F.col("_min") == F.max("valor").over(whole)
+        rows = rows.withColumn("media", F.when(equal, F.col("_min")).otherwise(mean))
+        squares = F.sum(F.col("n") * F.pow(F.col("valor") - F.col("media"), F.lit(2))).over(whole)
+        rows = rows.withColumn("desvio", F.sqrt(squares / F.col("n_final")))
+        far = F.abs(F.col("valor") - F.col("media")) > 3 * F.col("desvio")
+        rows = rows.withColumn("_drop", far).withColumn("_changed", F.max("_drop").over(whole))
+        write_table(rows, f"{work_dir}/pass-{number}")
+        rows = spark.read.parquet(f"{work_dir}/pass-{number}")
+        if rows.where("_drop").isEmpty():
             break
-        kept = flagged.where(~F.col("_drop")).drop("_drop").alias("k")
-        cur = kept.join(d, _null_safe_on(kept, d, group), "left_semi")
-    final = spark.read.parquet(done_path).select(
-        *group, F.col("_n").alias("n_final"), F.col("_m").alias("media"), F.col("_s").alias("desvio")
-    )
-    passes = spark.read.parquet(passes_path).groupBy(*group).agg(
-        F.count(F.lit(1)).cast("int").alias("iteracoes")
-    )
-    a, b, c = initial.alias("a"), final.alias("b"), passes.alias("p")
-    out = a.join(b, _null_safe_on(a, b, group), "left").join(c, _null_safe_on(a, c, group), "left")
-    return out.select(
-        *[F.col(f"a.{g}").alias(g) for g in group],
+        more = F.col("iteracoes") + F.col("_changed").cast("int")
+        rows = rows.where(~F.col("_drop")).withColumn("iteracoes", more).drop("n_final", "_min", "media", "desvio", "_drop", "_changed")
+        number += 1
+    return rows.select(
+        *group,
         "n_inicial",
         "n_final",
-        F.coalesce("iteracoes", F.lit(0)).cast("int").alias("iteracoes"),
+        "iteracoes",
         "media",
         "desvio",
         (F.col("media") - 1.96 * F.col("desvio")).alias("limite_inferior"),
         (F.col("media") + 1.96 * F.col("desvio")).alias("limite_superior"),
-    )
+    ).distinct()
 
 
 def reference_interval_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:

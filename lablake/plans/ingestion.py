@@ -42,6 +42,7 @@ from lablake.sources.archives import (
     archive_members,
     chunk_lines,
     member_chunks,
+    damaged_archives,
 )
 from lablake.sources.delimited import (
     field_map,
@@ -54,6 +55,7 @@ from lablake.sources.delimited import (
 from lablake.workspace import new_run_dir
 
 ARCHIVES = "remessas"
+DELIVERIES = "entregas"
 FILES = "arquivos"
 KNOWN_LAYOUTS = {"pacientes": PATIENT_COLUMNS, "exames": EXAM_COLUMNS}
 
@@ -206,6 +208,20 @@ def _csv_chunks(stage: DataFrame) -> DataFrame:
     return stage.where(is_top_level("membro") & is_csv_name("membro"))
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """Column names that differ in more than case: a later 'Ic_Sexo' beside 'IC_SEXO' becomes 'Ic_Sexo_2'."""
+    taken: set[str] = {"_dia", "dt_carga"}
+    out = []
+    for name in names:
+        free, number = name, 1
+        while free.lower() in taken:
+            number += 1
+            free = f"{name}_{number}"
+        taken.add(free.lower())
+        out.append(free)
+    return out
+
+
 def land_raw(
     spark: SparkSession, lines: DataFrame, loads: DataFrame, lake: Lake
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
@@ -246,8 +262,9 @@ def land_raw(
         canonical = [c for c in KNOWN_LAYOUTS.get(table, []) if c != "DT_CARGA"]
         ordered = canonical + sorted(k for k in names[table] if k not in canonical)
         rows = lines.where((F.col("tabela") == table) & (F.col("origem_id") == oid))
+        named = zip(ordered, distinct_names(ordered))
         df = stamp_load_date(
-            rows.select(*[F.col("valores").getItem(k).alias(k) for k in ordered], F.col("DT_CARGA").alias("_dia")),
+            rows.select(*[F.col("valores").getItem(k).alias(n) for k, n in named], F.col("DT_CARGA").alias("_dia")),
             F.col("_dia"),
         ).drop("_dia")
         write_table(df, lake.raw(table))
@@ -263,10 +280,14 @@ def ingest_archives(
 ) -> Landing:
     """Land a batch of delivered archives in ``lake``; see the module docstring.
 
-    Each archive is read and inflated once, into the run's stage table. Which
+    An archive that can't be extracted in full fails with 'danificado' and lands
+    nothing. The others are inflated into the run's stage table. Which
     loads fail is decided from the stage's member names before history or raw
     tables are written.
     """
+    write_table(damaged_archives(archives), lake.table("stage/danificadas"))
+    damaged = spark.read.parquet(lake.table("stage/danificadas"))
+    archives = archives.join(damaged, F.col("ID_REMESSA") == F.col("origem_id"), "left_anti")
     stage_path = lake.table("stage/remessas")
     write_table(
         member_chunks(archives, "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True, chunk_bytes),
@@ -276,7 +297,10 @@ def ingest_archives(
     staged_members = stage.where("ultima").select(
         F.col("origem_id").alias("ID_REMESSA"), "membro", is_csv_name("membro").alias("csv")
     )
-    write_table(archive_failures(archives, staged_members), lake.failures)
+    refused = damaged.select(
+        F.col("origem_id").alias("ID_REMESSA"), F.col("origem_nome").alias("NM_ARQUIVO"), F.lit("danificado").alias("motivo")
+    )
+    write_table(archive_failures(archives, staged_members).union(refused), lake.failures)
     failures = spark.read.parquet(lake.failures)
     write_history(stage, lake.history + "/remessas")
 
@@ -333,6 +357,14 @@ def archive_load_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_failures(read_table(spark, tables_dir, ARCHIVES))
 
 
+def archive_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successive deliveries that can't be extracted in full, and their damaged members."""
+    deliveries = read_table(spark, tables_dir, DELIVERIES)
+    return damaged_archives(deliveries, "ID_ENTREGA").withColumnsRenamed(
+        {"origem_id": "ID_ENTREGA", "origem_nome": "NM_ARQUIVO"}
+    )
+
+
 def landing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every archive into a new lake's dated history; summarise what it keeps."""
     lake = Lake(new_run_dir(spark, "landing_history"))

@@ -12,7 +12,9 @@ class Lake:
     root: str
 
     def raw(self, table: str) -> str:
-        return f"{self.root}/raw/{table}"
+        """A raw table's folder. Names come from delivered files, so anything but letters and digits is spelt out."""
+        safe = "".join(c if c.isalnum() or c == "_" else f"-{ord(c):x}-" for c in table)
+        return f"{self.root}/raw/{safe or '-'}"
 
     @property
     def history(self) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lablake.plans.clinical import AS_OF, EXAMS, PATIENTS
@@ -16,6 +17,16 @@ from lablake.sources import read_table
 from lablake.workspace import new_run_dir
 
 
+def _stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table of an earlier run, or None when there is none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def run_lake(spark: SparkSession, archives: DataFrame, lake: Lake, as_of: dt.date = AS_OF) -> DataFrame:
     """Ingest ``archives`` into ``lake``, curate, publish the mart and write the report.
 
@@ -23,12 +34,16 @@ def run_lake(spark: SparkSession, archives: DataFrame, lake: Lake, as_of: dt.dat
     ingestion (history before raw), curation (every raw table must have rules,
     checked before any write), the mart and extract, then the report, which is
     written to ``<lake>/service/relatorio_qualitativo`` and returned read back.
+    A table that this delivery lacks is taken as an earlier run stored it.
     """
-    landing = ingest_archives(spark, archives, lake)
-    missing = [t for t in (PATIENTS, EXAMS) if t not in landing.raw_tables]
+    raw = dict(ingest_archives(spark, archives, lake).raw_tables)
+    for table in (PATIENTS, EXAMS):
+        if table not in raw and (stored := _stored_table(spark, lake.raw(table))) is not None:
+            raw[table] = stored
+    missing = [t for t in (PATIENTS, EXAMS) if t not in raw]
     if missing:
         raise ValueError(f"raw table(s) never written by any successful load: {', '.join(missing)}")
-    curated = curate_tables(spark, landing.raw_tables, lake)
+    curated = curate_tables(spark, raw, lake)
     _, extract = publish_mart(spark, curated[EXAMS][0], curated[PATIENTS][0], lake, as_of)
     report_path = lake.table("service/relatorio_qualitativo")
     write_table(qualitative_counts(extract), report_path)

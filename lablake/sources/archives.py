@@ -93,6 +93,79 @@ def archive_members(
     return src.mapInArrow(list_members, MEMBER_SCHEMA)
 
 
+def damaged_archives(
+    archives: DataFrame, id_col: str = "ID_REMESSA", name_col: str = "NM_ARQUIVO",
+    time_col: str = "DT_RECEBIMENTO", content_col: str = "CONTEUDO",
+) -> DataFrame:
+    """Archives that can't be extracted in full: (origem_id, origem_nome, motivo, membros).
+
+    'ilegivel' when the list of members can't be read; 'membro_danificado' when
+    a member's data can't be inflated or differs in length or CRC-32 from what
+    the list records. Members are inflated in bounded steps and thrown away.
+    """
+    ship_package()
+
+    def is_intact(data, info):
+        import io
+        import struct
+        import zipfile
+        import zlib
+
+        try:
+            at = info.header_offset
+            if data[at : at + 4] != b"PK\x03\x04":
+                return False
+            name_len, extra_len = struct.unpack("<HH", data[at + 26 : at + 30])
+            start = at + 30 + name_len + extra_len
+            rest = memoryview(data)[start : start + info.compress_size]
+            if len(rest) != info.compress_size:
+                return False
+            if info.compress_type == 0:
+                return info.file_size == len(rest) and zlib.crc32(rest) == info.CRC
+            if info.compress_type != 8 or info.flag_bits & 1:
+                with zipfile.ZipFile(io.BytesIO(data)) as zf, zf.open(info) as member:
+                    while member.read(1 << 20):
+                        pass
+                return True
+            codec, size, crc = zlib.decompressobj(-15), 0, 0
+            while not codec.eof:
+                block = codec.decompress(rest, 1 << 20)
+                rest = codec.unconsumed_tail
+                size, crc = size + len(block), zlib.crc32(block, crc)
+                if size > info.file_size or (not block and not rest):
+                    break
+            return codec.eof and size == info.file_size and crc == info.CRC
+        except (zlib.error, zipfile.BadZipFile, struct.error, EOFError, NotImplementedError, RuntimeError):
+            return False
+
+    def inspect(batches):
+        import io
+        import struct
+        import zipfile
+
+        import pyarrow as pa
+
+        schema = pa.schema([("origem_id", pa.int64()), ("origem_nome", pa.string()), ("motivo", pa.string()),
+                            ("membros", pa.list_(pa.string()))])
+        for batch in batches:
+            for i in range(batch.num_rows):
+                data = batch.column("conteudo")[i].as_py()
+                try:
+                    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+                        members = zf.infolist()
+                    bad = sorted({m.filename for m in members if not is_intact(data, m)})
+                    reason = "membro_danificado" if bad else None
+                except (zipfile.BadZipFile, struct.error, EOFError, ValueError, NotImplementedError):
+                    bad, reason = [], "ilegivel"
+                if reason:
+                    row = {"origem_id": batch.column("origem_id")[i].as_py(), "membros": bad,
+                           "origem_nome": batch.column("origem_nome")[i].as_py(), "motivo": reason}
+                    yield pa.RecordBatch.from_pylist([row], schema=schema)
+
+    source = _source(archives, id_col, name_col, time_col, content_col)
+    return source.mapInArrow(inspect, "origem_id long, origem_nome string, motivo string, membros array<string>")
+
+
 PIECE_SCHEMA = (
     "origem_id long, origem_nome string, recebido timestamp, membro string, metodo int, peca int, dados binary"
 )

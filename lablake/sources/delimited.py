@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from lablake.functions._util import as_column
 
 SEPARATOR = "|"
-# A separator outside double quotes: an even number of quotes follows it.
-_SPLIT = r'\|(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = r'^"([\s\S]*)"$'
+# One field after its separator: wrapped in quotes as a whole, or all up to the next separator.
+_FIELD = r'\|("[^"]*+"(?=\||\z)|[^|]*+)'
+_QUOTED = r'^"([^"]*+)"\z'
 
 
 def raw_fields(line: Column | str) -> Column:
-    """Fields of a line split on '|' outside double quotes, quotes still on."""
-    return F.split(as_column(line), _SPLIT, -1)
+    """Fields of a line, quotes still on. Only quotes around a whole field protect a '|'."""
+    return F.regexp_extract_all(F.concat(F.lit(SEPARATOR), as_column(line)), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

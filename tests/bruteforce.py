@@ -9,22 +9,21 @@ import zipfile
 
 
 def split_fields(line: str) -> list[str]:
-    out, cur, quoted = [], [], False
-    for ch in line:
-        if ch == '"':
-            quoted = not quoted
-            cur.append(ch)
-        elif ch == "|" and not quoted:
-            out.append("".join(cur))
-            cur = []
+    out, at = [], 0
+    while True:
+        close = line.find('"', at + 1) if line[at : at + 1] == '"' else -1
+        if close > 0 and line[close + 1 : close + 2] in ("", "|"):
+            end = close + 1
         else:
-            cur.append(ch)
-    out.append("".join(cur))
-    return out
+            end = line.find("|", at) if "|" in line[at:] else len(line)
+        out.append(line[at:end])
+        if end >= len(line):
+            return out
+        at = end + 1
 
 
 def unquote(f: str) -> str:
-    return f[1:-1] if len(f) >= 2 and f.startswith('"') and f.endswith('"') else f
+    return f[1:-1] if len(f) >= 2 and f[0] == f[-1] == '"' and '"' not in f[1:-1] else f
 
 
 def parse_file(data: bytes):

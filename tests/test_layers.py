@@ -12,13 +12,13 @@ from lablake.sources import read_table, stamp_load_date
 
 
 def test_stamp_load_date_adds_or_replaces(spark):
-    df = spark.createDataFrame([(1, "Alice"), (2, "Bob")], "id bigint, name string")
-    day = dt.date(2024, 10, 22)
-    once = stamp_load_date(df, day)
-    assert {r.DT_CARGA for r in once.collect()} == {day}
-    twice = stamp_load_date(once, dt.date(2025, 1, 1))
-    assert twice.columns == ["id", "name", "DT_CARGA"]
-    assert {r.DT_CARGA for r in twice.collect()} == {dt.date(2025, 1, 1)}
+    sites = spark.createDataFrame([("UTI", 7), ("AMB", 40), (None, 1)], "site string, beds int")
+    first, second = dt.date(2020, 12, 31), dt.date(2021, 1, 1)
+    stamped = stamp_load_date(sites, first)
+    assert stamped.where(stamped.DT_CARGA == first).count() == 3
+    again = stamp_load_date(stamped, second)
+    assert again.columns == ["site", "beds", "DT_CARGA"]
+    assert again.where(again.DT_CARGA == second).count() == 3
 
 
 def test_unknown_table_fails_before_any_write(spark, sf_small, tmp_dir):
@@ -123,32 +123,25 @@ def test_address_history_merges_loads_in_any_order(spark, data_root, tmp_dir):
     assert_same(again, folder, patients.PATIENT_ADDRESS_HISTORY_SQL)
 
 
-def test_small_mart_partitions_ages_and_extract(spark, tmp_dir):
+def test_mart_has_ages_partitions_and_extract(spark, tmp_dir):
     from lablake.plans import service
 
-    # Made-up curated patients and exams, all text but the exam load date.
+    # Made-up people from three states and their exams, one without a patient.
     patients = spark.createDataFrame(
-        [("1", "F", "1980", "SP", "SÃO PAULO", "HIDEN", "BR", "2024-10-22"),
-         ("2", "M", "1950", "RJ", "TRINDADE", "HIDEN", "BR", "2024-10-22")],
+        [("a", "I", "2000", "SP", "SANTOS", "11010", "BR"), ("b", "F", "1933", "AM", "HIDEN", "HIDEN", "BR"),
+         ("c", "M", "AAAA", "SP", "HIDEN", "13010", "BR")],
         "ID_PACIENTE string, IC_SEXO string, AA_NASCIMENTO string, CD_UF string, CD_MUNICIPIO string, "
-        "CD_CEPREDUZIDO string, CD_PAIS string, DT_CARGA string",
-    )
-    d = dt.date(2023, 10, 20)
+        "CD_CEPREDUZIDO string, CD_PAIS string",
+    ).selectExpr("*", "DATE'2021-02-02' AS DT_CARGA")
+    exam = lambda who, result: (who, "15/01/2021", "AMB", "Sorologia", "IgG", result, "", "Não reagente", dt.date(2021, 2, 3))
     exams = spark.createDataFrame(
-        [("2", "04/06/2020", "HOSP", "Dosagem de Sódio", "Sódio", "134", "mEq/L", "135 a 145", d),
-         ("1", "04/06/202", "HOSP", "Dosagem de Uréia", "Uréia", "24", "mg/dL", "17 a 49", d)],
+        [exam("a", "reagente"), exam("a", "não reagente"), exam("b", "reagente"), exam("c", "1,7"), exam("z", "reagente")],
         "ID_PACIENTE string, DT_COLETA string, DE_ORIGEM string, DE_EXAME string, DE_ANALITO string, "
-        "DE_RESULTADO string, CD_UNIDADE string, DE_VALOR_REFERENCIA string, DT_CARGA date",
+        "DE_RESULTADO string, DE_UNIDADE string, DE_VALOR_REFERENCIA string, DT_CARGA date",
     )
     lake = Lake(tmp_dir)
-    mart, extract = service.publish_mart(spark, exams, patients, lake, dt.date(2024, 10, 22))
-    assert mart.columns == [
-        "ID_PACIENTE", "DT_COLETA", "DE_ORIGEM", "DE_EXAME", "DE_ANALITO", "DE_RESULTADO", "CD_UNIDADE",
-        "DE_VALOR_REFERENCIA", "IC_SEXO", "CD_MUNICIPIO", "CD_CEPREDUZIDO", "VL_IDADE", "CD_PAIS", "CD_UF",
-    ]
-    assert {(r.ID_PACIENTE, r.VL_IDADE, r.CD_PAIS, r.CD_UF) for r in mart.collect()} == {
-        ("1", 44.0, "BR", "SP"), ("2", 74.0, "BR", "RJ"),
-    }
-    assert sorted(os.listdir(os.path.join(lake.mart, "CD_PAIS=BR"))) == ["CD_UF=RJ", "CD_UF=SP"]
-    assert [r.ID_PACIENTE for r in extract.collect()] == ["1"]
-    assert service.qualitative_counts(extract).count() == 0
+    mart, extract = service.publish_mart(spark, exams, patients, lake, dt.date(2021, 6, 30))
+    assert sorted((r.ID_PACIENTE, r.VL_IDADE) for r in mart.collect()) == [("a", 21.0), ("a", 21.0), ("b", 88.0), ("c", None)]
+    assert sorted(os.listdir(os.path.join(lake.mart, "CD_PAIS=BR"))) == ["CD_UF=AM", "CD_UF=SP"]
+    assert sorted(r.ID_PACIENTE for r in extract.collect()) == ["a", "a", "c"]
+    assert [tuple(r) for r in service.qualitative_counts(extract).collect()] == [("IgG", 2, 1)]
