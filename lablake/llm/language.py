@@ -167,10 +167,10 @@ def keep_known_languages(docs: DataFrame, wanted: list[str] | None = None) -> Da
     """The documents in a wanted language (any known one by default), with their columns as they came."""
     row = F.xxhash64("doc_id", "text", "lang", "source")
     texts = docs.select(row.alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    found = identify(texts).where(F.col("language") != UNKNOWN)
-    if wanted is not None:
-        found = found.where(F.col("language").isin(wanted))
-    return docs.join(found.select(F.col("id").alias("_kept")), row == F.col("_kept"), "left_semi")
+    found = identify(texts)
+    unwanted = F.col("language") == UNKNOWN if wanted is None else ~F.col("language").isin(wanted)
+    rejected = stored(found.where(unwanted).select(F.col("id").alias("_rejected")).distinct(), "rejected-languages")
+    return docs.join(rejected, row == F.col("_rejected"), "left_anti")
 
 
 def page_text(html: Column) -> Column:

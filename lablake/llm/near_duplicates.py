@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lablake.llm.bloom import BloomFilter
 from lablake.llm.components import connected_components
 from lablake.llm.order import running_total, stored
 from lablake.llm.shingle_sets import Minima, ShingleHasher, _mixed
@@ -38,6 +39,9 @@ from lablake.sources.tables import read_table
 
 ship_package()
 
+#: Most that the filter of family members may take on each executor.
+FILTER_BYTES = 1 << 24
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -134,7 +138,9 @@ def _confirmed(docs: DataFrame, sets: DataFrame, families: DataFrame, like: Like
     blocks = stored(blocks.withColumn("block", F.floor(F.col("before") / like.block_shingles)), "family-blocks")
     last = blocks.groupBy(F.col("component").alias("of")).agg(F.max("block").alias("last"))
     placed = blocks.join(last, F.col("component") == F.col("of")).select("id", "component", "block", "last")
-    texts = docs.withColumnRenamed("id", "doc").join(placed, F.col("doc") == F.col("id"))
+    # Most texts are in no family. A small filter keeps nearly all of those out of the shuffle; the join is exact.
+    needed = BloomFilter(placed.select(F.col("id").alias("key")), placed.count(), 0.05, most_bytes=FILTER_BYTES)
+    texts = docs.where(needed.accepts(F.col("id"))).withColumnRenamed("id", "doc").join(placed, F.col("doc") == F.col("id"))
     # With one block there is one task; with more, each pair of different blocks meets in one.
     partner = F.when(F.col("last") == 0, F.array(F.col("last"))).otherwise(
         F.array_remove(F.sequence(F.lit(0).cast("long"), "last"), F.col("block"))
@@ -179,8 +185,8 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
 def keep_one_each(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """The documents without near copies of those kept, with their columns as they came."""
     found = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"), like)
-    kept = found.where("id = component").select(F.col("id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    copies = stored(found.where("id <> component").select(F.col("id").alias("_copy")), "near-copies")
+    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

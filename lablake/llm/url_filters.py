@@ -14,12 +14,10 @@ table gives a cascade that accepts nothing.
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lablake.llm.bloom import BloomFilter
 from lablake.llm.order import stored
 from lablake.sources.tables import read_table
 
@@ -61,44 +59,22 @@ class BloomCascade:
     """Exact membership of ``listed`` for every key of ``universe``; both have one column ``key``."""
 
     def __init__(self, universe: DataFrame, listed: DataFrame, error: float = 0.01):
-        self.levels: list[tuple[DataFrame, int, int]] = []
-        self.hashes = max(1, round(math.log2(1 / error)))
-        listed = listed.where("key IS NOT NULL").distinct()
-        inside = stored(listed, "listed-keys")
+        self.levels: list[BloomFilter] = []
+        inside = stored(listed.where("key IS NOT NULL").distinct(), "listed-keys")
         outside = universe.where("key IS NOT NULL").distinct().join(inside, "key", "left_anti")
         n = inside.count()
         while n:
-            self.levels.append(self._filter(inside, n))
+            level = BloomFilter(inside, n, error, seed=len(self.levels))
+            self.levels.append(level)
             # What this filter wrongly accepts is what the next one must hold.
-            wrong = stored(outside.where(self._accepts(F.col("key"), len(self.levels) - 1)), "wrong-keys")
+            wrong = stored(outside.where(level.accepts(F.col("key"))), "wrong-keys")
             inside, outside, n = wrong, inside, wrong.count()
 
-    def _bits(self, key: Column, level: int, size: int) -> list[Column]:
-        return [F.pmod(F.xxhash64(F.lit(level), F.lit(i), key), F.lit(size)) for i in range(self.hashes)]
-
-    def _filter(self, keys: DataFrame, n: int) -> tuple[DataFrame, int, int]:
-        """A one-row table with the filter as an array of 64-bit words."""
-        level, length = len(self.levels), math.ceil(n * self.hashes / math.log(2) / 64)
-        bits = keys.select(F.explode(F.array(*self._bits(F.col("key"), level, 64 * length))).alias("bit"))
-        one = F.expr("shiftleft(1L, CAST(bit % 64 AS INT))")
-        blank = keys.sparkSession.range(length).select(F.col("id").alias("at"), F.lit(0).cast("long").alias("word"))
-        filled = bits.select(F.floor(F.col("bit") / 64).alias("at"), one.alias("word")).union(blank)
-        packed = filled.groupBy("at").agg(F.bit_or("word").alias("word"))
-        pairs = F.array_sort(F.collect_list(F.struct("at", "word")))
-        table = stored(packed.agg(F.transform(pairs, lambda p: p["word"]).alias("words")), "bloom-filter")
-        return table, level, 64 * length
-
-    def _accepts(self, key: Column, index: int) -> Column:
-        table, level, size = self.levels[index]
-        words = table.scalar()
-        tests = [F.getbit(F.get(words, F.floor(b / 64).cast("int")), b % 64) == 1 for b in self._bits(key, level, size)]
-        return reduce(lambda a, b: a & b, tests)
-
     def contains(self, key: Column) -> Column:
         """True for listed keys, false for all others of the universe and for null."""
         answer = F.lit(len(self.levels) % 2 == 1)
         for index in reversed(range(len(self.levels))):
-            answer = F.when(self._accepts(key, index), answer).otherwise(index % 2 == 1)
+            answer = F.when(self.levels[index].accepts(key), answer).otherwise(index % 2 == 1)
         return F.when(key.isNull(), False).otherwise(answer)
 
 
