@@ -9,7 +9,8 @@ Four kinds of evidence are multiplied, as in Bayes' rule:
   on its site, and the site on its suffix. A page's own vote is left out.
 
 The trigram model is learned from a bounded sample of texts with a declared
-language (``SAMPLE`` for each); all counts behind the priors cover every row.
+language (``SAMPLE`` for each of the ``MOST_LANGUAGES`` declared most often);
+all counts behind the priors cover every row.
 One more candidate, ``und``, stands for text that is like no known language.
 
 Odd rows: a text without letters says nothing, so the other evidence decides;
@@ -35,6 +36,7 @@ from lablake.sources.tables import read_table
 ship_package()
 
 SAMPLE = 1000
+MOST_LANGUAGES = 200
 UNKNOWN = "und"
 CODES = 1 << 16
 #: Trigrams overlap, so they count as evidence only in part.
@@ -62,8 +64,15 @@ def trigram_codes(text: str | None) -> np.ndarray:
 
 def learn_trigrams(texts: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages, and the log probability of each trigram code in each; from ``id``, ``text`` and ``declared``."""
+    told = texts.where(F.col("declared") != UNKNOWN)
+    sizes = told.groupBy("declared").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "declared").limit(MOST_LANGUAGES).collect()
+    if not sizes:
+        return [], np.empty((0, CODES), np.float32)
+    # Only about twice the sample of each language is shuffled, however large the corpus is.
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["declared"], 2.0 * sample / r["n"])])
+    lot = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     order = Window.partitionBy("declared").orderBy(F.xxhash64("id"), "id")
-    chosen = texts.where("declared IS NOT NULL").withColumn("place", F.row_number().over(order))
+    chosen = told.where(lot < share[F.col("declared")]).withColumn("place", F.row_number().over(order))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
