@@ -3,34 +3,51 @@
 A sort-merge join sends every row of a key to one task. When one patient id
 holds, say, a third of all exam rows, that task does a third of the work. The
 join here finds such hot keys first with a cheap count (a partial aggregate on
-the key column alone), then spreads each hot key's fact rows over several salt
-values and copies that key's dimension rows once per salt. Cold keys join as
-usual with salt 0. Adaptive execution's own skew handling stays on as a second
-line of defence.
+the key column alone), then deals their rows on both sides over a grid of salts,
+so that each pair of rows still meets exactly once. Other keys join as usual.
+
+Key tables are written before they are joined. Spark then knows their true size
+and broadcasts them within its own limit, or shuffles beyond it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lablake.workspace import parallelism
+from lablake.workspace import new_run_dir
+
 
-# Hot keys are broadcast to both sides; their number is at most
-# (fact rows / hot_key_rows), and this caps it before a broadcast is attempted.
-MAX_BROADCAST_HOT_KEYS = 200_000
+def _written(keys: DataFrame, purpose: str) -> DataFrame:
+    path = new_run_dir(keys.sparkSession, purpose)
+    keys.write.parquet(path)
+    return keys.sparkSession.read.schema(keys.schema).parquet(path)
 
 
-def hot_keys(facts: DataFrame, key: str, hot_key_rows: int, max_salts: int) -> DataFrame:
-    """Keys with at least ``hot_key_rows`` fact rows, and the salt count for each."""
-    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= hot_key_rows).select(
-        key,
-        F.least(F.ceil(F.col("_rows") / F.lit(hot_key_rows)), F.lit(max_salts))
-        .cast("int")
-        .alias("_salts"),
+def hot_keys(facts: DataFrame, dims: DataFrame, key: str, hot_key_rows: int) -> DataFrame:
+    """Keys with more than ``hot_key_rows`` rows on a side, and how many parts each side is cut into."""
+    none = F.lit(0).cast("long")
+    rows = F.count("*")
+    counts = facts.groupBy(key).agg(rows.alias("_f"), none.alias("_d")).union(
+        dims.groupBy(key).agg(none.alias("_f"), rows.alias("_d"))
+    )
+    hot = counts.where((F.col(key).isNotNull()) & (F.greatest("_f", "_d") > hot_key_rows))
+    parts = lambda n: F.greatest(F.ceil(F.max(n) / hot_key_rows), F.lit(1)).cast("int")
+    return hot.groupBy(key).agg(parts("_f").alias("_fact_parts"), parts("_d").alias("_dim_parts"))
+
+
+def _dealt(df: DataFrame, hot: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """Put each row of a hot key into one part of its own side, and copy it to all parts of the other."""
+    count = lambda side: F.coalesce(F.col(f"_{side}_parts"), F.lit(1))
+    # A hash of the row, not a running number: a task that is run again must deal its rows the same way.
+    part: Column = F.pmod(F.xxhash64(*df.columns), count(own)).cast("int")
+    return (
+        df.join(hot, key, "left")
+        .withColumn(f"_{own}_salt", F.when(F.col(f"_{own}_parts") > 1, part).otherwise(0))
+        .withColumn(f"_{other}_salt", F.explode(F.sequence(F.lit(0), count(other) - 1)))
+        .drop("_fact_parts", "_dim_parts")
     )
 
 
@@ -39,39 +56,21 @@ def skew_aware_join(
     dims: DataFrame,
     key: str,
     hot_key_rows: int = 4_000_000,
-    max_salts: int | None = None,
     select: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Inner join ``facts`` to ``dims`` on ``key``, salting keys with many fact rows.
+    """Inner join ``facts`` to ``dims`` on ``key``, with hot keys spread over many tasks.
 
-    A key with ``r`` fact rows gets ``ceil(r / hot_key_rows)`` salts, at most
-    ``max_salts`` (default: four per core of the cluster, and at least 256), so
-    each task of a hot key handles about ``hot_key_rows`` rows.
+    A side with ``r`` rows of a key is cut into ``ceil(r / hot_key_rows)``
+    parts, so a task handles about ``hot_key_rows`` rows of each side at most.
     Returns the same rows as ``facts.join(dims, key, "inner")``: the key first,
     then the other fact columns, then the other dimension columns.
     """
-    if max_salts is None:
-        max_salts = max(256, 4 * parallelism(facts.sparkSession))
-    hot = hot_keys(facts, key, hot_key_rows, max_salts).where(F.col(key).isNotNull())
-    # The hot-key list is computed once and brought back whole; it is at most
-    # fact rows / hot_key_rows long, and capped before it is broadcast.
-    found = hot.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
-    if not found or len(found) > MAX_BROADCAST_HOT_KEYS:
-        # Nothing hot (the usual case), or too many keys to broadcast: a plain
-        # join, where adaptive execution still splits oversized partitions.
+    hot = _written(hot_keys(facts, dims, key, hot_key_rows), "hot-keys")
+    if hot.isEmpty():
         out = facts.join(dims, key, "inner")
     else:
-        hot_b = F.broadcast(facts.sparkSession.createDataFrame(found, hot.schema))
-        salted_facts = facts.join(hot_b, key, "left").withColumn(
-            "_salt",
-            F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.monotonically_increasing_id(), F.col("_salts")).cast("int")
-            ),
-        ).drop("_salts")
-        salted_dims = dims.join(hot_b, key, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-        ).drop("_salts")
-        out = salted_facts.join(salted_dims, [key, "_salt"], "inner").drop("_salt")
+        salts = ["_fact_salt", "_dim_salt"]
+        out = _dealt(facts, hot, key, "fact", "dim").join(_dealt(dims, hot, key, "dim", "fact"), [key, *salts]).drop(*salts)
     if select is not None:
         out = out.select(*select)
     return out
@@ -100,22 +99,10 @@ def pair_counts(
     return f.join(d, key, "inner").withColumn("_pares", F.col("_nf") * F.col("_nd")).drop("_nf", "_nd")
 
 
-# Rows of a key table that may be broadcast to every task (a few hundred bytes each).
-MAX_BROADCAST_KEY_ROWS = 1_000_000
-
-
-def semi_join_keys(
-    df: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "left_semi",
-    max_broadcast_rows: int = MAX_BROADCAST_KEY_ROWS,
-) -> DataFrame:
+def semi_join_keys(df: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Keep (``left_semi``) or drop (``left_anti``) rows of ``df`` by a table of keys.
 
     ``keys`` is usually one row per file or member while ``df`` carries the
-    bytes. The keys are counted first: within ``max_broadcast_rows`` they are
-    broadcast, so the large side is never shuffled; beyond it the join falls
-    back to a shuffle join.
+    bytes, which a broadcast of the keys spares from being shuffled.
     """
-    keys = keys.select(*on)
-    if keys.count() <= max_broadcast_rows:
-        keys = F.broadcast(keys)
-    return df.join(keys, list(on), how)
+    return df.join(_written(keys.select(*on), "join-keys"), list(on), how)

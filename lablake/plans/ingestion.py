@@ -581,21 +581,25 @@ def header_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed CSV lines whose field count differs from their header's.
+    """Land everything delivered, and set aside the CSV lines whose field count differs from their header's.
 
-    The lines are written to a quarantine table in a new lake folder; they
-    still land, padded or cut, in the raw tables of their loads.
+    The lines are copied to a quarantine table; they still land, padded or cut,
+    in the raw tables of their loads.
     """
     lake = Lake(new_run_dir(spark, "quarantine"))
+    ingest_archives(spark, read_table(spark, tables_dir, ARCHIVES), lake)
+    ingest_files(spark, read_table(spark, tables_dir, FILES), lake)
     parts = [
-        parsed_lines(chunks).where(F.col("campos") != F.col("esperados")).select(
+        parsed_lines(_csv_chunks(spark.read.parquet(lake.table(f"stage/{origin}"))))
+        .where(F.col("campos") != F.col("esperados"))
+        .select(
             F.lit(origin).alias("origem"), F.col("origem_id").alias("id"), F.col("membro").alias("nome"),
             F.col("linha").cast("int").alias("linha"),
             F.col("esperados").cast("int").alias("esperados"),
             F.col("campos").cast("int").alias("campos"), "texto",
         )
-        for origin, chunks in _csv_chunks_by_origin(spark, tables_dir)
+        for origin in ("remessas", "arquivos")
     ]
-    bad = parts[0].unionByName(parts[1])
-    write_table(bad, lake.quarantine)
-    return spark.read.parquet(lake.quarantine)
+    path = lake.quarantine + "/todas"
+    write_table(parts[0].unionByName(parts[1]), path)
+    return spark.read.parquet(path)

@@ -116,7 +116,12 @@ SEED_LABELS = {
 # Accented letters of Portuguese and their plain forms, in matching order.
 ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüç"
 PLAIN = "aaaaaeeeeiiiiooooouuuuc"
-CLASSES = ["positivo", "negativo", "inconclusivo", "recoleta", "outro"]
+CLASSES = ["positivo", "negativo", "inconclusivo", "recoleta"]
+OTHER = "outro"
+# Words that turn a finding round, and the beginning of 'indetectavel'.
+NEGATION = r"\b(?:nao|sem|nem|ausencia de)\b|\bin(?=detect)"
+# Words that agree in this many first letters are taken for forms of one word.
+STEM_LETTERS = 5
 
 
 def fold(c) -> F.Column:
@@ -124,6 +129,27 @@ def fold(c) -> F.Column:
     return F.regexp_replace(F.translate(c, ACCENTED, PLAIN), r"\.$", "")
 
 
+def _turned(label: F.Column, negated: F.Column) -> F.Column:
+    """A reading under negation. 'Not negative' is no proof of a positive result."""
+    return F.when(negated & (label == "positivo"), "negativo").when(negated & (label == "negativo"), "inconclusivo").otherwise(label)
+
+
+def _stems(text: F.Column) -> F.Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(r"([a-z]{4,})"), 1), lambda w: F.substring(w, 1, STEM_LETTERS))
+
+
+def _readable(results: DataFrame) -> DataFrame:
+    """Add the finding without its negation, as ``_achado``, and whether it was negated."""
+    return results.withColumns(
+        {"_negado": F.col("_texto").rlike(NEGATION), "_achado": F.trim(F.regexp_replace("_texto", NEGATION, " "))}
+    )
+
+
+def _as_examples(labelled: DataFrame) -> DataFrame:
+    """Labelled spellings as findings: 'nao detectado' teaches that 'detectado' is positive."""
+    return _readable(labelled).withColumn("_alvo", F.when(F.col("_negado"), "positivo").otherwise(F.col("_regra")))
+
+
 def _distinct_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     exams = read_table(spark, tables_dir, EXAMS)
     cleaned = exams.select(normalize_text("DE_RESULTADO").alias("DE_RESULTADO")).where(
@@ -131,72 +157,71 @@ def _distinct_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     counts = cleaned.groupBy("DE_RESULTADO").agg(F.count(F.lit(1)).alias("linhas"))
     seed = F.create_map(*[x for k, v in SEED_LABELS.items() for x in (F.lit(k), F.lit(v))])
-    return counts.withColumn("_texto", fold(F.col("DE_RESULTADO"))).withColumn(
-        "_regra", F.element_at(seed, F.col("_texto"))
-    ).withColumn("_alvo", F.coalesce(F.col("_regra"), F.lit("outro")))
+    texts = counts.withColumn("_texto", fold(F.col("DE_RESULTADO")))
+    return _readable(texts).withColumn("_regra", F.element_at(seed, F.col("_texto")))
 
 
-def _text_model(train: DataFrame):
+def read_results(labelled: DataFrame, results: DataFrame) -> DataFrame:
+    """Add ``_lido`` and ``_prob``: what a model learned from ``labelled`` makes of each finding.
+
+    Letter trigrams and words are weighed by naive Bayes. A text that shares no
+    word stem with any labelled spelling carries no reading and is 'outro'.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, StringIndexerModel
 
-    indexer = StringIndexerModel.from_labels(CLASSES, inputCol="_alvo", outputCol="label")
+    known = sorted({s for r in labelled.select(_stems(F.col("_achado")).alias("s")).collect() for s in r["s"]})
+    is_known = F.arrays_overlap(_stems(F.col("_achado")), F.array(*[F.lit(s) for s in known]))
+    # Only the words that resemble labelled ones are weighed, so a long remark around them does not drown them.
+    words = F.filter(
+        F.split("_achado", r"[^a-z]+"), lambda w: F.substring(w, 1, STEM_LETTERS).isin(known)
+    )
+    weighed = lambda df: df.withColumn("_palavras", F.array_join(words, " "))
     stages = [
-        indexer,
-        RegexTokenizer(inputCol="_texto", outputCol="_chars", pattern=".", gaps=False, minTokenLength=1),
+        RegexTokenizer(inputCol="_palavras", outputCol="_chars", pattern=".", gaps=False, minTokenLength=1),
         NGram(n=3, inputCol="_chars", outputCol="_grams"),
-        RegexTokenizer(inputCol="_texto", outputCol="_words", pattern="[^a-z+*~-]+", minTokenLength=1),
+        RegexTokenizer(inputCol="_palavras", outputCol="_words", pattern=" ", minTokenLength=1),
         SQLTransformer(statement="SELECT *, concat(_grams, _words) AS _tokens FROM __THIS__"),
         HashingTF(inputCol="_tokens", outputCol="features", numFeatures=1 << 14),
-        NaiveBayes(smoothing=0.5, modelType="multinomial", weightCol="_peso"),
     ]
-    # Every text weighs as many rows as it covers, so class priors follow the
-    # rows; texts without a rule label are weak 'outro' examples.
-    weighted = train.withColumn("_peso", F.col("linhas").cast("double"))
-    return Pipeline(stages=stages).fit(weighted)
-
-
-def _label_of(prediction: F.Column) -> F.Column:
-    return F.element_at(F.array(*[F.lit(c) for c in CLASSES]), prediction.cast("int") + 1)
+    features = Pipeline(stages=stages).fit(weighed(labelled))
+    indexer = StringIndexerModel.from_labels(CLASSES, inputCol="_alvo", outputCol="label")
+    model = NaiveBayes(smoothing=0.1, modelType="multinomial").fit(indexer.transform(features.transform(weighed(labelled))))
+    read = model.transform(features.transform(weighed(results)))
+    label = F.element_at(F.array(*[F.lit(c) for c in CLASSES]), F.col("prediction").cast("int") + 1)
+    return read.select(
+        *results.columns,
+        F.when(is_known, _turned(label, F.col("_negado"))).otherwise(OTHER).alias("_lido"),
+        F.when(is_known, F.array_max(vector_to_array("probability"))).otherwise(1.0).alias("_prob"),
+    )
 
 
-def result_interpretation(spark: SparkSession, tables_dir: str, min_probability: float = 0.9) -> DataFrame:
+def result_interpretation(spark: SparkSession, tables_dir: str, min_probability: float = 0.7) -> DataFrame:
     """Each distinct cleaned result with its interpretation and where it came from.
 
-    Rule-labelled spellings keep their rule label; other texts take the
-    model's label when its probability reaches ``min_probability``, otherwise
-    they are 'outro' (descriptions, numbers, remarks). Texts without a rule
-    label train the model as weak 'outro' examples.
+    Labelled spellings keep their label. Other texts take the model's reading
+    when its probability reaches ``min_probability``; the rest are 'outro'
+    (descriptions, numbers, remarks). A negated positive reads as negative.
     """
-    results = _distinct_results(spark, tables_dir)
-    model = _text_model(results)
-    scored = model.transform(results.withColumn("linhas", F.col("linhas").cast("double")))
-    best = F.array_max(vector_to_array("probability"))
-    # Text without letters (numbers, comparisons, signs) carries no reading.
-    no_words = ~F.col("_texto").rlike("[a-z]")
-    learned = (
-        F.when(no_words, F.lit("outro"))
-        .when(best >= min_probability, _label_of(F.col("prediction")))
-        .otherwise(F.lit("outro"))
-    )
-    return scored.select(
+    labelled = spark.createDataFrame(list(SEED_LABELS.items()), "_texto string, _regra string")
+    read = read_results(_as_examples(labelled), _distinct_results(spark, tables_dir))
+    by_rule = F.col("_regra").isNotNull()
+    learned = F.when(F.col("_prob") >= min_probability, F.col("_lido")).otherwise(OTHER)
+    return read.select(
         "DE_RESULTADO",
-        F.col("linhas").cast("bigint").alias("linhas"),
+        "linhas",
         F.coalesce(F.col("_regra"), learned).alias("interpretacao"),
-        F.when(F.col("_regra").isNotNull(), F.lit(1.0)).otherwise(best).alias("probabilidade"),
-        F.when(F.col("_regra").isNotNull(), F.lit("regra")).otherwise(F.lit("modelo")).alias("origem"),
+        F.when(by_rule, 1.0).otherwise(F.col("_prob")).alias("probabilidade"),
+        F.when(by_rule, "regra").otherwise("modelo").alias("origem"),
     )
 
 
 def result_interpretation_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out accuracy of the text model on rule-labelled spellings (distinct texts held out)."""
-    results = _distinct_results(spark, tables_dir).select("DE_RESULTADO", "linhas", "_texto", "_regra", "_alvo")
-    train, test = holdout_split(results, folds=4)
-    model = _text_model(train)
-    test = test.where(F.col("_regra").isNotNull())
-    scored = model.transform(test.withColumn("linhas", F.col("linhas").cast("double")))
-    return scored.agg(
-        F.count(F.lit(1)).alias("avaliadas"),
-        F.avg((_label_of(F.col("prediction")) == F.col("_regra")).cast("double")).alias("acuracia"),
+    """Accuracy on labelled spellings of the data when a fourth of all texts is held out of training."""
+    target = F.coalesce("_regra", F.lit(OTHER)).alias("_alvo")
+    results = _distinct_results(spark, tables_dir).select("DE_RESULTADO", "linhas", "_texto", "_regra", target)
+    train, test = (part.where("_regra IS NOT NULL") for part in holdout_split(results, folds=4))
+    return read_results(_as_examples(train), _readable(test)).agg(
+        F.count("*").alias("avaliadas"), F.avg((F.col("_lido") == F.col("_regra")).cast("double")).alias("acuracia")
     )

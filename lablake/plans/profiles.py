@@ -248,6 +248,26 @@ def qualitative_share_by_analyte(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def result_turnaround_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw exam rows that were loaded far later than is usual for their collection site.
+
+    Far is more than three interquartile ranges above the site's third quartile.
+    """
+    raw = read_table(spark, tables_dir, EXAMS)
+    late = raw.withColumn("atraso", F.datediff("DT_CARGA", collection_date("DT_COLETA"))).where("atraso IS NOT NULL")
+    # The quartiles are taken from counts of whole days, so a site's size does not matter.
+    quartile = lambda q: F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY atraso)").cast("int")
+    usual = late.groupBy(F.col("DE_ORIGEM").alias("_site")).agg(
+        quartile(0.25).alias("_q25"), quartile(0.5).alias("atraso_usual"), quartile(0.75).alias("_q75")
+    )
+    usual = usual.select("_site", "atraso_usual", (F.col("_q75") + 3 * (F.col("_q75") - F.col("_q25"))).alias("limite"))
+    return (
+        late.join(usual, F.col("DE_ORIGEM").eqNullSafe(F.col("_site")))
+        .where(F.col("atraso") > F.col("limite"))
+        .select(*raw.columns, "atraso", "atraso_usual", "limite")
+    )
+
+
 # Reference SQL for the jobs above, over the raw tables.
 NUMBER = number_sql("DE_RESULTADO")
 
@@ -528,3 +548,10 @@ SELECT DE_ANALITO, DE_VALOR_REFERENCIA, linhas, primeira_carga, ultima_carga,
 FROM r
 WINDOW w AS (PARTITION BY DE_ANALITO ORDER BY primeira_carga, DE_VALOR_REFERENCIA ASC NULLS FIRST)
 """
+
+RESULT_TURNAROUND_OUTLIERS_SQL = f"""
+WITH r AS (SELECT * FROM (SELECT *, DT_CARGA - {_DMY_DATE} AS atraso FROM exames) WHERE atraso IS NOT NULL),
+q AS (SELECT DE_ORIGEM AS site, quantile_disc(atraso, [0.25, 0.5, 0.75]) AS q FROM r GROUP BY DE_ORIGEM)
+SELECT r.*, q[2] AS atraso_usual, q[3] + 3 * (q[3] - q[1]) AS limite
+FROM r JOIN q ON DE_ORIGEM IS NOT DISTINCT FROM site WHERE atraso > q[3] + 3 * (q[3] - q[1])
+"""

@@ -1,5 +1,6 @@
 """Learned repairs measured by accuracy on rows held out of training."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -38,3 +39,24 @@ def test_result_interpretation_labels_held_out_spellings(spark, data_root):
     assert out["não detectado"] == "negativo" and out["detectado."] == "positivo"
     assert out["nova coleta"] == "recoleta"
     assert all(v == "outro" for k, v in out.items() if not any(ch.isalpha() for ch in k))
+
+
+def test_unseen_spellings_and_negations(spark, tmp_dir):
+    # Spellings made up for this test; none is among the labelled ones.
+    want = {
+        "indetectável": "negativo",
+        "não detectável": "negativo",
+        "detectável": "positivo",
+        "resultado positivo": "positivo",
+        "não reagente (confirmado)": "negativo",
+        "reagentes": "positivo",
+        "resultado inconclusivo, repetir": "inconclusivo",
+        "não negativo": "inconclusivo",
+        "solicitada nova coleta": "recoleta",
+        "límpido": "outro",
+        "12,5": "outro",
+    }
+    rows = [("1", "01/01/2021", "LAB", "E", "A", text, "", "", dt.date(2021, 1, 2)) for text in want]
+    schema = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "exames.parquet")).schema
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(tmp_dir, "exames.parquet"))
+    assert {r.DE_RESULTADO: r.interpretacao for r in learned.result_interpretation(spark, tmp_dir).collect()} == want

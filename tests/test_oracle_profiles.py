@@ -2,7 +2,7 @@
 
 import pytest
 
-from lablake.plans import patients, profiles
+from lablake.plans import cohorts, patients, profiles
 from tests.oracle import assert_same
 
 CASES = {
@@ -38,6 +38,11 @@ CASES = {
     "patient_address_history": (patients.patient_address_history, patients.PATIENT_ADDRESS_HISTORY_SQL),
     "patient_exam_timeline": (patients.patient_exam_timeline, patients.PATIENT_EXAM_TIMELINE_SQL),
     "age_distribution": (patients.age_distribution, patients.AGE_DISTRIBUTION_SQL),
+    "care_episodes": (cohorts.care_episodes, cohorts.CARE_EPISODES_SQL),
+    "epidemic_curve_by_state": (cohorts.epidemic_curve_by_state, cohorts.EPIDEMIC_CURVE_BY_STATE_SQL),
+    "marker_course_after_positive": (cohorts.marker_course_after_positive, cohorts.MARKER_COURSE_AFTER_POSITIVE_SQL),
+    "release_patients": (cohorts.release_patients, cohorts.RELEASE_PATIENTS_SQL),
+    "result_turnaround_outliers": (profiles.result_turnaround_outliers, profiles.RESULT_TURNAROUND_OUTLIERS_SQL),
     "history_replay_by_day": (patients.history_replay_by_day, patients.HISTORY_REPLAY_BY_DAY_SQL),
 }
 

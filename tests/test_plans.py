@@ -46,11 +46,18 @@ def test_salted_join_equals_plain_join(spark, sf_small):
     patients = valid_patients(spark, sf_small).drop("DT_CARGA", "AA_NASCIMENTO")
     plain = Counter(tuple(r) for r in exams.join(patients, "ID_PACIENTE").collect())
     # A threshold this low makes the control subject and other frequent ids hot.
-    salted = skew_aware_join(exams, patients, "ID_PACIENTE", hot_key_rows=20, max_salts=7)
+    salted = skew_aware_join(exams, patients, "ID_PACIENTE", hot_key_rows=20)
     assert "_salt" in _plan(salted)
     assert Counter(tuple(r) for r in salted.collect()) == plain
 
 
+def test_salted_join_with_keys_hot_on_both_sides(spark):
+    left = spark.range(300).select(F.when(F.col("id") < 200, 1).otherwise(F.col("id")).alias("k"), F.col("id").alias("a"))
+    right = spark.range(90).select(F.when(F.col("id") < 50, 1).otherwise(F.col("id") + 190).alias("k"), F.col("id").alias("b"))
+    got = Counter(tuple(r) for r in skew_aware_join(left, right, "k", hot_key_rows=7).collect())
+    assert got == Counter(tuple(r) for r in left.join(right, "k").collect()) and sum(got.values()) > 200 * 50
+
+
 def test_pair_counts_sum_to_join_rows(spark, sf_small):
     exams = valid_exams(spark, sf_small)
     patients = valid_patients(spark, sf_small)
@@ -74,8 +81,12 @@ def test_key_semi_join_same_rows_with_or_without_broadcast(spark):
     from lablake.operators.joins import semi_join_keys
 
     small = semi_join_keys(df, keys, ["k"])
-    big = semi_join_keys(df, keys, ["k"], max_broadcast_rows=0)
-    anti = semi_join_keys(df, keys, ["k"], "left_anti", max_broadcast_rows=0)
     assert "BroadcastExchange" in _plan(small)
-    assert sorted(r.id for r in small.collect()) == sorted(r.id for r in big.collect())
-    assert small.count() + anti.count() == 1000
+    ids = sorted(r.id for r in small.collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert ids == sorted(r.id for r in semi_join_keys(df, keys, ["k"]).collect())
+        assert len(ids) + semi_join_keys(df, keys, ["k"], "left_anti").count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
