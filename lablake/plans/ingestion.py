@@ -6,8 +6,8 @@ Order of work for one batch of deliveries:
    (no CSV member, or a CSV name without '_'), before anything is written;
 2. inflate every top-level member once into newline-aligned chunks and write
    them to a stage table in the run folder;
-3. keep them in the dated history (one folder per day and member name; a
-   same-named member on the same day is replaced by the latest arrival);
+3. keep them in the dated history (one folder per day and run; of a name that
+   arrives more than once a day, readers see the latest arrival);
 4. split the stage's chunks into lines and parse them against each file's own
    header into a map of column name to value;
 5. overwrite each raw table with the lines of the latest successful load that
@@ -16,9 +16,11 @@ Order of work for one batch of deliveries:
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -41,8 +43,9 @@ from lablake.sources.archives import (
     DEFAULT_CHUNK_BYTES,
     archive_members,
     chunk_lines,
-    member_chunks,
     damaged_archives,
+    member_chunks,
+    member_headers,
 )
 from lablake.sources.delimited import (
     field_map,
@@ -65,6 +68,7 @@ HISTORY_SCHEMA = StructType(
         StructField("origem_nome", StringType()),
         StructField("recebido", TimestampType()),
         StructField("parte", IntegerType()),
+        StructField("membro", StringType()),
         StructField("dados", BinaryType()),
         StructField("linhas_antes", LongType()),
         StructField("cabecalho", StringType()),
@@ -72,7 +76,7 @@ HISTORY_SCHEMA = StructType(
         StructField("tamanho", LongType()),
         StructField("sha256", StringType()),
         StructField("DT_HISTORICO", DateType()),
-        StructField("membro", StringType()),
+        StructField("lote", StringType()),
     ]
 )
 
@@ -109,57 +113,70 @@ def member_listing(archives: DataFrame) -> DataFrame:
     )
 
 
-def archive_failures(archives: DataFrame, members: DataFrame | None = None) -> DataFrame:
+def archive_failures(
+    archives: DataFrame, members: DataFrame | None = None, tables: Collection[str] | None = None
+) -> DataFrame:
     """Archives whose load must fail: (ID_REMESSA, NM_ARQUIVO, motivo).
 
     'sem_csv' when no top-level member ends in '.csv'; otherwise 'nome_invalido'
-    when a CSV member's stem has no '_'. ``members`` has ID_REMESSA, membro and
+    when a CSV member's stem has no '_'; otherwise, if ``tables`` is given,
+    'sem_regras' when a CSV member feeds a table that is not among them. ``members`` has ID_REMESSA, membro and
     csv (top-level and ending '.csv'); by default it is read from the ZIP
     directories alone. Only ID and name are read from ``archives`` itself.
     """
     if members is None:
         members = member_listing(archives)
+    known = F.lit(True) if tables is None else route("membro").isin(list(tables))
     stats = members.groupBy("ID_REMESSA").agg(
         F.count_if("csv").alias("_csv"),
         F.count_if(F.col("csv") & ~_stem_has_separator(F.col("membro"))).alias("_bad"),
+        F.count_if(F.col("csv") & known.eqNullSafe(False)).alias("_unknown"),
     )
     base = archives.select("ID_REMESSA", "NM_ARQUIVO")
     joined = base.join(stats, "ID_REMESSA", "left")
     motivo = (
         F.when(F.coalesce(F.col("_csv"), F.lit(0)) == 0, "sem_csv")
         .when(F.col("_bad") > 0, "nome_invalido")
+        .when(F.col("_unknown") > 0, "sem_regras")
     )
     return joined.select("ID_REMESSA", "NM_ARQUIVO", motivo.alias("motivo")).where(
         F.col("motivo").isNotNull()
     )
 
 
-def write_history(chunks: DataFrame, path: str) -> None:
-    """Keep members in the dated history, latest arrival per (day, member name).
+def _latest_arrivals(history: DataFrame, *tie: str) -> DataFrame:
+    """The key of the copy to keep for each (day, member name)."""
+    return (
+        history.where("ultima")
+        .groupBy("DT_HISTORICO", "membro")
+        .agg(F.max(F.struct("recebido", "origem_id", *tie)).alias("_w"))
+        .select("DT_HISTORICO", "membro", "_w.origem_id", *[f"_w.{c}" for c in tie])
+    )
+
 
-    Partitions are (DT_HISTORICO, membro) and are overwritten dynamically, so a
-    rerun on the same day replaces only the members it brings.
+def write_history(chunks: DataFrame, path: str, run: str) -> None:
+    """Add a run's members to the dated history, the latest arrival of each (day, member name).
+
+    Each run owns a folder per day, so running it again replaces what it wrote
+    and touches nothing else.
     """
     dated = chunks.withColumn("DT_HISTORICO", utc_date("recebido"))
-    winners = (
-        dated.where("ultima")
-        .groupBy("DT_HISTORICO", "membro")
-        .agg(F.max(F.struct("recebido", "origem_id")).alias("_w"))
-        .select("DT_HISTORICO", "membro", F.col("_w.origem_id").alias("origem_id"))
-    )
-    kept = semi_join_keys(dated, winners, ["DT_HISTORICO", "membro", "origem_id"])
+    kept = semi_join_keys(dated, _latest_arrivals(dated), ["DT_HISTORICO", "membro", "origem_id"])
     (
-        kept.select(*[f.name for f in HISTORY_SCHEMA.fields])
+        kept.withColumn("lote", F.lit(run))
+        .select(*[f.name for f in HISTORY_SCHEMA.fields])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
-        .partitionBy("DT_HISTORICO", "membro")
+        .partitionBy("DT_HISTORICO", "lote")
         .parquet(path)
     )
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    """The chunks of every kept member: of all runs, the latest arrival of each (day, member name)."""
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    return semi_join_keys(history, _latest_arrivals(history, "lote"), ["DT_HISTORICO", "membro", "origem_id", "lote"])
 
 
 def history_summary(history: DataFrame, id_name: str, name_name: str) -> DataFrame:
@@ -199,7 +216,6 @@ class Landing:
 
     lines: DataFrame
     failures: DataFrame
-    history: DataFrame
     raw_tables: dict
     winners: dict
 
@@ -272,23 +288,36 @@ def land_raw(
     return out, winners
 
 
+def _new_run() -> str:
+    return f"carga-{uuid.uuid4().hex}"
+
+
 def ingest_archives(
     spark: SparkSession,
     archives: DataFrame,
     lake: Lake,
     chunk_bytes: int = DEFAULT_CHUNK_BYTES,
+    run: str | None = None,
+    tables: Collection[str] | None = None,
 ) -> Landing:
     """Land a batch of delivered archives in ``lake``; see the module docstring.
 
+    Runs add to the lake's history, parsed lines, failures and quarantine, each
+    in folders named after ``run``. A run that is repeated under its own name
+    replaces what it left before. With ``tables``, archives that feed any other
+    table fail with 'sem_regras'.
+
     An archive that can't be extracted in full fails with 'danificado' and lands
     nothing. The others are inflated into the run's stage table. Which
     loads fail is decided from the stage's member names before history or raw
     tables are written.
     """
-    write_table(damaged_archives(archives), lake.table("stage/danificadas"))
-    damaged = spark.read.parquet(lake.table("stage/danificadas"))
+    run = run or _new_run()
+    part = f"remessas/lote={run}"
+    write_table(damaged_archives(archives), lake.table(f"stage/danificadas/{part}"))
+    damaged = spark.read.parquet(lake.table(f"stage/danificadas/{part}"))
     archives = archives.join(damaged, F.col("ID_REMESSA") == F.col("origem_id"), "left_anti")
-    stage_path = lake.table("stage/remessas")
+    stage_path = lake.table(f"stage/{part}")
     write_table(
         member_chunks(archives, "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True, chunk_bytes),
         stage_path,
@@ -300,9 +329,9 @@ def ingest_archives(
     refused = damaged.select(
         F.col("origem_id").alias("ID_REMESSA"), F.col("origem_nome").alias("NM_ARQUIVO"), F.lit("danificado").alias("motivo")
     )
-    write_table(archive_failures(archives, staged_members).union(refused), lake.failures)
-    failures = spark.read.parquet(lake.failures)
-    write_history(stage, lake.history + "/remessas")
+    write_table(archive_failures(archives, staged_members, tables).union(refused), f"{lake.failures}/{part}")
+    failures = spark.read.parquet(f"{lake.failures}/{part}")
+    write_history(stage, lake.history + "/remessas", run)
 
     good = semi_join_keys(
         stage, failures.select(F.col("ID_REMESSA").alias("origem_id")), ["origem_id"], "left_anti"
@@ -320,7 +349,7 @@ def ingest_archives(
         "esperados",
         "texto",
     )
-    lines_path = lake.table("raw_lines/remessas")
+    lines_path = lake.table(f"raw_lines/{part}")
     write_table(lines, lines_path)
     lines = spark.read.parquet(lines_path)
     write_table(
@@ -328,7 +357,7 @@ def ingest_archives(
             F.lit("remessas").alias("origem"), F.col("ID_REMESSA").alias("id"),
             F.col("membro").alias("nome"), "linha", "esperados", "campos", "texto",
         ),
-        lake.quarantine + "/remessas",
+        f"{lake.quarantine}/{part}",
     )
 
     loads = csv.where("ultima").select(
@@ -340,8 +369,7 @@ def ingest_archives(
         loads,
         lake,
     )
-    history = read_history(spark, lake.history + "/remessas")
-    return Landing(lines=lines, failures=failures, history=history, raw_tables=raw, winners=winners)
+    return Landing(lines=lines, failures=failures, raw_tables=raw, winners=winners)
 
 
 LINE_COLUMNS = ["ID_REMESSA", "NM_ARQUIVO", "membro", "tabela", "linha", "valores", "DT_CARGA"]
@@ -374,7 +402,7 @@ def landing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         member_chunks(archives, "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True),
         stage_path,
     )
-    write_history(spark.read.parquet(stage_path), lake.history + "/remessas")
+    write_history(spark.read.parquet(stage_path), lake.history + "/remessas", _new_run())
     return history_summary(read_history(spark, lake.history + "/remessas"), "ID_REMESSA", "NM_ARQUIVO")
 
 
@@ -428,7 +456,7 @@ def ingest_files(
     stage_path = lake.table("stage/arquivos")
     write_table(_file_chunks(files, chunk_bytes), stage_path)
     stage = spark.read.parquet(stage_path)
-    write_history(stage, lake.history + "/arquivos")
+    write_history(stage, lake.history + "/arquivos", _new_run())
 
     dated = stage.withColumn("DT_CARGA", utc_date("recebido"))
     # Within a day a repeated name counts once: its latest arrival, ties to the larger id.
@@ -470,8 +498,7 @@ def ingest_files(
         loads,
         lake,
     )
-    history = read_history(spark, lake.history + "/arquivos")
-    return Landing(lines=lines, failures=failures, history=history, raw_tables=raw, winners=winners)
+    return Landing(lines=lines, failures=failures, raw_tables=raw, winners=winners)
 
 
 def ingest_loose_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -481,16 +508,6 @@ def ingest_loose_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.lines.select("ID_ARQUIVO", "NM_ARQUIVO", "tabela", "linha", "valores", "DT_CARGA")
 
 
-def _csv_chunks_by_origin(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame]]:
-    """Chunks of every top-level CSV member of the archives and of every CSV loose file."""
-    archives = member_chunks(
-        read_table(spark, tables_dir, ARCHIVES), "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True
-    )
-    files = _file_chunks(read_table(spark, tables_dir, FILES))
-    csv = is_top_level("membro") & is_csv_name("membro")
-    return [("remessas", archives.where(csv)), ("arquivos", files.where(csv))]
-
-
 def delimited_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every CSV loose file parsed alone: one row per data line with its fields by name."""
     chunks = _file_chunks(read_table(spark, tables_dir, FILES)).where(is_csv_name("membro"))
@@ -557,29 +574,71 @@ def header_report(headers: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def first_line(data: Column | str) -> Column:
-    """First line of a file's first chunk, without a byte-order mark or line end."""
-    data = F.col(data) if isinstance(data, str) else data
-    text = F.make_valid_utf8(data.cast("string"))
-    return F.regexp_replace(F.get(F.split(text, "\n", 2), 0), "^\ufeff|\r$", "")
-
-
 def header_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every landed CSV header of patients and exams against the expected columns.
 
-    The header is the file's first line as delivered (byte-order mark and line
-    end removed), even when that line is blank.
+    Only the start of each file is inflated, up to its first line that isn't blank.
     """
+    archives = member_headers(read_table(spark, tables_dir, ARCHIVES), "ID_REMESSA", zipped=True)
+    files = member_headers(read_table(spark, tables_dir, FILES), "ID_ARQUIVO", zipped=False)
     parts = [
-        chunks.where(F.col("parte") == 0).select(
+        headers.where(is_top_level("membro") & is_csv_name("membro")).select(
             F.lit(origin).alias("origem"), F.col("origem_id").alias("id"), F.col("membro").alias("nome"),
-            route("membro").alias("tabela"), first_line("dados").alias("cabecalho"),
+            route("membro").alias("tabela"), "cabecalho",
         )
-        for origin, chunks in _csv_chunks_by_origin(spark, tables_dir)
+        for origin, headers in (("remessas", archives), ("arquivos", files))
     ]
     return header_report(parts[0].unionByName(parts[1]))
 
 
+def record_changes(spark: SparkSession, archives: DataFrame) -> DataFrame:
+    """Records whose number of copies differs between an archive and the latest earlier one of its name.
+
+    ``archives`` has ID_REMESSA, NM_ARQUIVO, DT_RECEBIMENTO and CONTEUDO.
+    Archives that can't load are left out. Every line counts once for its own
+    archive and once for the next sending, so one aggregation compares all.
+    """
+    damaged = damaged_archives(archives).select(F.col("origem_id").alias("ID_REMESSA"))
+    whole = semi_join_keys(archives, damaged, ["ID_REMESSA"], "left_anti")
+    good = semi_join_keys(whole, archive_failures(whole), ["ID_REMESSA"], "left_anti")
+    sendings = Window.partitionBy("NM_ARQUIVO").orderBy("DT_RECEBIMENTO", "ID_REMESSA")
+    neighbours = (
+        good.where(F.col("NM_ARQUIVO").isNotNull())
+        .select("ID_REMESSA", F.lag("ID_REMESSA").over(sendings).alias("anterior"), F.lead("ID_REMESSA").over(sendings).alias("proximo"))
+        .where("anterior IS NOT NULL OR proximo IS NOT NULL")
+    )
+    path = new_run_dir(spark, "sendings")
+    write_table(neighbours, path)
+    neighbours = spark.read.parquet(path)
+    resent = semi_join_keys(good, neighbours, ["ID_REMESSA"])
+    chunks = member_chunks(resent, "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True)
+    role = lambda later, earlier, before, after: F.struct(
+        F.col(later).alias("ID_REMESSA"), F.col(earlier).alias("ID_ANTERIOR"), F.lit(before).alias("antes"), F.lit(after).alias("depois")
+    )
+    roles = F.array(role("ID_REMESSA", "anterior", 0, 1), role("proximo", "ID_REMESSA", 1, 0))
+    lines = parsed_lines(_csv_chunks(chunks)).select(
+        "origem_id",
+        route("membro").alias("tabela"),
+        F.array_sort(F.map_entries(F.map_filter("valores", lambda _, v: v.isNotNull()))).alias("registro"),
+    )
+    return (
+        lines.join(neighbours, F.col("origem_id") == F.col("ID_REMESSA"))
+        .select("tabela", "registro", F.inline(roles))
+        .where("ID_REMESSA IS NOT NULL AND ID_ANTERIOR IS NOT NULL")
+        .groupBy("ID_REMESSA", "ID_ANTERIOR", "tabela", "registro")
+        .agg(F.sum("antes").alias("antes"), F.sum("depois").alias("depois"))
+        .where("antes <> depois")
+        .withColumn("registro", F.map_from_entries("registro"))
+        .withColumnRenamed("registro", "valores")
+    )
+
+
+def resend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each re-sent delivery adds, corrects or withdraws against its previous sending."""
+    deliveries = read_table(spark, tables_dir, DELIVERIES).withColumnRenamed("ID_ENTREGA", "ID_REMESSA")
+    return record_changes(spark, deliveries).withColumnRenamed("ID_REMESSA", "ID_ENTREGA")
+
+
 def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land everything delivered, and set aside the CSV lines whose field count differs from their header's.
 

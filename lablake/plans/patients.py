@@ -172,32 +172,31 @@ def patient_exam_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_replay_by_day(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """How the mart and the SP report grow as each load date is added.
 
-    A mart pair exists from the later of its exam's and patient's load dates
-    on. Exams are counted per (id, load date, analyte) and patients per (id,
-    load date), with their qualitative and SP shares; one join of the counts
-    gives every day's new rows, and the totals are accumulated in date order,
-    so no mart is built per day and no pair is materialised.
+    Up to a day, a patient has as many mart rows as exam rows times patient
+    rows so far. So running counts over a patient's own load dates give each
+    day's new rows, without joining exams to patients. An analyte enters the
+    report once a patient has both a qualitative exam of it and an SP row.
     """
-    exams = valid_exams(spark, tables_dir)
-    patients = valid_patients(spark, tables_dir)
+    exams = valid_exams(spark, tables_dir).where(F.col("DT_CARGA").isNotNull())
+    patients = valid_patients(spark, tables_dir).where(F.col("DT_CARGA").isNotNull())
+    in_state = F.col("CD_UF") == EXTRACT_STATE
     qualitative = is_qualitative("DE_RESULTADO") & F.col("DE_ANALITO").isNotNull()
-    e = exams.groupBy(JOIN_KEY, F.col("DT_CARGA").alias("de"), "DE_ANALITO").agg(
-        F.count(F.lit(1)).alias("ne"), F.count_if(qualitative).alias("nq")
-    )
-    p = patients.groupBy(JOIN_KEY, F.col("DT_CARGA").alias("dp")).agg(
-        F.count(F.lit(1)).alias("np"), F.count_if(F.col("CD_UF") == EXTRACT_STATE).alias("nsp")
-    )
-    pairs = e.join(p, JOIN_KEY).select(
-        "DE_ANALITO",
-        F.greatest("de", "dp").alias("dia"),
-        (F.col("ne") * F.col("np")).alias("n"),
-        (F.col("nq") * F.col("nsp")).alias("q"),
-    )
-    per_day = pairs.groupBy("dia").agg(F.sum("n").alias("novas"), F.sum("q").alias("q_novas"))
+    none, one = F.lit(0), F.lit(1)
+    flag = lambda c: F.when(c, 1).otherwise(0)
+    rows = exams.select(JOIN_KEY, F.col("DT_CARGA").alias("dia"), one.alias("e"), none.alias("p"), flag(qualitative).alias("q"), none.alias("s"))
+    rows = rows.union(patients.select(JOIN_KEY, "DT_CARGA", none, one, none, flag(in_state)))
+    loads = rows.groupBy(JOIN_KEY, "dia").agg(*[F.sum(c).alias(c) for c in "epqs"])
+    # One row per patient and load date, so a window stays as small as the calendar.
+    so_far = Window.partitionBy(JOIN_KEY).orderBy("dia").rowsBetween(Window.unboundedPreceding, 0)
+    totals = loads.select("dia", *"epqs", *[F.sum(c).over(so_far).alias(f"{c}_all") for c in "epqs"])
+    new = lambda a, b: F.sum(F.expr(f"{a}_all * {b}_all - ({a}_all - {a}) * ({b}_all - {b})"))
+    per_day = totals.groupBy("dia").agg(new("e", "p").alias("novas"), new("q", "s").alias("q_novas"))
+    first_exam = exams.where(qualitative).groupBy(JOIN_KEY, "DE_ANALITO").agg(F.min("DT_CARGA").alias("de"))
+    first_row = patients.where(in_state).groupBy(JOIN_KEY).agg(F.min("DT_CARGA").alias("dp"))
     first_seen = (
-        pairs.where(F.col("q") > 0)
+        first_exam.join(first_row, JOIN_KEY)
         .groupBy("DE_ANALITO")
-        .agg(F.min("dia").alias("dia"))
+        .agg(F.min(F.greatest("de", "dp")).alias("dia"))
         .groupBy("dia")
         .agg(F.count(F.lit(1)).alias("a_novos"))
     )

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lablake.plans.clinical import AS_OF, EXAMS, PATIENTS
+from lablake.plans.clinical import AS_OF, EXAMS, PATIENTS, TABLE_RULES
 from lablake.plans.curation import curate_tables
-from lablake.plans.ingestion import ARCHIVES, ingest_archives
+from lablake.plans.ingestion import ARCHIVES, DELIVERIES, ingest_archives
 from lablake.plans.layout import Lake
 from lablake.plans.service import publish_mart, qualitative_counts
 from lablake.sinks import write_table
 from lablake.sources import read_table
+from lablake.sources.archives import archive_at, put_archives
 from lablake.workspace import new_run_dir
 
 
@@ -27,6 +30,22 @@ def _stored_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _stored_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
+    """The raw tables in the lake, whichever run wrote them."""
+    found = {t: _stored_table(spark, lake.raw(t)) for t in TABLE_RULES}
+    return {t: df for t, df in found.items() if df is not None}
+
+
+def _serve(
+    spark: SparkSession, curated: dict[str, tuple[DataFrame, DataFrame]], lake: Lake, as_of: dt.date
+) -> tuple[DataFrame, DataFrame]:
+    """Publish mart, extract and report from the curated tables; return mart and report read back."""
+    mart, extract = publish_mart(spark, curated[EXAMS][0], curated[PATIENTS][0], lake, as_of)
+    report_path = lake.table("service/relatorio_qualitativo")
+    write_table(qualitative_counts(extract), report_path)
+    return mart, spark.read.parquet(report_path)
+
+
 def run_lake(spark: SparkSession, archives: DataFrame, lake: Lake, as_of: dt.date = AS_OF) -> DataFrame:
     """Ingest ``archives`` into ``lake``, curate, publish the mart and write the report.
 
@@ -36,18 +55,61 @@ def run_lake(spark: SparkSession, archives: DataFrame, lake: Lake, as_of: dt.dat
     written to ``<lake>/service/relatorio_qualitativo`` and returned read back.
     A table that this delivery lacks is taken as an earlier run stored it.
     """
-    raw = dict(ingest_archives(spark, archives, lake).raw_tables)
-    for table in (PATIENTS, EXAMS):
-        if table not in raw and (stored := _stored_table(spark, lake.raw(table))) is not None:
-            raw[table] = stored
+    raw = _stored_tables(spark, lake) | ingest_archives(spark, archives, lake).raw_tables
     missing = [t for t in (PATIENTS, EXAMS) if t not in raw]
     if missing:
         raise ValueError(f"raw table(s) never written by any successful load: {', '.join(missing)}")
-    curated = curate_tables(spark, raw, lake)
-    _, extract = publish_mart(spark, curated[EXAMS][0], curated[PATIENTS][0], lake, as_of)
-    report_path = lake.table("service/relatorio_qualitativo")
-    write_table(qualitative_counts(extract), report_path)
-    return spark.read.parquet(report_path)
+    return _serve(spark, curate_tables(spark, raw, lake), lake, as_of)[1]
+
+
+@dataclass(frozen=True)
+class LakeState:
+    """Valid rows, mart rows and reported results in a lake; 0 for what isn't built yet."""
+
+    pacientes: int = 0
+    exames: int = 0
+    linhas_mart: int = 0
+    qualitativos: int = 0
+
+
+def run_delivery(
+    spark: SparkSession, archive: DataFrame, lake: Lake, run: str, before: LakeState, as_of: dt.date = AS_OF
+) -> tuple[str | None, LakeState]:
+    """Run the lake on one archive; return why it failed (None if it didn't) and the state it leaves.
+
+    An archive that can't load changes no table, so the state stays as ``before``.
+    """
+    landing = ingest_archives(spark, archive, lake, run=run, tables=list(TABLE_RULES))
+    if failure := landing.failures.first():
+        return failure.motivo, before
+    curated = curate_tables(spark, _stored_tables(spark, lake), lake)
+    state = replace(before, **{t: hot.count() for t, (hot, _) in curated.items()})
+    if len(curated) < len(TABLE_RULES):
+        return "tabela_ausente", state
+    mart, report = _serve(spark, curated, lake, as_of)
+    reported = report.agg(F.coalesce(F.sum("contagem"), F.lit(0))).first()[0]
+    return None, replace(state, linhas_mart=mart.count(), qualitativos=reported)
+
+
+def lake_over_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run one lake once per delivery, in order of arrival; return the log of what each run left.
+
+    Deliveries are read from files. Each run depends on the tables of the one
+    before, so runs follow each other; the work inside a run is distributed.
+    """
+    lake = Lake(new_run_dir(spark, "lake_over_runs"))
+    inbox = lake.table("stage/entregas")
+    write_table(put_archives(read_table(spark, tables_dir, DELIVERIES), new_run_dir(spark, "deliveries"), "ID_ENTREGA"), inbox)
+    arrivals = spark.read.parquet(inbox).withColumn("micros", F.unix_micros("recebido")).orderBy("recebido", "origem_id")
+    log, state = lake.table("execucoes"), LakeState()
+    schema = "ID_ENTREGA long, motivo string, pacientes long, exames long, linhas_mart long, qualitativos long"
+    spark.createDataFrame([], schema).write.parquet(log)
+    for d in arrivals.collect():
+        archive = archive_at(spark, d.caminho, d.origem_id, d.micros)
+        reason, state = run_delivery(spark, archive, lake, f"entrega-{d.origem_id}", state)
+        row = (d.origem_id, reason, state.pacientes, state.exames, state.linhas_mart, state.qualitativos)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(log)
+    return spark.read.schema(schema).parquet(log)
 
 
 def lake_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:

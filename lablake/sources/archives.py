@@ -15,7 +15,7 @@ Loose files take the same path as a single-member "archive".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lablake.sources.shipping import ship_package
@@ -93,6 +93,92 @@ def archive_members(
     return src.mapInArrow(list_members, MEMBER_SCHEMA)
 
 
+def member_headers(
+    sources: DataFrame,
+    id_col: str,
+    name_col: str = "NM_ARQUIVO",
+    time_col: str = "DT_RECEBIMENTO",
+    content_col: str = "CONTEUDO",
+    zipped: bool = True,
+) -> DataFrame:
+    """First non-blank line of every file: (origem_id, membro, cabecalho).
+
+    A leading byte-order mark and the line end are dropped; a file of blank
+    lines gives ''. Reading stops there, so a large member is hardly inflated.
+    """
+    ship_package()
+
+    def read_headers(batches):
+        import io
+        import zipfile
+
+        import pyarrow as pa
+
+        def header(file):
+            for number, line in enumerate(file):
+                line = line.removeprefix(b"\xef\xbb\xbf") if number == 0 else line
+                if line := line.removesuffix(b"\n").removesuffix(b"\r"):
+                    return line.decode("utf-8", "replace")
+            return ""
+
+        schema = pa.schema([("origem_id", pa.int64()), ("membro", pa.string()), ("cabecalho", pa.string())])
+        for batch in batches:
+            rows = []
+            for i in range(batch.num_rows):
+                origin, name, data = (batch.column(c)[i].as_py() for c in ("origem_id", "origem_nome", "conteudo"))
+                if not zipped:
+                    rows.append((origin, name, header(io.BytesIO(data))))
+                    continue
+                with zipfile.ZipFile(io.BytesIO(data)) as archive:
+                    for info in archive.infolist():
+                        with archive.open(info) as file:
+                            rows.append((origin, info.filename, header(file)))
+            columns = zip(*rows) if rows else ([], [], [])
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    src = _source(sources, id_col, name_col, time_col, content_col)
+    return src.mapInArrow(read_headers, "origem_id long, membro string, cabecalho string")
+
+
+def put_archives(archives: DataFrame, folder: str, id_col: str) -> DataFrame:
+    """Write every archive of a table to its own file; return (origem_id, origem_nome, recebido, caminho).
+
+    Each file is ``<folder>/<id>/<name>``. A task that runs again writes the
+    same files again. The result is computed once and small: one row per archive.
+    """
+    ship_package()
+
+    def put(batches):
+        import re
+
+        import pyarrow as pa
+        from pyarrow import fs
+
+        system, root = fs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
+        for batch in batches:
+            paths = []
+            for i in range(batch.num_rows):
+                origin, name = batch.column("origem_id")[i].as_py(), batch.column("origem_nome")[i].as_py()
+                system.create_dir(f"{root}/{origin}")
+                with system.open_output_stream(f"{root}/{origin}/{name}") as out:
+                    out.write(batch.column("conteudo")[i].as_buffer() or b"")
+                paths.append(f"{folder}/{origin}/{name}")
+            yield batch.drop_columns(["conteudo"]).append_column("caminho", pa.array(paths, pa.string()))
+
+    src = _source(archives, id_col, "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO")
+    return src.mapInArrow(put, "origem_id long, origem_nome string, recebido timestamp, caminho string")
+
+
+def archive_at(spark: SparkSession, path: str, origin: int, received_micros: int) -> DataFrame:
+    """The archive in one file, as a row of ID_REMESSA, NM_ARQUIVO, DT_RECEBIMENTO and CONTEUDO."""
+    return spark.read.format("binaryFile").load(path).select(
+        F.lit(origin).cast("long").alias("ID_REMESSA"),
+        F.lit(path.rsplit("/", 1)[-1]).alias("NM_ARQUIVO"),
+        F.timestamp_micros(F.lit(received_micros)).alias("DT_RECEBIMENTO"),
+        F.col("content").alias("CONTEUDO"),
+    )
+
+
 def damaged_archives(
     archives: DataFrame, id_col: str = "ID_REMESSA", name_col: str = "NM_ARQUIVO",
     time_col: str = "DT_RECEBIMENTO", content_col: str = "CONTEUDO",

@@ -119,7 +119,7 @@ def _header_row(origem, oid, name, data):
     text = data.decode("utf-8", "replace")
     if text.startswith("﻿"):
         text = text[1:]
-    first = text.split("\n")[0]
+    first = next((line for line in text.split("\n") if line.rstrip("\r")), "")
     names = first.rstrip("\r").split("|") if first.endswith("\r") else first.split("|")
     names = [n[:-1] if n.endswith("\r") else n for n in names]
     expected = list(EXPECTED[table])

@@ -111,14 +111,14 @@ def test_history_replaces_same_name_same_day_only(spark, archives, tmp_dir):
     assert kept[(dt.date(2020, 5, 1), "INST_Exames_20200501_1.csv")] == 1
     assert kept[(dt.date(2020, 5, 2), "exames.csv")] == 4
     assert not any("/" in m for _, m in kept)
-    # A later run on the same day replaces only the members it brings.
+    # An older archive that comes again does not replace the day's newer copy.
     again = df.where(F.col("ID_REMESSA") == 1)
     ingestion.ingest_archives(spark, again, lake, chunk_bytes=64)
     hist = ingestion.history_summary(
         ingestion.read_history(spark, lake.history + "/remessas"), "ID_REMESSA", "NM_ARQUIVO"
     )
     kept = {(r.DT_HISTORICO, r.membro): r.ID_REMESSA for r in hist.collect()}
-    assert kept[(dt.date(2020, 5, 1), "INST_Pacientes_20200501.csv")] == 1
+    assert kept[(dt.date(2020, 5, 1), "INST_Pacientes_20200501.csv")] == 2
     assert kept[(dt.date(2020, 5, 2), "exames.csv")] == 4
 
 
