@@ -4,7 +4,7 @@ Documents that share a group key are linked. Each starts in a shard of its own
 choosing by rank, so all shards are even. In every round a document wants to
 move to the shard that holds most of its group. Flows between shards are cut to
 quotas that never push a shard over its capacity, so crowds swap places rather
-than pile up. Rounds end when no document moves. Documents without links then
+than pile up. Rounds end when no document can move. Documents without links then
 fill every shard to its exact size.
 
 Members of a group are interchangeable, so the rounds work on counts per group
@@ -17,6 +17,9 @@ linked like any equal texts. An empty table gives no rows.
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,29 +27,55 @@ from lablake.llm.order import running_total, stored
 from lablake.sources.tables import read_table
 
 SHARDS = 24
-MAX_ROUNDS = 20
+
+
+def _ring(flows: dict[tuple[int, int], int], start: int) -> list[tuple[int, int]]:
+    """A shortest way along the flows from a shard back to itself, or nothing."""
+    came, reached = {}, [start]
+    for a in reached:
+        for b in sorted(b for x, b in flows if x == a):
+            if b == start:
+                ring = [(a, b)]
+                while ring[0][0] != start:
+                    ring.insert(0, (came[ring[0][0]], ring[0][0]))
+                return ring
+            if b not in came:
+                came[b] = a
+                reached.append(b)
+    return []
 
 
 def _quotas(wanted: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[int, int], int]:
-    """The largest flows found that leave no shard with more than its room.
+    """Flows that leave no shard with more than its room, and after which nothing else wanted could move.
 
-    Both arguments are bounded by the number of shards. Cutting a flow into one
-    shard keeps documents in another, which may then be too full; this repeats
-    until all fit.
+    Both arguments are bounded by the number of shards. Shards first swap
+    members in rings, which needs no room. What is still wanted then has no
+    rings, so shards are filled one after the other, each once its own leavers
+    are known.
     """
-    flows = dict(wanted)
-    changed = True
-    while changed:
-        changed = False
-        for shard in range(len(room)):
-            into = [k for k in flows if k[1] == shard and flows[k]]
-            arriving = sum(flows[k] for k in into)
-            allowed = max(0, room[shard] + sum(n for k, n in flows.items() if k[0] == shard))
-            if arriving > allowed:
-                changed = True
-                for k in into:
-                    flows[k] = flows[k] * allowed // arriving
-    return {k: n for k, n in flows.items() if n}
+    left, room, flows = {k: n for k, n in wanted.items() if n}, list(room), Counter()
+
+    def move(a: int, b: int, n: int) -> None:
+        flows[a, b] += n
+        left[a, b] -= n
+        if not left[a, b]:
+            del left[a, b]
+
+    for start in range(len(room)):
+        while ring := _ring(left, start):
+            n = min(left[k] for k in ring)
+            for a, b in ring:
+                move(a, b, n)
+    waiting = set(range(len(room)))
+    while waiting:
+        shard = next(s for s in sorted(waiting) if not any(a == s and b in waiting for a, b in left))
+        waiting.remove(shard)
+        for a, b in sorted(k for k in left if k[1] == shard):
+            n = min(left[a, b], room[b])
+            if n > 0:
+                move(a, b, n)
+                room[a], room[b] = room[a] + n, room[b] - n
+    return dict(flows)
 
 
 def _first_labels(groups: DataFrame, shards: int) -> DataFrame:
@@ -60,21 +89,24 @@ def _first_labels(groups: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def propagate(groups: DataFrame, capacity: list[int], max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def propagate(groups: DataFrame, capacity: list[int]) -> DataFrame:
     """How many members of each group lie in each shard after the last round.
 
     ``groups`` has ``group``, its size ``n`` and a hash ``order``; ``capacity``
-    bounds the members each shard may hold.
+    bounds the members each shard may hold. Members only move to where at least
+    as many of their group are, so every move joins more links than it cuts, and
+    the rounds come to an end.
     """
     shards = len(capacity)
     pieces = stored(_first_labels(groups, shards), "shard-pieces")
     with_room_only = False
-    for _ in range(max_rounds):
+    for turn in count():
         held = {r["shard"]: r["n"] for r in pieces.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
         room = [capacity[s] - held.get(s, 0) for s in range(shards)]
         # Full shards take members in exchange for others. What that leaves scattered gathers where there is room.
-        is_open = F.col("shard").isin([s for s in range(shards) if room[s] > capacity[s] // 100 or not with_room_only])
-        rank = F.struct("n", is_open.alias("open"), F.xxhash64("group", "shard").alias("tie"), "shard")
+        is_open = F.col("shard").isin([s for s in range(shards) if room[s] > 0 or not with_room_only])
+        # Even pieces of a group choose their direction anew each round, so that those left over find others to swap with.
+        rank = F.struct("n", is_open.alias("open"), F.xxhash64("group", "shard", F.lit(turn)).alias("tie"), "shard")
         crowd = pieces.where(is_open)
         best = crowd.groupBy("group").agg(F.max(rank).alias("best")).withColumnRenamed("group", "of")
         moves = (
@@ -85,7 +117,7 @@ def propagate(groups: DataFrame, capacity: list[int], max_rounds: int = MAX_ROUN
         moves = stored(moves, "shard-moves")
         wanted = {(r["shard"], r["to"]): r["n"] for r in moves.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
         quotas = _quotas(wanted, room)
-        if sum(quotas.values()) <= sum(capacity) // 1000:  # settled
+        if not quotas:  # settled
             if with_room_only:
                 break
             with_room_only = True
@@ -107,7 +139,7 @@ def propagate(groups: DataFrame, capacity: list[int], max_rounds: int = MAX_ROUN
     return pieces
 
 
-def assign_shards(members: DataFrame, shards: int = SHARDS, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def assign_shards(members: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Give every row of ``members`` (``id``, ``group``) a shard and a slot in it.
 
     Shards differ by one row at most, and slots count from 0 without gaps.
@@ -120,7 +152,7 @@ def assign_shards(members: DataFrame, shards: int = SHARDS, max_rounds: int = MA
     sized = members.join(groups, F.col("group") == F.col("of"), "left").select("id", "group", "order", "size")
 
     labels = groups.select(F.col("of").alias("group"), F.col("size").alias("n"), F.xxhash64("of").alias("order"))
-    pieces = propagate(labels, capacity, max_rounds)
+    pieces = propagate(labels, capacity)
     held = {r["shard"]: r["n"] for r in pieces.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
 
     # A piece takes the members of its group from `start` on, and the slots of its shard from `slot` on.

@@ -93,6 +93,19 @@ def test_shards_are_even_and_keep_groups(spark):
     assert sum(where[i] != where[i + 1] for i in range(400, 800, 2)) <= 6
 
 
+def test_few_links_among_many_rows_are_kept(spark):
+    rows = spark.range(4000).selectExpr("id", "CAST(IF(id < 8, id DIV 2, id) AS STRING) AS group")
+    where = {r.id: r.shard for r in sharding.assign_shards(rows, 6).where("id < 8").collect()}
+    assert all(where[i] == where[i + 1] for i in range(0, 8, 2))
+
+
+def test_flows_leave_no_move_undone():
+    # Many single wishes into full shards: rings swap them all, and the one free place is used.
+    ring = {(a, b): 1 for a in range(5) for b in range(5) if a != b}
+    assert sharding._quotas(ring, [0] * 5) == ring
+    assert sharding._quotas({(0, 1): 3, (1, 2): 3}, [0, 0, 1]) == {(0, 1): 1, (1, 2): 1}
+
+
 def test_mix_meets_weights_and_leaves_nothing_out(spark, docs):
     sizes = spark.createDataFrame([(i, "big" if i < 800 else "small", 10) for i in range(900)], "id long, source string, tokens long")
     draws = mixing.draw_mix(sizes, max_repeats=4.0, block_tokens=1000).toPandas()
