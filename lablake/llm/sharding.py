@@ -12,7 +12,7 @@ and shard; only the last join assigns single documents. A group larger than a
 shard spreads over as many shards as it needs.
 
 Odd rows: null texts are one group, and so are empty ones. Repeated rows are
-linked like any equal texts. An empty table gives no rows.
+linked like any equal texts, and rows without an id are kept. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -140,16 +140,18 @@ def propagate(groups: DataFrame, capacity: list[int]) -> DataFrame:
 
 
 def assign_shards(members: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Give every row of ``members`` (``id``, ``group``) a shard and a slot in it.
+    """Give every row of ``members`` a shard and a slot in it, in place of its ``group``.
 
-    Shards differ by one row at most, and slots count from 0 without gaps.
+    Shards differ by one row at most, and slots count from 0 without gaps. The
+    other columns travel with their row, so they may repeat or be null.
     """
-    members = stored(members.withColumn("order", F.xxhash64("id", F.lit(1))), "shard-members")
+    row = F.struct(*[c for c in members.columns if c != "group"]).alias("row")
+    members = stored(members.select(row, "group").withColumn("order", F.xxhash64("row", F.lit(1))), "shard-members")
     total = members.count()
     capacity = [total // shards + (s < total % shards) for s in range(shards)]
     groups = members.groupBy(F.col("group").alias("of")).agg(F.count("*").alias("size")).where(F.col("size") > 1)
     groups = stored(groups, "shard-groups")
-    sized = members.join(groups, F.col("group") == F.col("of"), "left").select("id", "group", "order", "size")
+    sized = members.join(groups, F.col("group") == F.col("of"), "left").select("row", "group", "order", "size")
 
     labels = groups.select(F.col("of").alias("group"), F.col("size").alias("n"), F.xxhash64("of").alias("order"))
     pieces = propagate(labels, capacity)
@@ -165,17 +167,17 @@ def assign_shards(members: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
     own = F.element_at(F.filter("p", lambda x: x["start"] <= F.col("rank")), -1)
     linked = linked.join(spans, F.col("group") == F.col("of")).withColumn("own", own)
-    linked = linked.select("id", "own.piece.shard", (F.col("own.piece.slot") + F.col("rank") - F.col("own.start")).alias("slot"))
+    linked = linked.select("row.*", "own.piece.shard", (F.col("own.piece.slot") + F.col("rank") - F.col("own.start")).alias("slot"))
 
     # The rest fills what is free in each shard, in order of rank.
     free, fills = 0, []
     for s in range(shards):
         fills.append((free, s, held.get(s, 0)))
         free += capacity[s] - held.get(s, 0)
-    single = running_total(stored(sized.where("size IS NULL").select("id", "order"), "single-members"), [], "order", F.lit(1), "rank")
+    single = running_total(stored(sized.where("size IS NULL").select("row", "order"), "single-members"), [], "order", F.lit(1), "rank")
     steps = F.array(*[F.struct(F.lit(a).cast("long").alias("start"), F.lit(s).alias("shard"), F.lit(h).cast("long").alias("held")) for a, s, h in fills])
     fill = F.element_at(F.filter(steps, lambda x: x["start"] <= F.col("rank")), -1)
-    single = single.withColumn("own", fill).select("id", "own.shard", (F.col("own.held") + F.col("rank") - F.col("own.start")).alias("slot"))
+    single = single.withColumn("own", fill).select("row.*", "own.shard", (F.col("own.held") + F.col("rank") - F.col("own.start")).alias("slot"))
     return linked.union(single)
 
 
@@ -187,9 +189,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
         F.coalesce(F.md5("text"), F.lit("")).alias("group"),
     )
-    docs = stored(docs, "shard-documents")
-    placed = assign_shards(docs.select(F.col("doc_id").alias("id"), "group"))
-    return docs.join(placed, F.col("doc_id") == F.col("id")).select(
+    return assign_shards(docs).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -106,6 +106,14 @@ def test_flows_leave_no_move_undone():
     assert sharding._quotas({(0, 1): 3, (1, 2): 3}, [0, 0, 1]) == {(0, 1): 1, (1, 2): 1}
 
 
+def test_rows_with_null_or_repeated_ids_get_one_slot_each(spark, tmp_dir):
+    rows = [(None, "a"), (None, "b"), (None, "b"), (7, "c"), (7, "c"), (7, "d"), (8, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(os.path.join(tmp_dir, "documents.parquet"))
+    placed = sharding.document_shards(spark, tmp_dir).collect()
+    assert sorted(str(r.doc_id) for r in placed) == ["7", "7", "7", "8", "None", "None", "None"]
+    assert len({(r.shard, r.slot) for r in placed}) == len(rows)
+
+
 def test_mix_meets_weights_and_leaves_nothing_out(spark, docs):
     sizes = spark.createDataFrame([(i, "big" if i < 800 else "small", 10) for i in range(900)], "id long, source string, tokens long")
     draws = mixing.draw_mix(sizes, max_repeats=4.0, block_tokens=1000).toPandas()
