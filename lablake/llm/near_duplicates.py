@@ -4,7 +4,8 @@
    universal hashes, and a key for each band of minima. Texts with equal sets
    are one from here on.
 2. Texts that share a band key are compared with the first text under that key
-   by their minima. Those that are roughly alike form families.
+   by their minima. If that one turns any away, the others under the key are
+   compared with each other too. Those that are roughly alike form families.
 3. Inside a family, all full sets are compared exactly. Large families are cut
    into blocks, and each pair of blocks is one task, so no task grows with a
    family. Only links that connect something new leave a task.
@@ -22,12 +23,12 @@ table gives no rows. Only the id and the text are read.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lablake.llm.bloom import BloomFilter
@@ -88,19 +89,68 @@ def _families(sets: DataFrame, like: Likeness) -> DataFrame:
     """``node`` and ``component`` of all texts that are roughly like another."""
     keyed = sets.select("id", F.explode("keys").alias("key"))
     firsts = keyed.groupBy(F.col("key").alias("shared")).agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    pairs = keyed.join(firsts.where("n > 1"), F.col("key") == F.col("shared")).where("id <> first")
-    pairs = pairs.select("id", "first").distinct()
+    under = keyed.join(firsts.where("n > 1"), F.col("key") == F.col("shared")).where("id <> first")
+    under = stored(under.select("id", "first", "key", "n"), "shared-keys")
     minima = sets.select(F.col("id").alias("of"), "minima")
-    both = pairs.join(minima, F.col("id") == F.col("of")).drop("of").withColumnRenamed("minima", "a")
+    both = under.select("id", "first").distinct().join(minima, F.col("id") == F.col("of")).drop("of").withColumnRenamed("minima", "a")
     both = both.join(minima, F.col("first") == F.col("of")).withColumnRenamed("minima", "b")
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8) for i in (2, 3))
             share = (a == b).reshape(batch.num_rows, -1).mean(axis=1) if batch.num_rows else np.empty(0)
-            yield batch.select(["id", "first"]).filter(pa.array(share >= like.family))
+            yield batch.select(["id", "first"]).append_column("share", pa.array(share, pa.float64()))
+
+    shares = both.select("id", "first", "a", "b").mapInArrow(compare, "id bigint, first bigint, share double")
+    shares = stored(shares, "first-comparisons")
+    alike = shares.where(F.col("share") >= like.family).select("id", "first")
+    return connected_components(alike.union(_among_others(under, shares, minima, like)))
+
+
+def _among_others(under: DataFrame, shares: DataFrame, minima: DataFrame, like: Likeness) -> DataFrame:
+    """Links between texts under a key whose first text turned some of them away."""
+    # Near copies of a text this close to the first one are in its family themselves.
+    close = like.family + 1.2 - like.percent / 100
+    found = shares.select(F.col("id").alias("_id"), F.col("first").alias("_first"), "share")
+    others = under.where("n > 2").join(found, (F.col("id") == F.col("_id")) & (F.col("first") == F.col("_first")))
+    others = stored(others.where(F.col("share") < close).select("id", "key", "share"), "other-texts")
+    keys = others.groupBy(F.col("key").alias("shared")).agg(F.count("*").alias("size"), F.min("share").alias("least"))
+    keys = keys.where((F.col("size") > 1) & (F.col("least") < like.family))
+    blocks = F.ceil(F.col("size") / like.block_documents)
+    placed = others.join(keys, F.col("key") == F.col("shared")).withColumn("last", blocks - 1)
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1))
+    placed = placed.withColumn("partner", F.explode(_partners())).join(minima, F.col("id") == F.col("of"))
 
-    return connected_components(both.select("id", "first", "a", "b").mapInArrow(alike, "id bigint, first bigint"))
+    def compare(group: pa.Table) -> pa.Table:
+        ids = group.column("id").to_numpy()
+        marks = np.frombuffer(b"".join(group.column("minima").to_pylist()), np.uint8).reshape(len(ids), -1)
+        linked = _first_connected((marks == own).mean(axis=1) >= like.family for own in marks)
+        own = linked != np.arange(len(ids))
+        return pa.table({"a": ids[own], "b": ids[linked[own]]})
+
+    return placed.select("id", "minima", "key", *_ends()).groupBy("key", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+
+
+def _partners() -> Column:
+    """The blocks that ``block`` meets: with one block there is one task; with more, each pair of blocks meets in one."""
+    return F.when(F.col("last") == 0, F.array(F.col("last"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), "last"), F.col("block"))
+    )
+
+
+def _ends() -> list[Column]:
+    return [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
+
+
+def _first_connected(links: Iterable[np.ndarray]) -> np.ndarray:
+    """For each item, the place of the first one it is connected with; ``links`` has a row of truth values for each."""
+    group = None
+    for row in links:
+        group = np.arange(len(row)) if group is None else group
+        met = np.unique(group[row])
+        if len(met) > 1:
+            group[np.isin(group, met)] = met[0]
+    return group
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -119,12 +169,7 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part[row[lo:hi], column[lo:hi] - at] = 1
         common += part @ part.T
     links = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    group = np.arange(len(sets))
-    for i in range(len(sets)):
-        met = np.unique(group[links[i]])
-        if len(met) > 1:
-            group[np.isin(group, met)] = met[0]
-    return group
+    return _first_connected(links)
 
 
 def _confirmed(docs: DataFrame, sets: DataFrame, families: DataFrame, like: Likeness) -> DataFrame:
@@ -141,12 +186,7 @@ def _confirmed(docs: DataFrame, sets: DataFrame, families: DataFrame, like: Like
     # Most texts are in no family. A small filter keeps nearly all of those out of the shuffle; the join is exact.
     needed = BloomFilter(placed.select(F.col("id").alias("key")), placed.count(), 0.05, most_bytes=FILTER_BYTES)
     texts = docs.where(needed.accepts(F.col("id"))).withColumnRenamed("id", "doc").join(placed, F.col("doc") == F.col("id"))
-    # With one block there is one task; with more, each pair of different blocks meets in one.
-    partner = F.when(F.col("last") == 0, F.array(F.col("last"))).otherwise(
-        F.array_remove(F.sequence(F.lit(0).cast("long"), "last"), F.col("block"))
-    )
-    texts = texts.withColumn("partner", F.explode(partner))
-    ends = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
+    texts = texts.withColumn("partner", F.explode(_partners()))
 
     def compare(group: pa.Table) -> pa.Table:
         hasher = ShingleHasher(like.words)
@@ -156,7 +196,7 @@ def _confirmed(docs: DataFrame, sets: DataFrame, families: DataFrame, like: Like
         return pa.table({"a": ids[own], "b": ids[linked[own]]})
 
     return (
-        texts.select("id", "text", "component", *ends)
+        texts.select("id", "text", "component", *_ends())
         .groupBy("component", "low", "high")
         .applyInArrow(compare, "a bigint, b bigint")
     )

@@ -70,6 +70,14 @@ def test_near_duplicates_match_brute_force(docs):
     assert near_duplicates.keep_one_each(docs).columns == docs.columns
 
 
+def test_near_copies_are_found_behind_an_unlike_first_text(spark):
+    # Under the only key, text 1 is unlike the others, and 2 and 3 are alike.
+    sets = [(1, [7], bytes(range(100))), (2, [7], bytes([0] * 100)), (3, [7], bytes([0] * 95 + [9] * 5)), (4, [8], bytes([0] * 100))]
+    sets = spark.createDataFrame(sets, "id long, keys array<long>, minima binary")
+    found = near_duplicates._families(sets, near_duplicates.Likeness()).collect()
+    assert [(r.node, r.component) for r in found] == [(3, 2)]
+
+
 def test_fingerprints_tell_likeness(docs):
     f = docs.select("doc_id", sketches.fingerprint(F.col("text")).alias("f")).collect()
     by = {r.doc_id: r.f for r in f}
