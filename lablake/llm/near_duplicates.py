@@ -223,10 +223,19 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
-    """The documents without near copies of those kept, with their columns as they came."""
-    found = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"), like)
-    copies = stored(found.where("id <> component").select(F.col("id").alias("_copy")), "near-copies")
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """One row of each group of near copies, that with the smallest ``doc_id``, with its columns as they came.
+
+    Rows are told apart by a number of their own, as a ``doc_id`` may repeat or be null.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = stored(near_duplicates(rows.select(F.col("_row").alias("id"), "text"), like), "near-groups")
+    shared = found.where("id <> component").select(F.col("component").alias("_group")).distinct()
+    members = found.join(shared, F.col("component") == F.col("_group")).select("id", "_group")
+    members = stored(members.join(rows.select("_row", "doc_id"), F.col("id") == F.col("_row")), "near-members")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = members.groupBy("_group").agg(least.alias("_kept")).select("_kept")
+    copies = members.select(F.col("_row").alias("_copy")).join(kept, F.col("_copy") == F.col("_kept"), "left_anti")
+    return rows.join(stored(copies, "near-copies"), F.col("_row") == F.col("_copy"), "left_anti").drop("_row")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,6 +78,13 @@ def test_near_copies_are_found_behind_an_unlike_first_text(spark):
     assert [(r.node, r.component) for r in found] == [(3, 2)]
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    other = PROSE[::-1]
+    rows = [(3, PROSE), (7, PROSE), (7, other), (5, "five words stand here alone"), (5, "five words stand here alone"), (None, PROSE), (None, None)]
+    kept = near_duplicates.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], rows[2], rows[3], rows[6]]))
+
+
 def test_fingerprints_tell_likeness(docs):
     f = docs.select("doc_id", sketches.fingerprint(F.col("text")).alias("f")).collect()
     by = {r.doc_id: r.f for r in f}
