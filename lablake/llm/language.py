@@ -134,6 +134,11 @@ def _smoothed_priors(votes: DataFrame, n: int) -> DataFrame:
     return hosts.join(sites.select("suffix", "site", "p_site"), ["suffix", "site"]).select("host", "n_host", "p_site")
 
 
+def _declared_code(declared: Column) -> Column:
+    """The language code of a declaration, or null if it holds none."""
+    return F.nullif(F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})(?:[-_].*)?\s*$", 1)), F.lit(""))
+
+
 def identify(texts: DataFrame) -> DataFrame:
     """``id``, ``language``, ``probability``, ``text_language`` and ``declared`` for every row.
 
@@ -143,7 +148,7 @@ def identify(texts: DataFrame) -> DataFrame:
     texts = texts.select(
         "id",
         F.col("text").cast("string").alias("text"),
-        F.nullif(F.lower(F.regexp_extract("declared", r"^\s*([A-Za-z]{2,3})(?:[-_].*)?\s*$", 1)), F.lit("")).alias("declared"),
+        _declared_code(F.col("declared")).alias("declared"),
         F.coalesce("host", F.lit("")).alias("host"),
         F.coalesce(F.element_at(parts, -1), F.lit("")).alias("suffix"),
         F.coalesce(F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), "."), F.lit("")).alias("site"),
@@ -173,7 +178,13 @@ def identify(texts: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, wanted: list[str] | None = None) -> DataFrame:
-    """The documents in a wanted language (any known one by default), with their columns as they came."""
+    """The documents in a wanted language (any known one by default), with their columns as they came.
+
+    If no document declares a language, none is known to compare with. Then, by
+    default, all texts with letters stay.
+    """
+    if wanted is None and docs.where(_declared_code(F.col("lang")) != UNKNOWN).isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = F.xxhash64("doc_id", "text", "lang", "source")
     texts = docs.select(row.alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
     found = identify(texts)

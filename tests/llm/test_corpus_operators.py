@@ -191,6 +191,12 @@ def test_languages_use_all_evidence(spark, docs):
     assert language.keep_known_languages(docs).columns == docs.columns
 
 
+def test_texts_stay_when_no_language_is_declared(spark):
+    rows = [(1, PROSE, None, "a"), (2, "\u00e9t\u00e9", "English", None), (3, "12 34", None, "a"), (4, None, None, None)]
+    kept = language.keep_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 @pytest.mark.parametrize("job", [sketches.document_fingerprints, near_duplicates.document_groups, sharding.document_shards,
                                  mixing.document_mix, quality_ledger.document_quality_ledger, example_packing.document_packing,
                                  token_matrices.document_token_matrices])
