@@ -43,7 +43,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: A task forgets its words beyond this many, to bound its memory; they are then encoded anew.
 KNOWN_WORDS = 1_000_000
 #: Rows leave a task in batches of about so many bytes.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 _BORDER, _GONE = -1, -2
 
@@ -68,40 +68,43 @@ class PairIndex:
             raise ValueError("a merge rule joins tokens that only later rules make")
         self.rules = rules
         pairs = np.array([(left << 32) | right for left, right, _ in rules], np.int64)
-        self.rank_of = np.argsort(pairs, kind="stable")
-        self.pairs = pairs[self.rank_of]
+        order = np.argsort(pairs, kind="stable")
+        # The last entry stops searches beyond all pairs.
+        self.rank_of, self.pairs = np.append(order, -1), np.append(pairs[order], np.iinfo(np.int64).max)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of symbols, -1 where no rule joins them."""
-        pair = (left.astype(np.int64) << 32) | right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.rank_of[at], -1)
-
-    def merge(self, words: list[list[int]]) -> list[list[int]]:
-        """The ids of every word after all merges."""
-        if not self.rules or not words:
-            return words
+        pair = np.where((left >= 0) & (right >= 0), (left << 32) | right, _GONE)
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.rank_of[at], -1)
+
+    def merge(self, words: list[list[int]]) -> list[bytes]:
+        """The ids of every word after all merges, as little-endian unsigned 32-bit numbers."""
         symbols = np.array([_BORDER, *itertools.chain.from_iterable((*w, _BORDER) for w in words)], np.int64)
         after = np.arange(1, len(symbols) + 1)
         before = np.arange(-1, len(symbols) - 1)
-        places: dict[int, list[int]] = {}
+        places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
         def note(starts: np.ndarray) -> None:
             """Enter the pairs that now start at these places into the index."""
             ranks = self._ranks(symbols[starts], symbols[after[starts]])
-            for rank, at in zip(ranks[ranks >= 0].tolist(), starts[ranks >= 0].tolist()):
+            order = np.argsort(ranks, kind="stable")[np.count_nonzero(ranks < 0) :]
+            ranks, starts = ranks[order], starts[order]
+            edges = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1])).tolist() if len(ranks) else []
+            for a, b in zip(edges, [*edges[1:], len(ranks)]):
+                rank = int(ranks[a])
                 if rank not in places:
                     places[rank] = []
                     heapq.heappush(active, rank)
-                places[rank].append(at)
+                places[rank].append(starts[a:b])
 
         note(np.arange(len(symbols) - 1))
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self.rules[rank]
-            at = np.unique(np.array(places.pop(rank)))
-            at = at[(symbols[at] == left) & (symbols[after[at]] == right)]
+            at = np.concatenate(places.pop(rank))
+            at = np.unique(at[(symbols[at] == left) & (symbols[after[at]] == right)])
             if left == right:
                 at = _every_other(at, after)
             if not len(at):
@@ -112,9 +115,9 @@ class PairIndex:
             before[after[at]] = at
             note(np.concatenate([before[at], at]))
         left_over = symbols[symbols != _GONE]
-        borders = np.flatnonzero(left_over == _BORDER).tolist()
-        ids = left_over.tolist()
-        return [ids[a + 1 : b] for a, b in itertools.pairwise(borders)]
+        borders = (4 * np.flatnonzero(left_over == _BORDER)).tolist()
+        ids = left_over.astype("<u4").tobytes()
+        return [ids[a + 4 : b] for a, b in itertools.pairwise(borders)]
 
 
 def _every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -143,38 +146,41 @@ class Encoder:
         self.cut = re.compile(f"({names})" if names else r"(?!)()")
         self.known: dict[bytes, bytes] = {}
 
-    def _parts(self, text: str) -> list[tuple[str, int]]:
-        """The parts that the vocabulary's rules cut a text into, and which of its words each is from."""
+    def _cleaned(self, text: str) -> tuple[str, list[tuple[str, tuple[int, int]]]]:
+        """A text and its parts with their places, by the vocabulary's own rules."""
         clean = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
-        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(clean)
-        blanks = [m.start() for m in re.finditer(r"\s", clean)]
-        word, out = 0, []
-        for part, (start, _) in parts:
-            while word < len(blanks) and blanks[word] < start:
-                word += 1
-            out.append((part, word))
-        return out
+        return clean, self.tokenizer.pre_tokenizer.pre_tokenize_str(clean)
+
+    def _parts(self, words: list[str]) -> list[list[str]]:
+        """The parts of each of these words, none of which holds white space."""
+        clean, parts = self._cleaned("\n".join(words))
+        borders = [m.start() for m in re.finditer(r"\s", clean)]
+        found: list[list[str]] = [[] for _ in words]
+        for (part, _), word in zip(parts, np.searchsorted(borders, [start for _, (start, _) in parts]).tolist()):
+            found[word].append(part)
+        return found
+
+    def _odd_parts(self, word: str) -> list[str]:
+        """The parts of a word with special tokens, or with white space beyond ASCII."""
+        pieces = (p for p in self.cut.split(word) if p)
+        return [x for p in pieces for x in ([p] if p in self.special else [part for part, _ in self._cleaned(p)[1]])]
 
     def learn(self, words: set[bytes]) -> None:
         """Encode new words together and remember them."""
-        plain, found = [], {}
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            pieces = self.cut.split(text)
-            if len(pieces) == 1 and text.split() == [text]:
-                plain.append(word)
-                found[word] = []
-            else:  # special tokens, or white space beyond ASCII
-                found[word] = [
-                    p for piece in pieces if piece for p in ([piece] if piece in self.special else [x for x, _ in self._parts(piece)])
-                ]
-        for some in itertools.batched(plain, 1000):
-            for part, at in self._parts(b"\n".join(some).decode("utf-8", "replace")):
-                found[some[at]].append(part)
+        found: dict[bytes, list[str]] = {}
+        for some in itertools.batched(words, 1000):
+            texts = b"\n".join(some).decode("utf-8", "replace")
+            if self.cut.search(texts) or len(texts.split()) != len(some):
+                odd = [w for w in some if self.cut.search(t := w.decode("utf-8", "replace")) or t.split() != [t]]
+                found |= {w: self._odd_parts(w.decode("utf-8", "replace")) for w in odd}
+                some = [w for w in some if w not in found]
+                texts = b"\n".join(some).decode("utf-8", "replace")
+            if some:
+                found |= zip(some, self._parts(texts.split("\n")))
         parts = list({p for own in found.values() for p in own if p not in self.special})
-        letters = ([*p[:-1], p[-1] + self.end] for p in parts)
-        merged = self.index.merge([[self.ids[x] for x in word if x in self.ids] for word in letters])
-        ids = {p: np.array(i, "<u4").tobytes() for p, i in zip(parts, merged)}
+        symbol, last = self.ids.get, self.end
+        symbols = ([symbol(x) for x in (*p[:-1], p[-1] + last)] for p in parts)
+        ids = dict(zip(parts, self.index.merge([[i for i in word if i is not None] for word in symbols])))
         ids |= {p: np.array([i], "<u4").tobytes() for p, i in self.special.items()}
         self.known |= {word: b"".join(map(ids.__getitem__, own)) for word, own in found.items()}
 

@@ -48,7 +48,8 @@ def test_forgotten_words_are_encoded_anew(vocabulary, monkeypatch):
 
 def test_pairs_that_overlap_merge_from_the_left():
     index = byte_pairs.PairIndex([(0, 0, 2), (2, 1, 3), (2, 2, 4)])
-    assert index.merge([[0] * 5, [0, 0, 1], [0, 0, 0, 0, 1], [], [1]]) == [[4, 0], [3], [2, 3], [], [1]]
+    merged = index.merge([[0] * 5, [0, 0, 1], [0, 0, 0, 0, 1], [], [1]])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in merged] == [[4, 0], [3], [2, 3], [], [1]]
     with pytest.raises(ValueError):
         byte_pairs.PairIndex([(2, 1, 3), (0, 0, 2)])
 
