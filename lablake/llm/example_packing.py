@@ -116,7 +116,11 @@ def pack_examples(examples: DataFrame, vocabulary: str, limits: Limits = Limits(
     )
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits()) -> DataFrame:
+#: Plain documents may be as short as their end token, so only the tokens limit how many a sequence takes.
+PLAIN = Limits(segments=Limits.tokens)
+
+
+def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = PLAIN) -> DataFrame:
     """Pack plain documents, all of whose tokens bear loss."""
     part = F.struct(F.col("text").cast("string").alias("text"), F.lit(True).alias("trained"))
     examples = docs.select(F.col("doc_id").cast("long").alias("id"), F.array(part).alias("parts"))

@@ -177,20 +177,28 @@ def identify(texts: DataFrame) -> DataFrame:
     )
 
 
+def letter_share(text: Column) -> Column:
+    """The share of letters in what isn't white space; 0 for a null or blank text."""
+    length = lambda pattern: F.length(F.regexp_replace(F.coalesce(text, F.lit("")), pattern, ""))
+    return length(r"[^\p{L}\p{M}]") / F.greatest(length(r"[\s\p{Z}]"), F.lit(1))
+
+
 def keep_known_languages(docs: DataFrame, wanted: list[str] | None = None) -> DataFrame:
-    """The documents in a wanted language (any known one by default), with their columns as they came.
+    """The documents in a wanted language (by default all in any language), with their columns as they came.
 
-    If no document declares a language, none is known to compare with. Then, by
-    default, all texts with letters stay.
+    Only languages that some document declares have a name here. By default, a
+    text that is like none of them stays undecided and is kept if at least half
+    of it are letters. What goes is noise, and texts without any letter.
     """
-    if wanted is None and docs.where(_declared_code(F.col("lang")) != UNKNOWN).isEmpty():
-        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = F.xxhash64("doc_id", "text", "lang", "source")
     texts = docs.select(row.alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
     found = identify(texts)
     unwanted = F.col("language") == UNKNOWN if wanted is None else ~F.col("language").isin(wanted)
     rejected = stored(found.where(unwanted).select(F.col("id").alias("_rejected")).distinct(), "rejected-languages")
-    return docs.join(rejected, row == F.col("_rejected"), "left_anti")
+    if wanted is not None:
+        return docs.join(rejected, row == F.col("_rejected"), "left_anti")
+    letters = letter_share(F.col("text"))
+    return docs.where(letters > 0).join(rejected, (row == F.col("_rejected")) & (letters < 0.5), "left_anti")
 
 
 def page_text(html: Column) -> Column:

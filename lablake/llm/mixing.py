@@ -2,8 +2,9 @@
 
 Each source's share of tokens is raised to one common exponent: 1 keeps the
 corpus as it is, 0 gives all sources the same weight. The exponent is found by
-bisection, as the lowest that keeps every source within a repetition limit or
-brings the mix down to a target entropy. The weights then become a sequence of
+bisection, as the lowest that keeps every source within a repetition limit and
+brings the mix down to a target entropy, if one is given; beyond 1 it favours
+large sources. The weights then become a sequence of
 blocks of equal token budget. Every block holds each source in its target
 share, drawn from a new pseudo-random permutation of the source for each pass.
 
@@ -52,25 +53,38 @@ def _mix_at(shares: DataFrame, exponents: list[float]) -> DataFrame:
 def find_exponent(
     shares: DataFrame, max_repeats: float | None = MAX_REPEATS, target_entropy: float | None = None
 ) -> float:
-    """The lowest exponent between 0 and 1 whose mix keeps to the limits.
+    """The lowest exponent whose mix keeps to the limits.
 
-    Both limits get easier to meet as the exponent rises, so it can be bisected;
-    each pass over the shares tests the 31 midpoints of five bisections at once.
+    Up to 1, both limits get easier to meet as the exponent rises, so it can be
+    bisected; each pass over the shares tests the 31 midpoints of five bisections
+    at once. An entropy below the corpus's own needs an exponent above 1, which
+    repeats large sources. Limits that no mix meets raise a ValueError.
     """
+
+    def meeting(exponents: list[float]) -> list[float]:
+        return [
+            r["exponent"]
+            for r in _mix_at(shares, exponents).collect()
+            # A mix above 1 is held against the repetition limit once it is found.
+            if (max_repeats is None or r["exponent"] >= 1 or r["repeats"] <= max_repeats)
+            and (target_entropy is None or r["entropy"] <= target_entropy + 1e-9)
+        ]
+
     low, high = 0.0, 1.0
+    if target_entropy is not None and not shares.isEmpty() and not meeting([1.0]):
+        high = min(meeting([2.0, 4.0, 8.0, 16.0, 32.0]), default=0.0)
+        if not high:
+            raise ValueError(f"no temperature brings the mix down to an entropy of {target_entropy}")
+        low = high / 2
     for _ in range(6):
         tried = [low + (high - low) * i / 32 for i in range(0 if low == 0.0 else 1, 32)]
-        fits = [
-            r["exponent"]
-            for r in _mix_at(shares, tried).collect()
-            if (max_repeats is None or r["repeats"] <= max_repeats)
-            and (target_entropy is None or r["entropy"] <= target_entropy)
-        ]
         step = (high - low) / 32
-        high = min(fits, default=high)
+        high = min(meeting(tried), default=high)
         low = max(0.0, high - step)
         if high == 0.0:
             break
+    if high > 1 and max_repeats is not None and _mix_at(shares, [high]).first()["repeats"] > max_repeats:
+        raise ValueError(f"an entropy of {target_entropy} repeats a source more than {max_repeats} times")
     return high
 
 
