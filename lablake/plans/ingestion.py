@@ -2,11 +2,11 @@
 
 Order of work for one batch of deliveries:
 
-1. list members from each archive's directory and decide which loads fail
-   (no CSV member, or a CSV name without '_'), before anything is written;
-2. inflate every top-level member once into newline-aligned chunks and write
-   them to a stage table in the run folder;
-3. keep them in the dated history (one folder per day and run; of a name that
+1. inflate every member once, check its length and CRC-32 on the way, and write
+   newline-aligned chunks of the top-level ones to a stage table in the run folder;
+2. decide from the stage which loads fail (a damaged archive, no CSV member, or a
+   CSV name without '_'), before history or raw tables are written;
+3. keep the others in the dated history (one folder per day and run; of a name that
    arrives more than once a day, readers see the latest arrival);
 4. split the stage's chunks into lines and parse them against each file's own
    header into a map of column name to value;
@@ -17,7 +17,7 @@ Order of work for one batch of deliveries:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,6 +42,7 @@ from lablake.sources import read_table, stamp_load_date
 from lablake.sources.archives import (
     DEFAULT_CHUNK_BYTES,
     archive_members,
+    checked_chunks,
     chunk_lines,
     damaged_archives,
     member_chunks,
@@ -55,6 +56,7 @@ from lablake.sources.delimited import (
     raw_fields,
     route,
 )
+from lablake.sources.zip_files import ArchiveFile, archive_file_chunks
 from lablake.workspace import new_run_dir
 
 ARCHIVES = "remessas"
@@ -118,7 +120,8 @@ def archive_failures(
 ) -> DataFrame:
     """Archives whose load must fail: (ID_REMESSA, NM_ARQUIVO, motivo).
 
-    'sem_csv' when no top-level member ends in '.csv'; otherwise 'nome_invalido'
+    'danificado' when ``members`` has a column ``intacto`` that is false anywhere;
+    otherwise 'sem_csv' when no top-level member ends in '.csv'; otherwise 'nome_invalido'
     when a CSV member's stem has no '_'; otherwise, if ``tables`` is given,
     'sem_regras' when a CSV member feeds a table that is not among them. ``members`` has ID_REMESSA, membro and
     csv (top-level and ending '.csv'); by default it is read from the ZIP
@@ -127,7 +130,9 @@ def archive_failures(
     if members is None:
         members = member_listing(archives)
     known = F.lit(True) if tables is None else route("membro").isin(list(tables))
+    damaged = F.count_if(~F.col("intacto")) if "intacto" in members.columns else F.lit(0)
     stats = members.groupBy("ID_REMESSA").agg(
+        damaged.alias("_damaged"),
         F.count_if("csv").alias("_csv"),
         F.count_if(F.col("csv") & ~_stem_has_separator(F.col("membro"))).alias("_bad"),
         F.count_if(F.col("csv") & known.eqNullSafe(False)).alias("_unknown"),
@@ -135,7 +140,8 @@ def archive_failures(
     base = archives.select("ID_REMESSA", "NM_ARQUIVO")
     joined = base.join(stats, "ID_REMESSA", "left")
     motivo = (
-        F.when(F.coalesce(F.col("_csv"), F.lit(0)) == 0, "sem_csv")
+        F.when(F.col("_damaged") > 0, "danificado")
+        .when(F.coalesce(F.col("_csv"), F.lit(0)) == 0, "sem_csv")
         .when(F.col("_bad") > 0, "nome_invalido")
         .when(F.col("_unknown") > 0, "sem_regras")
     )
@@ -221,7 +227,7 @@ class Landing:
 
 
 def _csv_chunks(stage: DataFrame) -> DataFrame:
-    return stage.where(is_top_level("membro") & is_csv_name("membro"))
+    return stage.where(F.col("manter") & is_csv_name("membro"))
 
 
 def distinct_names(names: list[str]) -> list[str]:
@@ -239,7 +245,7 @@ def distinct_names(names: list[str]) -> list[str]:
 
 
 def land_raw(
-    spark: SparkSession, lines: DataFrame, loads: DataFrame, lake: Lake
+    spark: SparkSession, lines: DataFrame, loads: DataFrame, lake: Lake, added_by: str | None = None
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Overwrite each raw table with the latest successful load routing to it.
 
@@ -249,6 +255,9 @@ def land_raw(
     table name) and the winners' header names are small and are collected; each
     raw table is then written from ``lines`` with a filter that reaches the scan.
     Returns the raw tables read back and the winning load of each table.
+
+    With ``added_by``, the raw tables keep what they have, and all loads are
+    added to them, in a folder of that name that only this run writes.
     """
     winners = {
         r["tabela"]: r["origem_id"]
@@ -261,7 +270,7 @@ def land_raw(
         return {}, {}
     chosen = None
     for table, oid in winners.items():
-        cond = (F.col("tabela") == table) & (F.col("origem_id") == oid)
+        cond = (F.col("tabela") == table) & (F.lit(added_by is not None) | (F.col("origem_id") == oid))
         chosen = cond if chosen is None else chosen | cond
     names: dict[str, set[str]] = {t: set() for t in winners}
     for r in (
@@ -277,14 +286,19 @@ def land_raw(
         # header lacks them); any other header name is kept after them.
         canonical = [c for c in KNOWN_LAYOUTS.get(table, []) if c != "DT_CARGA"]
         ordered = canonical + sorted(k for k in names[table] if k not in canonical)
-        rows = lines.where((F.col("tabela") == table) & (F.col("origem_id") == oid))
+        rows = lines.where((F.col("tabela") == table) & (F.lit(added_by is not None) | (F.col("origem_id") == oid)))
         named = zip(ordered, distinct_names(ordered))
         df = stamp_load_date(
             rows.select(*[F.col("valores").getItem(k).alias(n) for k, n in named], F.col("DT_CARGA").alias("_dia")),
             F.col("_dia"),
         ).drop("_dia")
-        write_table(df, lake.raw(table))
-        out[table] = spark.read.parquet(lake.raw(table))
+        if added_by is None:
+            write_table(df, lake.raw(table))
+            out[table] = spark.read.parquet(lake.raw(table))
+        else:
+            write_table(df, f"{lake.raw(table)}/lote={added_by}")
+            # Headers differ from load to load.
+            out[table] = spark.read.option("mergeSchema", True).parquet(lake.raw(table)).drop("lote")
     return out, winners
 
 
@@ -294,48 +308,49 @@ def _new_run() -> str:
 
 def ingest_archives(
     spark: SparkSession,
-    archives: DataFrame,
+    archives: DataFrame | Sequence[ArchiveFile],
     lake: Lake,
     chunk_bytes: int = DEFAULT_CHUNK_BYTES,
     run: str | None = None,
     tables: Collection[str] | None = None,
+    append: bool = False,
 ) -> Landing:
     """Land a batch of delivered archives in ``lake``; see the module docstring.
 
+    ``archives`` are rows that hold them (ID_REMESSA, NM_ARQUIVO, DT_RECEBIMENTO,
+    CONTEUDO) or files named by their paths, which may be of any size.
+
     Runs add to the lake's history, parsed lines, failures and quarantine, each
     in folders named after ``run``. A run that is repeated under its own name
     replaces what it left before. With ``tables``, archives that feed any other
-    table fail with 'sem_regras'.
+    table fail with 'sem_regras'. With ``append``, raw tables gain every load of
+    the run instead of being overwritten by the latest.
 
     An archive that can't be extracted in full fails with 'danificado' and lands
-    nothing. The others are inflated into the run's stage table. Which
-    loads fail is decided from the stage's member names before history or raw
-    tables are written.
+    nothing. Which loads fail is decided from the run's stage table before
+    history or raw tables are written.
     """
     run = run or _new_run()
     part = f"remessas/lote={run}"
-    write_table(damaged_archives(archives), lake.table(f"stage/danificadas/{part}"))
-    damaged = spark.read.parquet(lake.table(f"stage/danificadas/{part}"))
-    archives = archives.join(damaged, F.col("ID_REMESSA") == F.col("origem_id"), "left_anti")
+    if isinstance(archives, DataFrame):
+        chunks = checked_chunks(archives, "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True, chunk_bytes)
+        sent = archives.select("ID_REMESSA", "NM_ARQUIVO")
+    else:
+        chunks = archive_file_chunks(spark, list(archives), chunk_bytes)
+        sent = spark.createDataFrame([(a.origin, a.name) for a in archives], "ID_REMESSA long, NM_ARQUIVO string")
     stage_path = lake.table(f"stage/{part}")
-    write_table(
-        member_chunks(archives, "ID_REMESSA", "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO", True, chunk_bytes),
-        stage_path,
-    )
+    write_table(chunks, stage_path)
     stage = spark.read.parquet(stage_path)
     staged_members = stage.where("ultima").select(
-        F.col("origem_id").alias("ID_REMESSA"), "membro", is_csv_name("membro").alias("csv")
+        F.col("origem_id").alias("ID_REMESSA"), "membro", (F.col("manter") & is_csv_name("membro")).alias("csv"), "intacto"
     )
-    refused = damaged.select(
-        F.col("origem_id").alias("ID_REMESSA"), F.col("origem_nome").alias("NM_ARQUIVO"), F.lit("danificado").alias("motivo")
-    )
-    write_table(archive_failures(archives, staged_members, tables).union(refused), f"{lake.failures}/{part}")
+    write_table(archive_failures(sent, staged_members, tables), f"{lake.failures}/{part}")
     failures = spark.read.parquet(f"{lake.failures}/{part}")
-    write_history(stage, lake.history + "/remessas", run)
+    failed = failures.select(F.col("ID_REMESSA").alias("origem_id"), "motivo")
+    whole = semi_join_keys(stage.where("manter"), failed.where("motivo = 'danificado'"), ["origem_id"], "left_anti")
+    write_history(whole, lake.history + "/remessas", run)
 
-    good = semi_join_keys(
-        stage, failures.select(F.col("ID_REMESSA").alias("origem_id")), ["origem_id"], "left_anti"
-    )
+    good = semi_join_keys(stage, failed, ["origem_id"], "left_anti")
     csv = _csv_chunks(good)
     lines = parsed_lines(csv).select(
         F.col("origem_id").alias("ID_REMESSA"),
@@ -368,10 +383,15 @@ def ingest_archives(
         lines.select(F.col("ID_REMESSA").alias("origem_id"), "tabela", "valores", "DT_CARGA"),
         loads,
         lake,
+        run if append else None,
     )
     return Landing(lines=lines, failures=failures, raw_tables=raw, winners=winners)
 
 
+LINE_TABLE = (
+    "ID_REMESSA long, NM_ARQUIVO string, membro string, tabela string, linha int, valores map<string,string>, "
+    "DT_CARGA date, campos int, esperados int, texto string"
+)
 LINE_COLUMNS = ["ID_REMESSA", "NM_ARQUIVO", "membro", "tabela", "linha", "valores", "DT_CARGA"]
 
 
@@ -646,10 +666,13 @@ def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     in the raw tables of their loads.
     """
     lake = Lake(new_run_dir(spark, "quarantine"))
-    ingest_archives(spark, read_table(spark, tables_dir, ARCHIVES), lake)
+    landing = ingest_archives(spark, read_table(spark, tables_dir, ARCHIVES), lake)
     ingest_files(spark, read_table(spark, tables_dir, FILES), lake)
+    damaged = landing.failures.where("motivo = 'danificado'").select(F.col("ID_REMESSA").alias("origem_id"))
+    stages = {origin: spark.read.parquet(lake.table(f"stage/{origin}")) for origin in ("remessas", "arquivos")}
+    stages["remessas"] = semi_join_keys(stages["remessas"], damaged, ["origem_id"], "left_anti")
     parts = [
-        parsed_lines(_csv_chunks(spark.read.parquet(lake.table(f"stage/{origin}"))))
+        parsed_lines(_csv_chunks(stages[origin]))
         .where(F.col("campos") != F.col("esperados"))
         .select(
             F.lit(origin).alias("origem"), F.col("origem_id").alias("id"), F.col("membro").alias("nome"),

@@ -3,37 +3,30 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lablake.plans.clinical import AS_OF, EXAMS, PATIENTS, TABLE_RULES
-from lablake.plans.curation import curate_tables
+from lablake.plans.curation import check_rules, curate_tables
 from lablake.plans.ingestion import ARCHIVES, DELIVERIES, ingest_archives
 from lablake.plans.layout import Lake
 from lablake.plans.service import publish_mart, qualitative_counts
 from lablake.sinks import write_table
 from lablake.sources import read_table
-from lablake.sources.archives import archive_at, put_archives
+from lablake.sources.archives import put_archives
+from lablake.sources.zip_files import ArchiveFile
 from lablake.workspace import new_run_dir
 
 
-def _stored_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """A table of an earlier run, or None when there is none."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def _stored_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
-    """The raw tables in the lake, whichever run wrote them."""
-    found = {t: _stored_table(spark, lake.raw(t)) for t in TABLE_RULES}
-    return {t: df for t, df in found.items() if df is not None}
+    """The raw tables in the lake, whichever run wrote them and whether or not they have rules."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{lake.root}/raw")
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = sorted(f.getPath().getName() for f in store.listStatus(path) if f.isDirectory()) if store.exists(path) else []
+    return {name: spark.read.parquet(f"{lake.root}/raw/{name}") for name in names}
 
 
 def _serve(
@@ -46,16 +39,30 @@ def _serve(
     return mart, spark.read.parquet(report_path)
 
 
-def run_lake(spark: SparkSession, archives: DataFrame, lake: Lake, as_of: dt.date = AS_OF) -> DataFrame:
+def archive_file(path: str, origin: int = 1, received: dt.datetime | None = None) -> ArchiveFile:
+    """An archive at a path, named after its file and taken to arrive now unless told otherwise."""
+    return ArchiveFile(origin, path.rsplit("/", 1)[-1], received or dt.datetime.now(dt.timezone.utc), path)
+
+
+def run_lake(
+    spark: SparkSession, archives: DataFrame | Sequence[ArchiveFile] | str, lake: Lake, as_of: dt.date = AS_OF
+) -> DataFrame:
     """Ingest ``archives`` into ``lake``, curate, publish the mart and write the report.
 
+    ``archives`` may be the path of one archive, a list of archive files, or a
+    table that holds archives (see :func:`lablake.plans.ingestion.ingest_archives`).
+
     Stages run in order and the first failure propagates to the caller:
     ingestion (history before raw), curation (every raw table must have rules,
     checked before any write), the mart and extract, then the report, which is
     written to ``<lake>/service/relatorio_qualitativo`` and returned read back.
-    A table that this delivery lacks is taken as an earlier run stored it.
+    A table that this delivery lacks is taken as an earlier run stored it; one
+    without rules fails the run, whichever delivery brought it.
     """
+    if isinstance(archives, str):
+        archives = [archive_file(archives)]
     raw = _stored_tables(spark, lake) | ingest_archives(spark, archives, lake).raw_tables
+    check_rules(raw, TABLE_RULES)
     missing = [t for t in (PATIENTS, EXAMS) if t not in raw]
     if missing:
         raise ValueError(f"raw table(s) never written by any successful load: {', '.join(missing)}")
@@ -73,13 +80,13 @@ class LakeState:
 
 
 def run_delivery(
-    spark: SparkSession, archive: DataFrame, lake: Lake, run: str, before: LakeState, as_of: dt.date = AS_OF
+    spark: SparkSession, archive: ArchiveFile, lake: Lake, run: str, before: LakeState, as_of: dt.date = AS_OF
 ) -> tuple[str | None, LakeState]:
     """Run the lake on one archive; return why it failed (None if it didn't) and the state it leaves.
 
     An archive that can't load changes no table, so the state stays as ``before``.
     """
-    landing = ingest_archives(spark, archive, lake, run=run, tables=list(TABLE_RULES))
+    landing = ingest_archives(spark, [archive], lake, run=run, tables=list(TABLE_RULES))
     if failure := landing.failures.first():
         return failure.motivo, before
     curated = curate_tables(spark, _stored_tables(spark, lake), lake)
@@ -105,7 +112,8 @@ def lake_over_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = "ID_ENTREGA long, motivo string, pacientes long, exames long, linhas_mart long, qualitativos long"
     spark.createDataFrame([], schema).write.parquet(log)
     for d in arrivals.collect():
-        archive = archive_at(spark, d.caminho, d.origem_id, d.micros)
+        received = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=d.micros)
+        archive = ArchiveFile(d.origem_id, d.origem_nome, received, d.caminho)
         reason, state = run_delivery(spark, archive, lake, f"entrega-{d.origem_id}", state)
         row = (d.origem_id, reason, state.pacientes, state.exames, state.linhas_mart, state.qualitativos)
         spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(log)

@@ -15,9 +15,15 @@ Loose files take the same path as a single-member "archive".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import io
+import itertools
+import zipfile
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lablake.sources.members import DAMAGE, STORED, UNREADABLE, chunks_of, data_start, is_plain, kept_members, unpacked
 from lablake.sources.shipping import ship_package
 from lablake.workspace import parallelism
 
@@ -25,8 +31,8 @@ MEMBER_SCHEMA = (
     "origem_id long, origem_nome string, recebido timestamp, membro string, tamanho long"
 )
 CHUNK_SCHEMA = (
-    "origem_id long, origem_nome string, recebido timestamp, membro string, parte int, "
-    "dados binary, linhas_antes long, cabecalho string, ultima boolean, tamanho long, sha256 string"
+    "origem_id long, origem_nome string, recebido timestamp, membro string, ordem int, parte int, dados binary, "
+    "linhas_antes long, cabecalho string, ultima boolean, manter boolean, intacto boolean, tamanho long, sha256 string"
 )
 LINE_SCHEMA = (
     "origem_id long, origem_nome string, recebido timestamp, membro string, parte int, "
@@ -143,8 +149,8 @@ def member_headers(
 def put_archives(archives: DataFrame, folder: str, id_col: str) -> DataFrame:
     """Write every archive of a table to its own file; return (origem_id, origem_nome, recebido, caminho).
 
-    Each file is ``<folder>/<id>/<name>``. A task that runs again writes the
-    same files again. The result is computed once and small: one row per archive.
+    Each file is ``<folder>/<id>.zip``, as names may hold anything. A task that
+    runs again writes the same files again. The result is computed once and small: one row per archive.
     """
     ship_package()
 
@@ -155,30 +161,20 @@ def put_archives(archives: DataFrame, folder: str, id_col: str) -> DataFrame:
         from pyarrow import fs
 
         system, root = fs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
+        system.create_dir(root)
         for batch in batches:
             paths = []
             for i in range(batch.num_rows):
-                origin, name = batch.column("origem_id")[i].as_py(), batch.column("origem_nome")[i].as_py()
-                system.create_dir(f"{root}/{origin}")
-                with system.open_output_stream(f"{root}/{origin}/{name}") as out:
+                file = f"{batch.column('origem_id')[i].as_py()}.zip"
+                with system.open_output_stream(f"{root}/{file}") as out:
                     out.write(batch.column("conteudo")[i].as_buffer() or b"")
-                paths.append(f"{folder}/{origin}/{name}")
+                paths.append(f"{folder}/{file}")
             yield batch.drop_columns(["conteudo"]).append_column("caminho", pa.array(paths, pa.string()))
 
     src = _source(archives, id_col, "NM_ARQUIVO", "DT_RECEBIMENTO", "CONTEUDO")
     return src.mapInArrow(put, "origem_id long, origem_nome string, recebido timestamp, caminho string")
 
 
-def archive_at(spark: SparkSession, path: str, origin: int, received_micros: int) -> DataFrame:
-    """The archive in one file, as a row of ID_REMESSA, NM_ARQUIVO, DT_RECEBIMENTO and CONTEUDO."""
-    return spark.read.format("binaryFile").load(path).select(
-        F.lit(origin).cast("long").alias("ID_REMESSA"),
-        F.lit(path.rsplit("/", 1)[-1]).alias("NM_ARQUIVO"),
-        F.timestamp_micros(F.lit(received_micros)).alias("DT_RECEBIMENTO"),
-        F.col("content").alias("CONTEUDO"),
-    )
-
-
 def damaged_archives(
     archives: DataFrame, id_col: str = "ID_REMESSA", name_col: str = "NM_ARQUIVO",
     time_col: str = "DT_RECEBIMENTO", content_col: str = "CONTEUDO",
@@ -253,7 +249,8 @@ def damaged_archives(
 
 
 PIECE_SCHEMA = (
-    "origem_id long, origem_nome string, recebido timestamp, membro string, metodo int, peca int, dados binary"
+    "origem_id long, origem_nome string, recebido timestamp, membro string, ordem int, manter boolean, "
+    "metodo int, esperado long, crc long, peca int, dados binary"
 )
 DEFAULT_PIECE_BYTES = 4 << 20
 
@@ -267,58 +264,60 @@ def member_pieces(
     zipped: bool,
     piece_bytes: int = DEFAULT_PIECE_BYTES,
 ) -> DataFrame:
-    """The still-compressed bytes of every top-level member, cut into pieces.
+    """The still-compressed bytes of every member, cut into pieces.
 
     Nothing is inflated here: a member's compressed data is a contiguous range
     of the archive, found from the ZIP directory and local header, and is
     copied out in ``piece_bytes`` slices (method 0 = stored, 8 = deflate).
     Members in other codecs are inflated here and passed on as stored. Loose
-    files are one stored member each. Every member gives at least one piece.
+    files are one stored member each. Every member gives at least one piece,
+    and so does an archive whose directory can't be read. ``manter`` marks the
+    members that land (see :func:`lablake.sources.members.kept_members`).
     """
     ship_package()
     size = int(piece_bytes)
 
-    def pieces(batches):
-        import io
-        import struct
-        import zipfile
-
-        import pyarrow as pa
+    def members(name, data):
+        """(name, order, kept, method, size, CRC-32, pieces) of every member."""
+        cut = lambda raw: (raw[at : at + size] for at in range(0, max(1, len(raw)), size))
+        if not zipped:
+            yield name, 0, True, STORED, None, None, cut(memoryview(data))
+            return
+        try:
+            with zipfile.ZipFile(io.BytesIO(data)) as archive:
+                infos = archive.infolist()
+        except DAMAGE:
+            yield None, -1, False, UNREADABLE, None, None, [b""]
+            return
+        for order, (info, keep) in enumerate(zip(infos, kept_members(infos))):
+            method, at = info.compress_type, info.header_offset
+            try:
+                start = data_start(data[at : at + 30], at)
+                raw = cut(memoryview(data)[start : start + info.compress_size])
+                if not is_plain(info):
+                    method, raw = STORED, itertools.chain([b""], unpacked(io.BytesIO(data), info, size))
+            except DAMAGE:
+                method, raw = UNREADABLE, [b""]
+            yield info.filename, order, keep, method, info.file_size, info.CRC, raw
 
+    def pieces(batches):
         for batch in batches:
             schema = pa.schema(
-                [("origem_id", pa.int64()), ("origem_nome", pa.string()),
-                 ("recebido", batch.column("recebido").type), ("membro", pa.string()),
-                 ("metodo", pa.int32()), ("peca", pa.int32()), ("dados", pa.binary())]
+                [("origem_id", pa.int64()), ("origem_nome", pa.string()), ("recebido", batch.column("recebido").type),
+                 ("membro", pa.string()), ("ordem", pa.int32()), ("manter", pa.bool_()), ("metodo", pa.int32()),
+                 ("esperado", pa.int64()), ("crc", pa.int64()), ("peca", pa.int32()), ("dados", pa.binary())]
             )
             for i in range(batch.num_rows):
-                oid = batch.column("origem_id")[i].as_py()
-                oname = batch.column("origem_nome")[i].as_py()
-                received = batch.column("recebido")[i].as_py()
-                data = batch.column("conteudo")[i].as_py()
-                if zipped:
-                    found = []
-                    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-                        for info in zf.infolist():
-                            if "/" in info.filename:
-                                continue
-                            if info.compress_type in (0, 8) and not info.flag_bits & 0x1:
-                                off = info.header_offset
-                                name_len, extra_len = struct.unpack("<HH", data[off + 26 : off + 30])
-                                start = off + 30 + name_len + extra_len
-                                found.append((info.filename, info.compress_type, memoryview(data)[start : start + info.compress_size]))
-                            else:
-                                found.append((info.filename, 0, memoryview(zf.read(info))))
-                else:
-                    found = [(oname, 0, memoryview(data))]
-                for member, method, raw in found:
-                    n = max(1, -(-len(raw) // size))
-                    for k in range(n):
-                        yield pa.RecordBatch.from_pylist(
-                            [{"origem_id": oid, "origem_nome": oname, "recebido": received, "membro": member,
-                              "metodo": method, "peca": k, "dados": bytes(raw[k * size : (k + 1) * size])}],
-                            schema=schema,
-                        )
+                origin, name, received, data = (batch.column(c)[i].as_py() for c in ("origem_id", "origem_nome", "recebido", "conteudo"))
+                for member, order, keep, method, length, crc, raw in members(name, data or b""):
+                    own = {"origem_id": origin, "origem_nome": name, "recebido": received, "membro": member, "ordem": order,
+                           "manter": keep, "metodo": method, "esperado": length, "crc": crc}
+                    number = 0
+                    try:
+                        for number, piece in enumerate(raw):
+                            yield pa.RecordBatch.from_pylist([own | {"peca": number, "dados": bytes(piece)}], schema=schema)
+                    except DAMAGE:  # another codec's data; a missing end shows in the length
+                        continue
 
     src = _source(sources, id_col, name_col, time_col, content_col)
     return src.mapInArrow(pieces, PIECE_SCHEMA)
@@ -330,115 +329,48 @@ def inflate_chunks(pieces: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) ->
     Pieces are hash-partitioned by member and sorted, so different members of
     one archive inflate in different tasks. Each chunk ends on a line break
     (or at the member's end), so no line and no UTF-8 sequence spans two
-    chunks; an empty member still gives one empty chunk; ``tamanho`` and
-    ``sha256`` are set on the member's last chunk.
+    chunks; an empty member still gives one empty chunk. ``tamanho``, ``sha256``
+    and ``intacto`` (length and CRC-32 as recorded) are set on the last chunk.
     """
     ship_package()
     limit = int(chunk_bytes)
-    ordered = pieces.repartition(parallelism(pieces.sparkSession), "origem_id", "membro").sortWithinPartitions(
-        "origem_id", "membro", "peca"
+    ordered = pieces.repartition(parallelism(pieces.sparkSession), "origem_id", "ordem").sortWithinPartitions(
+        "origem_id", "ordem", "peca"
     )
 
     def inflate(batches):
-        import hashlib
-        import zlib
-
-        import pyarrow as pa
-
-        bom = b"\xef\xbb\xbf"
-
-        def header_and_count(piece, first):
-            body = piece[3:] if first and piece.startswith(bom) else piece
-            lines = body.split(b"\n")
-            if lines and lines[-1] == b"":
-                lines.pop()
-            header = None
-            blank = 0
-            for ln in lines:
-                if ln == b"" or ln == b"\r":
-                    blank += 1
-                elif header is None:
-                    header = ln[:-1] if ln.endswith(b"\r") else ln
-            return len(lines) - blank, header
-
-        class Member:
-            def __init__(self, oid, oname, received, member, method):
-                self.meta = {"origem_id": oid, "origem_nome": oname, "recebido": received, "membro": member}
-                self.codec = zlib.decompressobj(-15) if method == 8 else None
-                self.digest = hashlib.sha256()
-                self.size = 0
-                self.part = 0
-                self.before = 0
-                self.header = None
-                self.pending = b""
-
-            def _emit(self, piece, last):
-                count, head = header_and_count(piece, self.part == 0)
-                if self.header is None and head is not None:
-                    self.header = head.decode("utf-8", "replace")
-                row = dict(self.meta, parte=self.part, dados=piece, linhas_antes=self.before,
-                           cabecalho=self.header, ultima=last,
-                           tamanho=self.size if last else None,
-                           sha256=self.digest.hexdigest() if last else None)
-                self.before += count
-                self.part += 1
-                return row
-
-            def feed(self, compressed):
-                block = self.codec.decompress(compressed) if self.codec else compressed
-                self.digest.update(block)
-                self.size += len(block)
-                self.pending += block
-                out = []
-                while len(self.pending) >= limit:
-                    cut = self.pending.rfind(b"\n", 0, limit)
-                    if cut < 0:
-                        cut = self.pending.find(b"\n", limit)
-                        if cut < 0:
-                            break
-                    piece, self.pending = self.pending[: cut + 1], self.pending[cut + 1 :]
-                    out.append(self._emit(piece, False))
-                return out
-
-            def finish(self):
-                if self.codec is not None:
-                    tail = self.codec.flush()
-                    self.digest.update(tail)
-                    self.size += len(tail)
-                    self.pending += tail
-                out = [self._emit(self.pending, True)]
-                self.pending = b""
-                return out
-
-        current = None
         schema = None
-        for batch in batches:
-            if schema is None:
-                schema = pa.schema(
-                    [("origem_id", pa.int64()), ("origem_nome", pa.string()),
-                     ("recebido", batch.column("recebido").type), ("membro", pa.string()),
-                     ("parte", pa.int32()), ("dados", pa.binary()), ("linhas_antes", pa.int64()),
-                     ("cabecalho", pa.string()), ("ultima", pa.bool_()), ("tamanho", pa.int64()),
-                     ("sha256", pa.string())]
-                )
-            cols = {c: batch.column(c) for c in ("origem_id", "origem_nome", "recebido", "membro", "metodo", "dados")}
-            for i in range(batch.num_rows):
-                key = (cols["origem_id"][i].as_py(), cols["membro"][i].as_py())
-                if current is None or (current.meta["origem_id"], current.meta["membro"]) != key:
-                    if current is not None:
-                        yield pa.RecordBatch.from_pylist(current.finish(), schema=schema)
-                    current = Member(key[0], cols["origem_nome"][i].as_py(), cols["recebido"][i].as_py(),
-                                     key[1], cols["metodo"][i].as_py())
-                rows = current.feed(cols["dados"][i].as_py())
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
-        if current is not None:
-            yield pa.RecordBatch.from_pylist(current.finish(), schema=schema)
+
+        def rows():
+            nonlocal schema
+            for batch in batches:
+                schema = schema or chunk_schema(batch.column("recebido").type)
+                for i in range(batch.num_rows):
+                    yield batch, i
+
+        value = lambda row, column: row[0].column(column)[row[1]].as_py()
+        for (origin, order), own in itertools.groupby(rows(), key=lambda row: (value(row, "origem_id"), value(row, "ordem"))):
+            first = next(own)
+            meta = {c: value(first, c) for c in ("origem_nome", "recebido", "membro")} | {"origem_id": origin, "ordem": order}
+            packed = (value(row, "dados") for row in itertools.chain([first], own))
+            how = [value(first, c) for c in ("metodo", "esperado", "crc", "manter")]
+            for chunk in chunks_of(packed, *how, limit):
+                yield pa.RecordBatch.from_pylist([meta | chunk], schema=schema)
 
     return ordered.mapInArrow(inflate, CHUNK_SCHEMA)
 
 
-def member_chunks(
+def chunk_schema(time_type: pa.DataType) -> pa.Schema:
+    """The Arrow form of ``CHUNK_SCHEMA``."""
+    return pa.schema(
+        [("origem_id", pa.int64()), ("origem_nome", pa.string()), ("recebido", time_type), ("membro", pa.string()),
+         ("ordem", pa.int32()), ("parte", pa.int32()), ("dados", pa.binary()), ("linhas_antes", pa.int64()),
+         ("cabecalho", pa.string()), ("ultima", pa.bool_()), ("manter", pa.bool_()), ("intacto", pa.bool_()),
+         ("tamanho", pa.int64()), ("sha256", pa.string())]
+    )
+
+
+def checked_chunks(
     sources: DataFrame,
     id_col: str,
     name_col: str,
@@ -448,16 +380,22 @@ def member_chunks(
     chunk_bytes: int = DEFAULT_CHUNK_BYTES,
     piece_bytes: int = DEFAULT_PIECE_BYTES,
 ) -> DataFrame:
-    """Chunks of every top-level member (every file, for loose files).
+    """Chunks of every member (every file, for loose files), each inflated once and checked.
 
     One task per archive copies out each member's compressed bytes; members
     then inflate in parallel, each in its own task, into newline-aligned
-    chunks (see :func:`inflate_chunks`).
+    chunks (see :func:`inflate_chunks`). Members that don't land give one row
+    without bytes, which tells whether they are intact.
     """
     pieces = member_pieces(sources, id_col, name_col, time_col, content_col, zipped, piece_bytes)
     return inflate_chunks(pieces, chunk_bytes)
 
 
+def member_chunks(*args, **kwargs) -> DataFrame:
+    """The chunks of members that land; takes what :func:`checked_chunks` does."""
+    return checked_chunks(*args, **kwargs).where("manter")
+
+
 def chunk_lines(chunks: DataFrame) -> DataFrame:
     """Non-blank data lines of every chunk, numbered 1.. within their member.
 
