@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from lablake.workspace import new_run_dir
 
 
-def _written(keys: DataFrame, purpose: str) -> DataFrame:
+def written(keys: DataFrame, purpose: str) -> DataFrame:
+    """``keys`` written to the shared folder and read again, so that Spark knows their size."""
     path = new_run_dir(keys.sparkSession, purpose)
     keys.write.parquet(path)
     return keys.sparkSession.read.schema(keys.schema).parquet(path)
@@ -65,7 +66,7 @@ def skew_aware_join(
     Returns the same rows as ``facts.join(dims, key, "inner")``: the key first,
     then the other fact columns, then the other dimension columns.
     """
-    hot = _written(hot_keys(facts, dims, key, hot_key_rows), "hot-keys")
+    hot = written(hot_keys(facts, dims, key, hot_key_rows), "hot-keys")
     if hot.isEmpty():
         out = facts.join(dims, key, "inner")
     else:
@@ -105,4 +106,4 @@ def semi_join_keys(df: DataFrame, keys: DataFrame, on: Sequence[str], how: str =
     ``keys`` is usually one row per file or member while ``df`` carries the
     bytes, which a broadcast of the keys spares from being shuffled.
     """
-    return df.join(_written(keys.select(*on), "join-keys"), list(on), how)
+    return df.join(written(keys.select(*on), "join-keys"), list(on), how)

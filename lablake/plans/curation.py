@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,13 @@ def curate_tables(
     raw: Mapping[str, DataFrame],
     lake: Lake,
     rules: Mapping[str, Rules] = TABLE_RULES,
+    only_changed: bool = False,
 ) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Curate every raw table into ``lake``'s hot and rejected tables.
 
+    With ``only_changed``, a table whose raw files and rules are those of its last
+    finished curation keeps its curated files as they are.
+
     All tables are checked against ``rules`` before anything is written, so an
     unknown table fails the job with the curated layer untouched. Each output
     is overwritten in full; an empty side is still written. Returns the written
@@ -41,13 +47,34 @@ def curate_tables(
     check_rules(raw, rules)
     out = {}
     for name, df in raw.items():
-        valid, rejected = curate(df, rules[name], name)
-        write_table(valid, lake.hot(name))
-        write_table(rejected, lake.rejected(name))
+        state = source_state(df, rules[name])
+        if not (only_changed and _curated_state(spark, lake, name) == state):
+            valid, rejected = curate(df, rules[name], name)
+            write_table(valid, lake.hot(name))
+            write_table(rejected, lake.rejected(name))
+            # Written last: a run that ends early leaves the old state, and the next one curates again.
+            write_table(spark.createDataFrame([(state,)], "estado string").coalesce(1), lake.curated_from(name))
         out[name] = (spark.read.parquet(lake.hot(name)), spark.read.parquet(lake.rejected(name)))
     return out
 
 
+def source_state(df: DataFrame, rules: Rules) -> str:
+    """A digest of the files behind a raw table and of what its rules do; each load writes files of new names."""
+    columns = [fn(F.col(c)) for c, fn in rules.cleaners.items()]
+    return hashlib.sha256(repr((sorted(df.inputFiles()), df.columns, list(rules.required), columns)).encode()).hexdigest()
+
+
+def _curated_state(spark: SparkSession, lake: Lake, table: str) -> str | None:
+    """The state that a table's curated files were made from; None if they were never finished."""
+    try:
+        row = spark.read.schema("estado string").parquet(lake.curated_from(table)).first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row and row.estado
+
+
 def valid_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid patient rows, markers relabelled, repeats kept (nothing written)."""
     df = read_table(spark, tables_dir, PATIENTS)

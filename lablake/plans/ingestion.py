@@ -56,7 +56,7 @@ from lablake.sources.delimited import (
     raw_fields,
     route,
 )
-from lablake.sources.zip_files import ArchiveFile, archive_file_chunks
+from lablake.sources.zip_files import ArchiveFile, archive_file_chunks, numbered_ranges, plain_file_ranges
 from lablake.workspace import new_run_dir
 
 ARCHIVES = "remessas"
@@ -466,16 +466,29 @@ def loose_file_failures(files: DataFrame) -> DataFrame:
 
 
 def ingest_files(
-    spark: SparkSession, files: DataFrame, lake: Lake, chunk_bytes: int = DEFAULT_CHUNK_BYTES
+    spark: SparkSession, files: DataFrame | Sequence[ArchiveFile], lake: Lake, chunk_bytes: int = DEFAULT_CHUNK_BYTES
 ) -> Landing:
-    """Land loose files, one load per arrival day (UTC)."""
+    """Land loose files, one load per arrival day (UTC).
+
+    ``files`` are rows that hold them (ID_ARQUIVO, NM_ARQUIVO, DT_RECEBIMENTO,
+    CONTEUDO), or files named by their paths. The latter are read in byte ranges
+    of ``chunk_bytes`` by many tasks, and have no SHA-256 in history.
+    """
+    named = None if isinstance(files, DataFrame) else list(files)
+    if named is not None:
+        sent = [(f.origin, f.name, f.received) for f in named]
+        files = spark.createDataFrame(sent, "ID_ARQUIVO long, NM_ARQUIVO string, DT_RECEBIMENTO timestamp")
     failures = loose_file_failures(files)
     write_table(failures, lake.failures + "/arquivos")
     failures = spark.read.parquet(lake.failures + "/arquivos")
 
     stage_path = lake.table("stage/arquivos")
-    write_table(_file_chunks(files, chunk_bytes), stage_path)
-    stage = spark.read.parquet(stage_path)
+    if named is None:
+        write_table(_file_chunks(files, chunk_bytes), stage_path)
+        stage = spark.read.parquet(stage_path)
+    else:
+        write_table(plain_file_ranges(spark, named, chunk_bytes), stage_path)
+        stage = numbered_ranges(spark.read.parquet(stage_path))
     write_history(stage, lake.history + "/arquivos", _new_run())
 
     dated = stage.withColumn("DT_CARGA", utc_date("recebido"))

@@ -34,6 +34,10 @@ class Lake:
     def rejected(self, table: str) -> str:
         return f"{self.root}/curated/{table}/rejected"
 
+    def curated_from(self, table: str) -> str:
+        """Where the state of the raw files behind a curated table is kept."""
+        return f"{self.root}/curated/{table}/origem"
+
     @property
     def mart(self) -> str:
         return f"{self.root}/service/exames_por_pacientes"

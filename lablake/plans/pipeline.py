@@ -66,7 +66,7 @@ def run_lake(
     missing = [t for t in (PATIENTS, EXAMS) if t not in raw]
     if missing:
         raise ValueError(f"raw table(s) never written by any successful load: {', '.join(missing)}")
-    return _serve(spark, curate_tables(spark, raw, lake), lake, as_of)[1]
+    return _serve(spark, curate_tables(spark, raw, lake, only_changed=True), lake, as_of)[1]
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def run_delivery(
     landing = ingest_archives(spark, [archive], lake, run=run, tables=list(TABLE_RULES))
     if failure := landing.failures.first():
         return failure.motivo, before
-    curated = curate_tables(spark, _stored_tables(spark, lake), lake)
+    curated = curate_tables(spark, _stored_tables(spark, lake), lake, only_changed=True)
     state = replace(before, **{t: hot.count() for t, (hot, _) in curated.items()})
     if len(curated) < len(TABLE_RULES):
         return "tabela_ausente", state

@@ -101,7 +101,7 @@ def _at_line_ends(blocks: Iterable[bytes], limit: int) -> Iterator[bytes]:
     yield bytes(waiting)
 
 
-def _filled_lines(chunk: bytes, first: bool) -> tuple[int, bytes | None]:
+def filled_lines(chunk: bytes, first: bool) -> tuple[int, bytes | None]:
     """How many lines aren't blank, and the first of them."""
     lines = chunk.removeprefix(BOM if first else b"").split(b"\n")
     filled = (line for line in lines if line not in (b"", b"\r"))
@@ -131,7 +131,7 @@ def chunks_of(
             if waiting is not None:
                 digest.update(waiting)
                 total += len(waiting)
-                count, found = _filled_lines(waiting, part == 0)
+                count, found = filled_lines(waiting, part == 0)
                 if header is None and found is not None:
                     header = found.decode("utf-8", "replace")
                 last = chunk is None

@@ -1,8 +1,11 @@
-"""Archives read from their paths: a Spark data source with one partition for each member.
-
-Planning reads the archives' directories alone. Each task then seeks to its own
-member and reads no other bytes, so an archive may be of any size. Paths may
-name any store that Arrow opens: local, ``hdfs://``, ``s3://`` or ``gs://``.
+"""Delivered files read from their paths: Spark data sources for archives and for plain text files.
+
+An archive gives one partition for each member. Planning reads the archives'
+directories alone. Each task then seeks to its own member and reads no other
+bytes, so an archive may be of any size. A plain file is cut into byte ranges,
+each with the lines that start in it, so even a single huge file is read by many
+tasks. Paths may name any store that Arrow opens: local, ``hdfs://``, ``s3://``
+or ``gs://``.
 """
 
 from __future__ import annotations
@@ -18,12 +21,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from lablake.operators.joins import written
 from lablake.sources.archives import CHUNK_SCHEMA, DEFAULT_CHUNK_BYTES, DEFAULT_PIECE_BYTES, chunk_schema
-from lablake.sources.members import DAMAGE, STORED, UNREADABLE, chunks_of, data_start, is_plain, kept_members, unpacked
+from lablake.sources.members import DAMAGE, STORED, UNREADABLE, chunks_of, data_start, filled_lines, is_plain, kept_members, unpacked
 from lablake.sources.shipping import ship_package
 
 
@@ -149,15 +153,122 @@ class ZipMembers(DataSource):
         return MemberReader(self.options)
 
 
-def archive_file_chunks(spark: SparkSession, archives: list[ArchiveFile], chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """Chunks of every member of these archives, as :func:`lablake.sources.archives.checked_chunks` gives them.
+@dataclass
+class Ranges(InputPartition):
+    """Some neighbouring byte ranges of one plain file."""
+
+    origin: int
+    name: str
+    received: int
+    path: str
+    size: int
+    numbers: range
+
+
+class RangeReader(DataSourceReader):
+    #: So many ranges go to one task.
+    TOGETHER = 16
+
+    def __init__(self, options: dict):
+        self.files = json.loads(options["files"])
+        self.width = int(options["rangeBytes"])
+
+    def partitions(self) -> list[Ranges]:
+        def ranges(file: list) -> list[Ranges]:
+            with open_file(file[3]) as source:
+                size = source.seek(0, io.SEEK_END)
+            count = max(1, -(-size // self.width))
+            return [Ranges(*file, size, range(n, min(n + self.TOGETHER, count))) for n in range(0, count, self.TOGETHER)]
+
+        with ThreadPoolExecutor(16) as pool:
+            return [r for own in pool.map(ranges, self.files) for r in own]
+
+    def read(self, part: Ranges) -> Iterator[pa.RecordBatch]:
+        schema = chunk_schema(pa.int64())
+        with open_file(part.path) as source:
+            for number in part.numbers:
+                lines = self._lines_from(source, number * self.width, min((number + 1) * self.width, part.size))
+                count, header = filled_lines(lines, number == 0)
+                last = (number + 1) * self.width >= part.size
+                row = {
+                    "origem_id": part.origin, "origem_nome": part.name, "recebido": part.received, "membro": part.name, "ordem": 0,
+                    "parte": number, "dados": lines, "linhas_antes": count, "cabecalho": header and header.decode("utf-8", "replace"),
+                    "ultima": last, "manter": True, "intacto": True, "tamanho": part.size if last else None,
+                }
+                yield pa.RecordBatch.from_pylist([row], schema=schema)
+
+    @staticmethod
+    def _lines_from(source: io.RawIOBase, start: int, end: int) -> bytes:
+        """The whole lines that start in a range, the last one read to its end."""
+        # One byte before the range tells whether a line starts right at it.
+        source.seek(max(start - 1, 0))
+        data = bytearray()
+        while len(data) < end - max(start - 1, 0) and (block := source.read(end - max(start - 1, 0) - len(data))):
+            data += block
+        if start:
+            first = data.find(b"\n") + 1
+            if not first or first == len(data):
+                return b""  # no line starts before the end of the range
+            del data[:first]
+        while data and not data.endswith(b"\n") and (block := source.read(1 << 16)):
+            data += block[: block.find(b"\n") + 1 or len(block)]
+        return bytes(data)
+
+
+class LineRanges(DataSource):
+    """``spark.read.format("line_ranges")``; see :func:`plain_file_ranges`."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "line_ranges"
 
-    Arrival times count in whole microseconds since 1970 in UTC.
+    def schema(self) -> str:
+        return CHUNK_SCHEMA.replace("recebido timestamp", "recebido long")
+
+    def reader(self, schema) -> RangeReader:
+        return RangeReader(self.options)
+
+
+def _listed(archives: list[ArchiveFile]) -> str:
+    """Files as JSON; arrival times in whole microseconds since 1970 in UTC."""
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = lambda t: (t.astimezone(dt.timezone.utc) - epoch) // dt.timedelta(microseconds=1)
+    return json.dumps([[a.origin, a.name, micros(a.received), a.path] for a in archives])
+
+
+def plain_file_ranges(spark: SparkSession, files: list[ArchiveFile], range_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Chunks of plain text files, one for each byte range.
+
+    ``linhas_antes`` holds the range's own count of lines that aren't blank, and
+    ``cabecalho`` its first one; :func:`numbered_ranges` turns both into those of
+    the file. There is no SHA-256, as that takes a file in one piece.
     """
     ship_package()
+    spark.dataSource.register(LineRanges)
+    rows = spark.read.format("line_ranges").option("files", _listed(files)).option("rangeBytes", range_bytes).load()
+    return rows.withColumn("recebido", F.timestamp_micros("recebido"))
+
+
+def numbered_ranges(ranges: DataFrame) -> DataFrame:
+    """Give each range of stored ``ranges`` the lines before it in its file, and the file's header.
+
+    Only counts are added up, one row for each range; the bytes stay where they are.
+    """
+    before = Window.partitionBy("origem_id").orderBy("parte").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("origem_id").orderBy("parte").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = ranges.select(
+        "origem_id",
+        "parte",
+        F.coalesce(F.sum("linhas_antes").over(before), F.lit(0)).alias("linhas_antes"),
+        F.first("cabecalho", ignorenulls=True).over(whole).alias("cabecalho"),
+    )
+    own = ranges.drop("linhas_antes", "cabecalho")
+    return own.join(written(totals, "range-totals"), ["origem_id", "parte"]).select(*ranges.columns)
+
+
+def archive_file_chunks(spark: SparkSession, archives: list[ArchiveFile], chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Chunks of every member of these archives, as :func:`lablake.sources.archives.checked_chunks` gives them."""
+    ship_package()
     spark.dataSource.register(ZipMembers)
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    micros = lambda t: (t.astimezone(dt.timezone.utc) - epoch) // dt.timedelta(microseconds=1)
-    listed = json.dumps([[a.origin, a.name, micros(a.received), a.path] for a in archives])
-    rows = spark.read.format("zip_members").option("archives", listed).option("chunkBytes", chunk_bytes).load()
+    rows = spark.read.format("zip_members").option("archives", _listed(archives)).option("chunkBytes", chunk_bytes).load()
     return rows.withColumn("recebido", F.timestamp_micros("recebido"))

@@ -106,6 +106,23 @@ def test_archives_in_other_stores_open_alike(tmp_dir, sent):
         assert listings[0] == listings[1]
 
 
+@pytest.mark.parametrize("range_bytes", [1, 13, 100, 1 << 20])
+def test_plain_files_split_anywhere_give_the_same_lines(spark, tmp_dir, range_bytes):
+    texts = {
+        "L_Exames_1.csv": "\ufeff\r\n" + EXAMS + "\n\r\n" + "".join(EXAM.format(f"É{i}", i) + "\n" * (i % 3) for i in range(9)) + "P|last",
+        "L_Exames_2.csv": EXAMS.strip(),
+        "L_Pacientes_1.csv": "",
+    }
+    rows = [(i, n, NOON, bytearray(t.encode())) for i, (n, t) in enumerate(texts.items())]
+    table = spark.createDataFrame(rows, TABLE.replace("ID_REMESSA", "ID_ARQUIVO"))
+    files = [zip_files.ArchiveFile(i, n, NOON, _stored(tmp_dir, n, bytes(data))) for i, n, _, data in rows]
+    landed = [
+        Counter(str(r) for r in ingestion.ingest_files(spark, sent, Lake(os.path.join(tmp_dir, name)), range_bytes).lines.collect())
+        for name, sent in (("table", table), ("paths", files))
+    ]
+    assert landed[0] == landed[1] and sum(landed[0].values()) == 10
+
+
 def test_of_members_with_one_name_the_last_one_lands(spark, tmp_dir):
     twice = _zip(("L_Exames_1.csv", EXAMS + EXAM.format("OLD", 1)), ("L_Exames_1.csv", EXAMS + EXAM.format("NEW", 2) * 2))
     archives = spark.createDataFrame([(1, "a.zip", NOON, bytearray(twice))], TABLE)
@@ -156,3 +173,21 @@ def test_streamed_loads_all_stay_in_the_raw_tables(spark, tmp_dir):
 def test_a_stream_without_archives_gives_no_lines(spark, tmp_dir):
     spark.createDataFrame([], TABLE).write.parquet(os.path.join(tmp_dir, "remessas.parquet"))
     assert jobs.stream_ingest_archives(spark, tmp_dir).count() == 0
+
+
+def test_only_changed_tables_are_curated_again(spark, tmp_dir):
+    lake, fresh = Lake(os.path.join(tmp_dir, "lake")), Lake(os.path.join(tmp_dir, "fresh"))
+    exams = EXAMS + EXAM.format("P1", "Reagente") + EXAM.format("P2", "Reagente") + EXAM.format("", "1")
+    both = _stored(tmp_dir, "a.zip", _zip(("L_Pacientes_1.csv", PATIENTS + PERSON.format("P1")), ("L_Exames_1.csv", exams)))
+    people = _stored(tmp_dir, "b.zip", _zip(("L_Pacientes_2.csv", PATIENTS + PERSON.format("P1") + PERSON.format("P2"))))
+    files = lambda table: {f: os.stat(os.path.join(lake.hot(table), f)).st_mtime_ns for f in os.listdir(lake.hot(table))}
+    pipeline.run_lake(spark, both, lake)
+    exams_before, people_before = files("exames"), files("pacientes")
+    report = [tuple(r) for r in pipeline.run_lake(spark, people, lake).collect()]
+    assert files("exames") == exams_before and not files("pacientes").keys() & people_before.keys() - {"_SUCCESS", "._SUCCESS.crc"}
+    # A lake that curates everything anew comes to the same tables and report.
+    exams_again = _stored(tmp_dir, "c.zip", _zip(("L_Pacientes_2.csv", PATIENTS + PERSON.format("P1") + PERSON.format("P2")), ("L_Exames_1.csv", exams)))
+    assert report == [tuple(r) for r in pipeline.run_lake(spark, exams_again, fresh).collect()] == [("Sorologia", 2, 1)]
+    for path in (Lake.hot, Lake.rejected):
+        tables = [spark.read.parquet(path(each, "exames")).collect() for each in (lake, fresh)]
+        assert sorted(map(str, tables[0])) == sorted(map(str, tables[1]))
