@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lablake.operators.joins import written
+
 
 def position_by(
     df: DataFrame,
@@ -24,6 +26,31 @@ def position_by(
     return df.withColumn(name, F.row_number().over(w))
 
 
+def spread_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, total: str) -> DataFrame:
+    """Add a 1-based position by ``order`` within each group of ``keys``, and the group's ``total`` of rows.
+
+    For groups of any size: rows are dealt over tasks in ranges of keys and order,
+    placed inside their range, and moved on by the rows of the group's earlier
+    ranges, which a small table of counts tells. ``order`` must be a total order.
+    """
+    # Written first, as ranges are drawn from samples and a second reading may cut them elsewhere.
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = written(ranged, "ranged-rows")
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*keys, "_range").agg(F.count("*").alias("_rows")).select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys],
+        F.col("_range").alias("_at"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_earlier"),
+        F.sum("_rows").over(Window.partitionBy(*keys)).alias(total),
+    )
+    same = F.col("_range") == F.col("_at")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    inside = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    placed = ranged.withColumn("_inside", inside).join(written(counts, "range-counts"), same)
+    return placed.select(*df.columns, (F.col("_earlier") + F.col("_inside")).alias(name), total)
+
+
 def value_counts(
     df: DataFrame,
     key: str,

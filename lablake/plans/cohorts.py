@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lablake.functions import collection_date
+from lablake.operators.ranking import spread_positions
 from lablake.plans.clinical import JOIN_KEY, MASK_LABEL, YEAR_MASK
 from lablake.plans.curation import valid_exams, valid_patients
 from lablake.plans.patients import DETAIL_COLUMNS, PATIENT_LATEST_SNAPSHOT_SQL, latest_rows
@@ -92,9 +93,8 @@ def marker_course_after_positive(spark: SparkSession, tables_dir: str) -> DataFr
         .groupBy(JOIN_KEY, *marker, week.alias("semana"))
         .agg((F.sum("soma") / F.sum("n")).alias("valor"))
     )
-    # Ordered windows spill to disk, where a median aggregate would hold a group's values in memory.
-    group = Window.partitionBy(*marker, "semana")
-    placed = values.withColumns({"_n": F.count("*").over(group), "_at": F.row_number().over(group.orderBy("valor"))})
+    # A common marker has a value of nearly every patient in a week, so its median is found over many tasks.
+    placed = spread_positions(values, [*marker, "semana"], ["valor", JOIN_KEY], "_at", "_n")
     middle = F.col("_at").between(F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)
     return placed.groupBy(*marker, "semana").agg(
         F.count("*").alias("pacientes"),

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
 from lablake.functions import normalize_text
-from lablake.operators.learning import fit_vote, holdout_split, predict_vote, result_kind
+from lablake.operators.joins import written
+from lablake.operators.learning import feature_key, fit_vote, holdout_split, predict_vote, result_kind
 from lablake.plans.clinical import EXAMS
 from lablake.sources import read_table
 
@@ -55,16 +56,25 @@ def _accuracy(labelled: DataFrame, label: str, levels, out: str) -> DataFrame:
 
 
 def unit_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw exam row with its unit, filled by the learned model where it was NULL."""
+    """Every raw exam row with its unit, filled by the learned model where it was NULL.
+
+    Rows with a unit pass straight through. Of the others, each combination of
+    features is looked up in the model once, and the answers are joined back.
+    """
     exams = _typed(read_table(spark, tables_dir, EXAMS))
-    known = exams.where(F.col("DE_UNIDADE").isNotNull())
+    known, missing = (exams.where(c) for c in (F.col("DE_UNIDADE").isNotNull(), F.col("DE_UNIDADE").isNull()))
     model = fit_vote(known, "DE_UNIDADE", UNIT_LEVELS)
-    scored = predict_vote(exams, model, UNIT_LEVELS, "_unidade")
-    return scored.select(
-        *[c for c in exams.columns if c != "_tipo"],
-        F.coalesce("DE_UNIDADE", "_unidade").alias("DE_UNIDADE_INFERIDA"),
-        F.col("DE_UNIDADE").isNull().alias("inferida"),
-        F.when(F.col("DE_UNIDADE").isNull(), F.col("_unidade_confianca")).alias("confianca"),
+    features = UNIT_LEVELS[0]  # the most specific level has all of them
+    answers = predict_vote(missing.select(*features).distinct(), model, UNIT_LEVELS, "_unidade").select(
+        feature_key(features).alias("_combinacao"), "_unidade", F.col("_unidade_confianca").alias("_confianca")
+    )
+    filled = missing.withColumn("_combinacao", feature_key(features)).join(written(answers, "unit-answers"), "_combinacao")
+    columns = [c for c in exams.columns if c != "_tipo"]
+    whole = known.select(
+        *columns, F.col("DE_UNIDADE").alias("DE_UNIDADE_INFERIDA"), F.lit(False).alias("inferida"), F.lit(None).cast("double").alias("confianca")
+    )
+    return whole.unionByName(
+        filled.select(*columns, F.col("_unidade").alias("DE_UNIDADE_INFERIDA"), F.lit(True).alias("inferida"), F.col("_confianca").alias("confianca"))
     )
 
 

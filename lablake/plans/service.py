@@ -82,7 +82,7 @@ def publish_mart(
     """
     mart = enrich(exams, patients, as_of)
     schema: StructType = partitioned_schema(mart.schema, PARTITION_COLUMNS)
-    write_partitioned(mart, lake.mart, PARTITION_COLUMNS)
+    write_partitioned(mart, lake.mart, PARTITION_COLUMNS, find_by=JOIN_KEY)
     published = read_partitioned(spark, lake.mart, schema)
     write_table(state_slice(published), lake.extract, files=extract_files)
     extract = spark.read.schema(schema).parquet(lake.extract)
