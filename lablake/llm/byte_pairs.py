@@ -43,7 +43,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: A task forgets its words beyond this many, to bound its memory; they are then encoded anew.
 KNOWN_WORDS = 1_000_000
 #: Rows leave a task in batches of about so many bytes.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 _BORDER, _GONE = -1, -2
 
