@@ -20,21 +20,11 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BinaryType,
-    BooleanType,
-    DateType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
-from lablake.operators.joins import semi_join_keys
+from lablake.operators.joins import semi_join_keys, written
 from lablake.plans.clinical import EXAM_COLUMNS, PATIENT_COLUMNS
 from lablake.plans.layout import Lake
 from lablake.sinks import write_table
@@ -64,23 +54,12 @@ DELIVERIES = "entregas"
 FILES = "arquivos"
 KNOWN_LAYOUTS = {"pacientes": PATIENT_COLUMNS, "exames": EXAM_COLUMNS}
 
-HISTORY_SCHEMA = StructType(
-    [
-        StructField("origem_id", LongType()),
-        StructField("origem_nome", StringType()),
-        StructField("recebido", TimestampType()),
-        StructField("parte", IntegerType()),
-        StructField("membro", StringType()),
-        StructField("dados", BinaryType()),
-        StructField("linhas_antes", LongType()),
-        StructField("cabecalho", StringType()),
-        StructField("ultima", BooleanType()),
-        StructField("tamanho", LongType()),
-        StructField("sha256", StringType()),
-        StructField("DT_HISTORICO", DateType()),
-        StructField("lote", StringType()),
-    ]
+#: One row for each kept member; ``conteudo`` names its bytes.
+HISTORY_SCHEMA = (
+    "origem_id long, origem_nome string, recebido timestamp, membro string, tamanho long, sha256 string, conteudo string, "
+    "DT_HISTORICO date, lote string"
 )
+CONTENT_SCHEMA = "conteudo string, parte int, dados binary, lote string"
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -151,43 +130,71 @@ def archive_failures(
 
 
 def _latest_arrivals(history: DataFrame, *tie: str) -> DataFrame:
-    """The key of the copy to keep for each (day, member name)."""
+    """Of each (day, member name), the row that arrived last."""
+    row = F.struct(*[c for c in history.columns if c not in ("DT_HISTORICO", "membro")])
     return (
-        history.where("ultima")
-        .groupBy("DT_HISTORICO", "membro")
-        .agg(F.max(F.struct("recebido", "origem_id", *tie)).alias("_w"))
-        .select("DT_HISTORICO", "membro", "_w.origem_id", *[f"_w.{c}" for c in tie])
+        history.groupBy("DT_HISTORICO", "membro")
+        .agg(F.max_by(row, F.struct("recebido", "origem_id", *tie)).alias("_row"))
+        .select("DT_HISTORICO", "membro", "_row.*")
+        .select(*history.columns)
     )
 
 
+def _stored_content(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(CONTENT_SCHEMA).parquet(f"{path}/conteudo")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], CONTENT_SCHEMA)
+
+
 def write_history(chunks: DataFrame, path: str, run: str) -> None:
     """Add a run's members to the dated history, the latest arrival of each (day, member name).
 
-    Each run owns a folder per day, so running it again replaces what it wrote
-    and touches nothing else.
+    Bytes are stored once under their SHA-256, whichever run brought them first;
+    every arrival of the same bytes adds only a row that names them. Each run
+    owns its folders, so running it again replaces what it wrote and touches
+    nothing else.
     """
-    dated = chunks.withColumn("DT_HISTORICO", utc_date("recebido"))
-    kept = semi_join_keys(dated, _latest_arrivals(dated), ["DT_HISTORICO", "membro", "origem_id"])
+    spark = chunks.sparkSession
+    # A file read in ranges has no digest; its bytes are its own.
+    content = F.coalesce("sha256", F.concat_ws("-", F.lit(run), "origem_id", "ordem"))
+    members = chunks.where("ultima").select(
+        "origem_id", "origem_nome", "recebido", "membro", "tamanho", "sha256", content.alias("conteudo"), "ordem",
+        utc_date("recebido").alias("DT_HISTORICO"),
+    )
+    kept = written(_latest_arrivals(members), "history-members")
+    others = _stored_content(spark, path).where((F.col("lote") != run) & (F.col("parte") == 0)).select("conteudo")
+    first = kept.groupBy("conteudo").agg(F.min(F.struct("origem_id", "ordem")).alias("_of")).join(others, "conteudo", "left_anti")
+    new = written(first.select("conteudo", "_of.*"), "new-content")
+    write_table(chunks.join(new, ["origem_id", "ordem"]).select("conteudo", "parte", "dados"), f"{path}/conteudo/lote={run}")
     (
-        kept.withColumn("lote", F.lit(run))
-        .select(*[f.name for f in HISTORY_SCHEMA.fields])
+        kept.drop("ordem").withColumn("lote", F.lit(run))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy("DT_HISTORICO", "lote")
-        .parquet(path)
+        .parquet(f"{path}/membros")
     )
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The chunks of every kept member: of all runs, the latest arrival of each (day, member name)."""
-    history = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    return semi_join_keys(history, _latest_arrivals(history, "lote"), ["DT_HISTORICO", "membro", "origem_id", "lote"])
+    """The kept members: of all runs, the latest arrival of each (day, member name)."""
+    return _latest_arrivals(spark.read.schema(HISTORY_SCHEMA).parquet(f"{path}/membros"), "lote")
+
+
+def history_content(spark: SparkSession, path: str) -> DataFrame:
+    """(conteudo, parte, dados): the exact bytes behind history rows, in parts to be put together in order."""
+    stored = _stored_content(spark, path)
+    # Two runs at the same time may both have stored the same bytes.
+    owner = stored.where("parte = 0").groupBy("conteudo").agg(F.min("lote").alias("lote"))
+    return stored.join(written(owner, "content-owners"), ["conteudo", "lote"]).select("conteudo", "parte", "dados")
 
 
 def history_summary(history: DataFrame, id_name: str, name_name: str) -> DataFrame:
     """One row per kept member: day, name, origin, size and SHA-256 of its bytes."""
-    return history.where("ultima").select(
+    return history.select(
         "DT_HISTORICO",
         "membro",
         F.col("origem_nome").alias(name_name),

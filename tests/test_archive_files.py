@@ -191,3 +191,22 @@ def test_only_changed_tables_are_curated_again(spark, tmp_dir):
     for path in (Lake.hot, Lake.rejected):
         tables = [spark.read.parquet(path(each, "exames")).collect() for each in (lake, fresh)]
         assert sorted(map(str, tables[0])) == sorted(map(str, tables[1]))
+
+
+def test_bytes_sent_again_are_kept_once(spark, tmp_dir):
+    lake, path = Lake(tmp_dir), os.path.join(tmp_dir, "history", "remessas")
+    exams, other = EXAMS + EXAM.format("P1", 1) * 40, EXAMS + EXAM.format("P2", 2)
+    sent = [("a.zip", [("L_Exames_1.csv", exams), ("copia.txt", exams)]), ("b.zip", [("L_Exames_2.csv", exams)]), ("c.zip", [("L_Exames_1.csv", other)])]
+    for number, (name, members) in enumerate(sent):
+        archive = [(number, name, NOON + dt.timedelta(days=number), bytearray(_zip(*members)))]
+        for _ in range(2):  # a run that is repeated changes nothing
+            ingestion.ingest_archives(spark, spark.createDataFrame(archive, TABLE), lake, chunk_bytes=200, run=f"carga-{number}")
+    rows = {(r.origem_id, r.membro): r.conteudo for r in ingestion.read_history(spark, path).collect()}
+    assert list(map(len, (rows, set(rows.values())))) == [4, 2]
+    parts = {}
+    for r in ingestion.history_content(spark, path).orderBy("conteudo", "parte").collect():
+        parts[r.conteudo] = parts.get(r.conteudo, b"") + r.dados
+    assert {key: parts[content].decode() for key, content in rows.items()} == {
+        (i, member): text for i, (_, members) in enumerate(sent) for member, text in members
+    }
+    assert spark.read.parquet(os.path.join(path, "conteudo", "lote=carga-1")).isEmpty()
