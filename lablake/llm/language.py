@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from lablake.llm.order import stored
 from lablake.llm.url_filters import address
+from lablake.llm.words import page_text
 from lablake.sources.shipping import ship_package
 from lablake.sources.tables import read_table
 
@@ -201,12 +202,6 @@ def keep_known_languages(docs: DataFrame, wanted: list[str] | None = None) -> Da
     return docs.where(letters > 0).join(rejected, (row == F.col("_rejected")) & (letters < 0.5), "left_anti")
 
 
-def page_text(html: Column) -> Column:
-    """The visible text of a page, roughly: without scripts, styles, tags and entities."""
-    visible = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>", " ")
-    return F.regexp_replace(visible, r"<[^>]*>|&#?\w+;", " ")
-
-
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every page, from its text, its declared language and its address."""
     pages = read_table(spark, tables_dir, "pages").select(

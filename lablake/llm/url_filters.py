@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lablake.llm.bloom import BloomFilter
 from lablake.llm.order import stored
+from lablake.llm.words import WORD_CHAR, page_text
 from lablake.sources.tables import read_table
 
 #: Rules on host and path. The longest that fits decides.
@@ -29,8 +30,10 @@ RULES = {
     "org/fr/": "allow",
 }
 
-#: Parts of a host name that mark sites unfit for training text.
-UNWANTED_NAMES = ["ads", "adult", "bets", "casino", "pills", "porn", "spam"]
+#: A page with fewer words than this has no running text.
+LEAST_WORDS = 20
+#: A host is judged by its pages from this many on.
+LEAST_PAGES = 5
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -78,19 +81,30 @@ class BloomCascade:
         return F.when(key.isNull(), False).otherwise(answer)
 
 
-def unwanted_hosts(hosts: DataFrame) -> DataFrame:
-    """The hosts whose name has one of the unwanted parts."""
-    parts = F.split("key", r"[.\-]")
-    return hosts.where(F.arrays_overlap(parts, F.array(*[F.lit(n) for n in UNWANTED_NAMES])))
+def hosts_without_text(pages: DataFrame) -> DataFrame:
+    """The hosts, as ``key``, most of whose pages have no running text; ``pages`` has host and html."""
+    words = F.regexp_count(page_text(F.coalesce("html", F.lit(""))), F.lit(WORD_CHAR + "+"))
+    hosts = pages.groupBy(F.col("host").alias("key")).agg(F.count("*").alias("pages"), F.count_if(words < LEAST_WORDS).alias("bare"))
+    return hosts.where((F.col("pages") >= LEAST_PAGES) & (2 * F.col("bare") > F.col("pages")) & (F.col("key") != "")).select("key")
 
 
-def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge every page's address by rule, or else by whether its host is listed as unwanted."""
-    pages = read_table(spark, tables_dir, "pages").select("page_id", address(F.col("url")).alias("at"))
-    pages = pages.select("page_id", "at.host", "at.path")
+def judge(pages: DataFrame, listed: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+    """Replace ``at``, a page's :func:`address`, by host, path, rule and verdict.
+
+    The longest rule that fits decides; without one, pages on a host of
+    ``listed`` (one column ``key``) are blocked.
+    """
+    pages = pages.select(*[c for c in pages.columns if c != "at"], "at.host", "at.path")
     hosts = stored(pages.select(F.col("host").alias("key")).distinct(), "hosts")
-    cascade = BloomCascade(hosts, unwanted_hosts(hosts))
-    ruled = pages.withColumn("rule", longest_rule(F.col("host"), F.col("path"), RULES))
-    by_rule = F.create_map(*[F.lit(x) for pair in RULES.items() for x in pair])
+    cascade = BloomCascade(hosts, listed)
+    ruled = pages.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
+    by_rule = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     by_list = F.when(cascade.contains(F.col("host")), "block").otherwise("allow")
     return ruled.withColumn("verdict", F.when(F.col("rule").isNull(), by_list).otherwise(by_rule[F.col("rule")]))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every page's address by rule, or else by whether its host mostly serves pages without text."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "html", address(F.col("url")).alias("at"))
+    bare = hosts_without_text(pages.select("at.host", "html"))
+    return judge(pages.select("page_id", "at"), bare)
