@@ -331,12 +331,17 @@ def collocations(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
         )))).alias("phrase"),
     ).groupBy("lang", "phrase").agg(F.max("a").alias("_longer"))
     covered = F.col("_longer").cast("decimal(19,0)") * 100 >= F.col("a").cast("decimal(19,0)") * mining.covered_percent
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The best of each share of a language's phrases first, so that no task ranks them all.
+    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    share = F.pmod(F.xxhash64("phrase"), F.lit(shares))
     return (
         worst.join(inner, ["lang", "phrase"], "left")
         .where(~F.coalesce(covered, F.lit(False)))
         .select("lang", "phrase", "a", "_cut.l", "_cut.r", "_cut.score")
-        .withColumn("rank", F.row_number().over(best))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order)))
+        .where(F.col("rank") <= mining.most)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
         .where(F.col("rank") <= mining.most)
         .join(totals, "lang")
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
