@@ -36,8 +36,8 @@ from lablake.sources.tables import read_table
 ship_package()
 
 #: Tasks read texts in stretches of about so many bytes, and hand on counts of about so many runs at a time.
-STRETCH_BYTES = 32 << 20
-RUNS_AT_ONCE = 8 << 20
+STRETCH_BYTES = 8 << 20
+RUNS_AT_ONCE = 4 << 20
 
 BLANKS = b" \t"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
