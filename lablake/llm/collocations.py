@@ -36,8 +36,8 @@ from lablake.sources.tables import read_table
 ship_package()
 
 #: Tasks read texts in stretches of about so many bytes, and hand on counts of about so many runs at a time.
-STRETCH_BYTES = 8 << 20
-RUNS_AT_ONCE = 4 << 20
+STRETCH_BYTES = 4 << 20
+RUNS_AT_ONCE = 2 << 20
 
 BLANKS = b" \t"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -116,6 +116,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
             before = sizes[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(sizes, before + STRETCH_BYTES, side="right")))
             yield _split(*(c.slice(start, stop - start) for c in batch.columns))
+            pa.default_memory_pool().release_unused()
             start = stop
 
 
@@ -202,26 +203,26 @@ def mark_frequent(docs: DataFrame, lengths: range, mining: Mining, partitions: i
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
 
-        def counted() -> pa.RecordBatch:
+        def counted() -> Iterator[pa.RecordBatch]:
             keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
             waiting.clear()
             part = (keys >> np.uint64(shift)).astype(np.int64) if partitions > 1 else np.zeros(len(keys), np.int64)
             edges = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(keys) else np.zeros(0, int)
             spans = list(zip(edges, [*edges[1:], len(keys)]))
-            # Before the counts of a partition go rows that only tell how much is to come.
-            rows = [(int(part[a]), int(counts[a:b].sum()), None, None) for a, b in spans]
-            rows += [(int(part[a]), 0, keys[a:b].tobytes(), counts[a:b].astype("<u4").tobytes()) for a, b in spans]
-            columns = zip(*rows) if rows else ([], [], [], [])
-            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["part", "mass", "keys", "counts"])
+            kinds = {"part": pa.int64(), "mass": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
+            for a, b in spans:
+                # A row that only tells how much is to come; it is sorted before the counts themselves.
+                ahead = {"part": int(part[a]), "mass": int(counts[a:b].sum())}
+                found = {"part": int(part[a]), "mass": 0, "keys": keys[a:b].tobytes(), "counts": counts[a:b].astype("<u4").tobytes()}
+                yield pa.RecordBatch.from_pylist([ahead, found], schema=pa.schema(kinds))
 
         for words in _stretches(batches):
             for run in runs(words):
                 waiting.append(run)
                 if sum(map(len, waiting)) >= RUNS_AT_ONCE:
-                    yield counted()
+                    yield from counted()
         if waiting:
-            yield counted()
+            yield from counted()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def marks(part: int, summary: Summary) -> pa.RecordBatch:
