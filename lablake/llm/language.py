@@ -9,19 +9,23 @@ Four kinds of evidence are multiplied, as in Bayes' rule:
   on its site, and the site on its suffix. A page's own vote is left out.
 
 The trigram model is learned from a bounded sample of texts with a declared
-language (``SAMPLE`` for each of the ``MOST_LANGUAGES`` declared most often);
-all counts behind the priors cover every row.
+language (``SAMPLE`` for each, and every declared language takes part); all
+counts behind the priors cover every row. The model is sparse: it holds at most
+``MODEL_TRIGRAMS`` entries a language, and a text carries on only the languages
+that the other evidence could still make the likeliest.
 One more candidate, ``und``, stands for text that is like no known language.
 
 Odd rows: a text without letters says nothing, so the other evidence decides;
 with none of it either, the language is ``und``. A null host or declaration is
-missing evidence. Repeated rows are judged alike, and an empty table gives no
-rows.
+missing evidence. Codes of two and three letters for one language (``en`` and
+``eng``) are the same. Repeated rows are judged alike, very long texts are read
+whole, other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +41,8 @@ from lablake.sources.tables import read_table
 ship_package()
 
 SAMPLE = 1000
-MOST_LANGUAGES = 200
+#: The most frequent trigrams of a language that its model knows one by one.
+MODEL_TRIGRAMS = 1 << 14
 UNKNOWN = "und"
 CODES = 1 << 16
 #: Trigrams overlap, so they count as evidence only in part.
@@ -46,9 +51,17 @@ TEXT_WEIGHT = 0.3
 DECLARED_RIGHT = 0.9
 #: Pages that a level's parent counts for.
 SMOOTHING = 5.0
+#: No prior is taken to be lower.
+LEAST_PRIOR = 1e-9
 #: A text like none of the languages spreads its trigrams over about so many.
 FLAT_TRIGRAMS = 20_000
 
+#: Three-letter codes from the English names of languages, beside those from their own names.
+ENGLISH_CODES = {
+    "alb": "sq", "arm": "hy", "baq": "eu", "bur": "my", "chi": "zh", "cze": "cs", "dut": "nl", "fre": "fr", "geo": "ka", "ger": "de",
+    "gre": "el", "ice": "is", "mac": "mk", "mao": "mi", "may": "ms", "per": "fa", "rum": "ro", "slo": "sk", "tib": "bo", "wel": "cy",
+}
+
 _FOLD = np.full(256, 32, np.uint32)
 _FOLD[128:] = np.arange(128, 256)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
@@ -63,81 +76,112 @@ def trigram_codes(text: str | None) -> np.ndarray:
     return code[(data[1:-1] != 32)]
 
 
-def learn_trigrams(texts: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log probability of each trigram code in each; from ``id``, ``text`` and ``declared``."""
+@dataclass(frozen=True)
+class TrigramModel:
+    """Log probabilities of trigram codes in each language, stored only where a language has the code."""
+
+    languages: list[str]
+    #: Where the entries of each code start; one more marks the end.
+    starts: np.ndarray
+    #: The language of each entry, and how far the code's log probability there lies above ``unseen``.
+    language: np.ndarray
+    gain: np.ndarray
+    #: Each language's log probability of a code that it lacks.
+    unseen: np.ndarray
+
+    def likelihoods(self, text: str | None) -> np.ndarray:
+        """Log likelihood of the text in each language and, last, as text of no known language."""
+        codes = trigram_codes(text)
+        found = len(codes) * self.unseen
+        for at in range(0, len(codes), 4096):
+            some = codes[at : at + 4096]
+            first, n = self.starts[some], self.starts[some + 1] - self.starts[some]
+            entries = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            found += np.bincount(self.language[entries], self.gain[entries], len(found))
+        return np.append(found, -len(codes) * np.log(FLAT_TRIGRAMS))
+
+
+def learn_trigrams(texts: DataFrame, sample: int = SAMPLE) -> TrigramModel:
+    """The trigram model of all declared languages; from ``id``, ``text`` and ``declared``."""
     told = texts.where(F.col("declared") != UNKNOWN)
-    sizes = told.groupBy("declared").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "declared").limit(MOST_LANGUAGES).collect()
-    if not sizes:
-        return [], np.empty((0, CODES), np.float32)
-    # Only about twice the sample of each language is shuffled, however large the corpus is.
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["declared"], 2.0 * sample / r["n"])])
+    # A language code has two or three letters, so this table has 18,252 rows at most.
+    sizes = told.groupBy(F.col("declared").alias("_code")).agg(F.count("*").alias("_size"))
     lot = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     order = Window.partitionBy("declared").orderBy(F.xxhash64("id"), "id")
-    chosen = told.where(lot < share[F.col("declared")]).withColumn("place", F.row_number().over(order))
+    # Only about twice the sample of each language is shuffled, however large the corpus is.
+    chosen = told.join(F.broadcast(sizes), F.col("declared") == F.col("_code")).where(lot * F.col("_size") < 2 * sample)
+    chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages = np.array(batch.column(0).to_pylist(), dtype=object)
-            for language in set(languages):
-                codes = [trigram_codes(batch.column(1)[int(i)].as_py()) for i in np.flatnonzero(languages == language)]
-                found = np.bincount(np.concatenate(codes), minlength=CODES)
-                at = np.flatnonzero(found)
-                yield pa.record_batch({"language": [language] * len(at), "code": at.astype(np.int32), "n": found[at]})
-
-    counted = chosen.where(F.col("place") <= sample).select("declared", "text")
-    counted = counted.mapInArrow(count, "language string, code int, n bigint").groupBy("language", "code").agg(F.sum("n").alias("n"))
-    rows = counted.toPandas()  # at most 65,536 codes for each language
-    languages = sorted(rows["language"].unique())
-    table = np.full((len(languages), CODES), 0.5)
-    table[[languages.index(x) for x in rows["language"]], rows["code"]] += rows["n"]
-    return languages, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
-
-
-def _text_evidence(texts: DataFrame, languages: list[str], table: np.ndarray) -> DataFrame:
-    """Replace ``text`` by ``likelihood``: its log likelihood in each language and as unknown text."""
+            names = np.array(batch.column(0).to_pylist(), dtype=object)
+            for name in set(names):
+                codes = [trigram_codes(batch.column(1)[int(i)].as_py()) for i in np.flatnonzero(names == name)]
+                at, n = np.unique(np.concatenate(codes), return_counts=True)
+                yield pa.record_batch({"language": [name] * len(at), "code": at.astype(np.int32), "n": n})
+
+    counted = chosen.select("declared", "text").mapInArrow(count, "language string, code int, n bigint")
+    counted = counted.groupBy("language", "code").agg(F.sum("n").alias("n"))
+    within = Window.partitionBy("language")
+    counted = counted.withColumns({"total": F.sum("n").over(within), "rank": F.row_number().over(within.orderBy(F.desc("n"), "code"))})
+    rows = counted.where(F.col("rank") <= MODEL_TRIGRAMS).orderBy("code", "language").select("language", "code", "n", "total").toArrow()
+    names = rows.column("language").combine_chunks().dictionary_encode()
+    code, n, total = (rows.column(c).to_numpy() for c in ("code", "n", "total"))
+    # Half a count for each code that a language lacks.
+    language, every = names.indices.to_numpy().astype(np.int32), np.zeros(len(names.dictionary))
+    every[language] = total + CODES / 2
+    starts = np.searchsorted(code, np.arange(CODES + 1))
+    return TrigramModel(names.dictionary.to_pylist(), starts, language, np.log(2 * n + 1).astype(np.float32), np.log(0.5 / every))
+
+
+def _text_evidence(texts: DataFrame, model: TrigramModel) -> DataFrame:
+    """Replace ``text`` by ``vote``, its likeliest language, and ``candidates`` with their evidence from the text.
+
+    Left out are languages so unlike the text that no other evidence could make
+    up for it; all of them together have less than a billionth of the probability.
+    """
+    n = len(model.languages) + 1
+    margin = np.log(n * DECLARED_RIGHT / (1 - DECLARED_RIGHT) / LEAST_PRIOR) + np.log(n * 1e9)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_code = np.ascontiguousarray(table.T)
         for batch in batches:
-            found = []
+            votes, kept, weights = [], [np.empty(0, np.int64)], [np.empty(0)]
             for text in batch.column("text"):
-                codes = trigram_codes(text.as_py())
-                known = np.zeros(len(languages))
-                for at in range(0, len(codes), 1 << 16):
-                    known += by_code[codes[at : at + (1 << 16)]].sum(axis=0, dtype=np.float64)
-                found.append([*known.tolist(), -len(codes) * float(np.log(FLAT_TRIGRAMS))])
-            rest = batch.drop_columns(["text"])
-            yield rest.append_column("likelihood", pa.array(found, pa.list_(pa.float64())))
+                found = TEXT_WEIGHT * model.likelihoods(text.as_py())
+                votes.append(int(found.argmax()))
+                kept.append(np.flatnonzero(found >= found.max() - margin))
+                weights.append(found[kept[-1]])
+            ends = pa.array(np.cumsum([len(k) for k in kept]), pa.int32())
+            fields = [pa.array(np.concatenate(kept), pa.int32()), pa.array(np.concatenate(weights), pa.float64())]
+            candidates = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, ["language", "weight"]))
+            rest = batch.drop_columns(["text"]).append_column("vote", pa.array(votes, pa.int32()))
+            yield rest.append_column("candidates", candidates)
 
     fields = ", ".join(f"{c} {t}" for c, t in texts.dtypes if c != "text")
-    return texts.mapInArrow(weigh, f"{fields}, likelihood array<double>")
-
+    return texts.mapInArrow(weigh, f"{fields}, vote int, candidates array<struct<language: int, weight: double>>")
 
-def _best(scores: Column) -> Column:
-    """Index of the first highest entry."""
-    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
+def _host_votes(votes: DataFrame) -> DataFrame:
+    """For each host, the votes per language of its pages, its site's and its suffix's, as maps, with their totals."""
+    levels = ["suffix", "site", "host"]
+    counts = stored(votes.groupBy(*levels, "vote").agg(F.count("*").alias("n")), "host-votes")
+    found = None
+    for i, level in enumerate(levels, 1):
+        keys = levels[:i]
+        by_vote = counts.groupBy(*keys, "vote").agg(F.sum("n").alias("n"))
+        entries = F.map_from_entries(F.collect_list(F.struct("vote", "n")))
+        maps = by_vote.groupBy(*keys).agg(entries.alias(f"n_{level}"), F.sum("n").alias(f"all_{level}"))
+        found = maps if found is None else maps.join(found, keys[:-1])
+    return found.drop("suffix", "site")
 
-def _smoothed_priors(votes: DataFrame, n: int) -> DataFrame:
-    """Votes of each host, with its prior parts from site, suffix and the whole table."""
-    arrays = lambda column: F.array(*[F.sum(F.get(column, F.lit(i))).cast("double") for i in range(n)])
-    one = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: (i == F.col("vote")).cast("int"))
-    hosts = stored(votes.withColumn("one", one).groupBy("suffix", "site", "host").agg(arrays("one").alias("n_host")), "host-votes")
-    sites = hosts.groupBy("suffix", "site").agg(arrays("n_host").alias("n_site"))
-    suffixes = sites.groupBy("suffix").agg(arrays("n_site").alias("n_suffix"))
-    whole = suffixes.agg(arrays("n_suffix")).first()[0] or [0.0] * n
-    start = [(v or 0.0) + 1.0 for v in whole]
-    prior = F.array(*[F.lit(v / sum(start)) for v in start])
-    total = lambda counts: F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-    mix = lambda counts, above: F.zip_with(counts, above, lambda c, p: (c + SMOOTHING * p) / (total(counts) + SMOOTHING))
-    suffixes = suffixes.withColumn("p_suffix", mix(F.col("n_suffix"), prior)).drop("n_suffix")
-    sites = sites.join(suffixes, "suffix").withColumn("p_site", mix(F.col("n_site"), F.col("p_suffix")))
-    return hosts.join(sites.select("suffix", "site", "p_site"), ["suffix", "site"]).select("host", "n_host", "p_site")
 
-
-def _declared_code(declared: Column) -> Column:
-    """The language code of a declaration, or null if it holds none."""
-    return F.nullif(F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})(?:[-_].*)?\s*$", 1)), F.lit(""))
+def _declared_code(spark: SparkSession, declared: Column) -> Column:
+    """The language code of a declaration, with two letters where the language has such a code; null if it holds none."""
+    locale = spark.sparkContext._jvm.java.util.Locale
+    short = {locale(code).getISO3Language(): code for code in locale.getISOLanguages()} | ENGLISH_CODES
+    code = F.nullif(F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})(?:[-_].*)?\s*$", 1)), F.lit(""))
+    same = F.create_map(*[F.lit(x) for pair in short.items() for x in pair])
+    return F.coalesce(F.when(F.length(code) == 3, same[code]), code)
 
 
 def identify(texts: DataFrame) -> DataFrame:
@@ -149,32 +193,38 @@ def identify(texts: DataFrame) -> DataFrame:
     texts = texts.select(
         "id",
         F.col("text").cast("string").alias("text"),
-        _declared_code(F.col("declared")).alias("declared"),
+        _declared_code(texts.sparkSession, F.col("declared")).alias("declared"),
         F.coalesce("host", F.lit("")).alias("host"),
         F.coalesce(F.element_at(parts, -1), F.lit("")).alias("suffix"),
         F.coalesce(F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), "."), F.lit("")).alias("site"),
     )
-    languages, table = learn_trigrams(texts)
-    names = [*languages, UNKNOWN]
-    read = stored(_text_evidence(texts, languages, table).withColumn("vote", _best(F.col("likelihood"))), "text-evidence")
-    priors = _smoothed_priors(read, len(names)).withColumnRenamed("host", "of")
-    declared = F.array_position(F.array(*[F.lit(x) for x in names]), F.col("declared")) - 1
-
-    def evidence(i: Column) -> Column:
-        own = (i == F.col("vote")).cast("double")  # its own vote is no evidence
-        others = F.aggregate("n_host", F.lit(0.0), lambda a, b: a + b) - 1
-        prior = (F.get(F.col("n_host"), i) - own + SMOOTHING * F.get(F.col("p_site"), i)) / (others + SMOOTHING)
+    model = learn_trigrams(texts)
+    names = [*model.languages, UNKNOWN]
+    read = stored(_text_evidence(texts, model), "text-evidence")
+    whole = dict(read.groupBy("vote").count().collect())  # one row for each language
+    start = [whole.get(i, 0) + 1.0 for i in range(len(names))]
+    start = F.lit([n / sum(start) for n in start])
+    declared = F.array_position(F.lit(names), F.col("declared")) - 1
+
+    def evidence(candidate: Column) -> Column:
+        i = candidate["language"]
+        prior = F.get(start, i)
+        for level in ("suffix", "site", "host"):
+            own = (i == F.col("vote")).cast("int") if level == "host" else F.lit(0)  # its own vote is no evidence
+            others = F.col(f"all_{level}") - (1 if level == "host" else 0)
+            prior = (F.coalesce(F.col(f"n_{level}")[i], F.lit(0)) - own + SMOOTHING * prior) / (others + SMOOTHING)
         told = F.when(F.coalesce(declared, F.lit(-1)) < 0, 1.0).when(declared == i, DECLARED_RIGHT)
         told = told.otherwise((1 - DECLARED_RIGHT) / max(1, len(names) - 1))
-        return TEXT_WEIGHT * F.get(F.col("likelihood"), i) + F.log(told) + F.log(F.greatest(prior, F.lit(1e-9)))
-
-    joined = read.join(priors, F.col("host") == F.col("of"))
-    joined = joined.withColumn("evidence", F.array(*[evidence(F.lit(i)) for i in range(len(names))]))
-    top = F.array_max("evidence")
-    share = F.lit(1.0) / F.aggregate("evidence", F.lit(0.0), lambda a, e: a + F.exp(e - top))
-    name = lambda i: F.get(F.array(*[F.lit(x) for x in names]), i)
+        total = candidate["weight"] + F.log(told) + F.log(F.greatest(prior, F.lit(LEAST_PRIOR)))
+        return F.struct(total.alias("total"), (-i).alias("place"))
+
+    votes = _host_votes(read).withColumnRenamed("host", "of")
+    joined = read.join(votes, F.col("host") == F.col("of")).withColumn("evidence", F.transform("candidates", evidence))
+    joined = joined.withColumn("best", F.array_max("evidence"))
+    share = F.lit(1.0) / F.aggregate("evidence", F.lit(0.0), lambda a, e: a + F.exp(e["total"] - F.col("best.total")))
+    name = lambda i: F.get(F.lit(names), i)
     return joined.select(
-        "id", name(_best(F.col("evidence"))).alias("language"), share.alias("probability"), name(F.col("vote")).alias("text_language"), "declared"
+        "id", name(-F.col("best.place")).alias("language"), share.alias("probability"), name(F.col("vote")).alias("text_language"), "declared"
     )
 
 

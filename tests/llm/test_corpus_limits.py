@@ -24,6 +24,29 @@ def test_clean_texts_stay_whatever_language_is_declared(spark, declared):
     assert kept >= {*range(40), *range(100, 110)} and not kept & {*range(200, 205)}
 
 
+def _made_up_text(number, seed):
+    """Words of a made-up language; each number has its own stems and endings."""
+    rng = np.random.default_rng(number)
+    letters = rng.permutation(list("abcdefghijklmnopqrstuvwxyz"))[:9]
+    words = ["".join(rng.choice(letters, rng.integers(3, 8))) for _ in range(40)]
+    return " ".join(np.random.default_rng(seed).choice(words, 60))
+
+
+def test_every_declared_language_is_known(spark):
+    # Codes from qaa to qtz are reserved for private use.
+    codes = ["q" + a + b for a, b in itertools.product("abcdefghijklmnopqrst", repeat=2)][:300]
+    rows = [(i * 10 + k, _made_up_text(i, i * 10 + k), code if k < 4 else None, None) for i, code in enumerate(codes) for k in range(5)]
+    found = language.identify(spark.createDataFrame(rows, "id long, text string, declared string, host string")).collect()
+    assert len(found) == 1500 and all(r.language == codes[r.id // 10] for r in found)
+
+
+def test_two_codes_of_one_language_are_the_same(spark):
+    codes = ["en", "eng", "EN-gb", "de", "deu", "ger"]
+    rows = [(i, (ENGLISH if i % 6 < 3 else GERMAN) * 3, codes[i % 6], "a.org") for i in range(60)]
+    found = language.identify(spark.createDataFrame(rows, "id long, text string, declared string, host string")).collect()
+    assert all(r.language == r.declared == ("en" if r.id % 6 < 3 else "de") for r in found)
+
+
 def test_short_texts_fill_sequences(spark):
     docs = spark.range(5120).selectExpr("id AS doc_id", "'one' AS text").coalesce(1)
     rows = example_packing.pack_documents(docs, vocabulary_json()).select("sequence_id").distinct()
