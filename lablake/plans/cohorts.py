@@ -130,15 +130,15 @@ _DAY = (
     "THEN TRY_CAST(substr(DT_COLETA, 7, 4) || '-' || substr(DT_COLETA, 4, 2) || '-' || substr(DT_COLETA, 1, 2) AS DATE) "
     "WHEN regexp_matches(DT_COLETA, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(DT_COLETA AS DATE) END"
 )
-_DATED_SQL = f"SELECT * FROM (SELECT *, {_DAY} AS dia FROM ({VALID_EXAMS_SQL})) WHERE dia IS NOT NULL"
-_CASES_SQL = f"""
-SELECT ID_PACIENTE, min(dia) AS caso FROM ({_DATED_SQL})
+DATED_EXAMS_SQL = f"SELECT * FROM (SELECT *, {_DAY} AS dia FROM ({VALID_EXAMS_SQL})) WHERE dia IS NOT NULL"
+CASES_SQL = f"""
+SELECT ID_PACIENTE, min(dia) AS caso FROM ({DATED_EXAMS_SQL})
 WHERE DE_ANALITO = '{VIRUS_TEST}' AND regexp_replace(DE_RESULTADO, '\\.$', '') IN ('detectado', 'reagente', 'positivo')
 GROUP BY ID_PACIENTE
 """
 
 CARE_EPISODES_SQL = f"""
-WITH d AS (SELECT ID_PACIENTE, DE_ORIGEM, dia FROM ({_DATED_SQL})),
+WITH d AS (SELECT ID_PACIENTE, DE_ORIGEM, dia FROM ({DATED_EXAMS_SQL})),
 s AS (SELECT ID_PACIENTE, dia, coalesce(dia - lag(dia) OVER (PARTITION BY ID_PACIENTE ORDER BY dia) > 14, true) AS novo
       FROM (SELECT DISTINCT ID_PACIENTE, dia FROM d)),
 e AS (SELECT ID_PACIENTE, dia, sum(novo::INT) OVER (PARTITION BY ID_PACIENTE ORDER BY dia)::INT AS episodio FROM s)
@@ -149,7 +149,7 @@ FROM d JOIN e USING (ID_PACIENTE, dia) GROUP BY ID_PACIENTE, episodio
 """
 
 EPIDEMIC_CURVE_BY_STATE_SQL = f"""
-WITH c AS (SELECT CD_UF, caso FROM ({_CASES_SQL}) JOIN ({PATIENT_LATEST_SNAPSHOT_SQL}) USING (ID_PACIENTE)),
+WITH c AS (SELECT CD_UF, caso FROM ({CASES_SQL}) JOIN ({PATIENT_LATEST_SNAPSHOT_SQL}) USING (ID_PACIENTE)),
 days AS (SELECT unnest(generate_series(min(caso), max(caso), INTERVAL 1 DAY))::DATE AS dia FROM c),
 n AS (SELECT s.CD_UF, days.dia,
              (SELECT count(*) FROM c WHERE c.CD_UF IS NOT DISTINCT FROM s.CD_UF AND c.caso = days.dia) AS casos
@@ -162,7 +162,7 @@ FROM n
 MARKER_COURSE_AFTER_POSITIVE_SQL = f"""
 WITH v AS (
   SELECT ID_PACIENTE, DE_ANALITO, DE_UNIDADE, floor((dia - caso) / 7)::INT AS semana, avg({number_sql('DE_RESULTADO')}) AS valor
-  FROM ({_DATED_SQL}) JOIN ({_CASES_SQL}) USING (ID_PACIENTE)
+  FROM ({DATED_EXAMS_SQL}) JOIN ({CASES_SQL}) USING (ID_PACIENTE)
   WHERE {number_sql('DE_RESULTADO')} IS NOT NULL GROUP BY ALL)
 SELECT DE_ANALITO, DE_UNIDADE, semana, count(*) AS pacientes, avg(valor) AS media, median(valor) AS mediana
 FROM v GROUP BY DE_ANALITO, DE_UNIDADE, semana

@@ -2,7 +2,8 @@
 
 import pytest
 
-from lablake.plans import cohorts, patients, profiles
+from lablake.plans import cohorts, patients, profiles, studies
+from lablake.streaming import notifications
 from tests.oracle import assert_same
 
 CASES = {
@@ -43,6 +44,10 @@ CASES = {
     "marker_course_after_positive": (cohorts.marker_course_after_positive, cohorts.MARKER_COURSE_AFTER_POSITIVE_SQL),
     "release_patients": (cohorts.release_patients, cohorts.RELEASE_PATIENTS_SQL),
     "result_turnaround_outliers": (profiles.result_turnaround_outliers, profiles.RESULT_TURNAROUND_OUTLIERS_SQL),
+    "time_to_intensive_care": (studies.time_to_intensive_care, studies.TIME_TO_INTENSIVE_CARE_SQL),
+    "lab_control_chart": (studies.lab_control_chart, studies.LAB_CONTROL_CHART_SQL),
+    "marker_panel": (studies.marker_panel, studies.MARKER_PANEL_SQL),
+    "stream_case_notifications": (notifications.stream_case_notifications, notifications.STREAM_CASE_NOTIFICATIONS_SQL),
     "history_replay_by_day": (patients.history_replay_by_day, patients.HISTORY_REPLAY_BY_DAY_SQL),
 }
 
