@@ -6,9 +6,11 @@
 2. Texts that share a band key are compared with the first text under that key
    by their minima. If that one turns any away, the others under the key are
    compared with each other too. Those that are roughly alike form families.
-3. Inside a family, all full sets are compared exactly. Large families are cut
-   into blocks, and each pair of blocks is one task, so no task grows with a
-   family. Only links that connect something new leave a task.
+3. Inside a family, full sets are compared exactly. Large families are cut into
+   blocks, one task each. A few of a family's texts, its guides, go to every
+   block and join the copies of all blocks. How far each text is from the
+   guides tells which links may still be missing; only the texts of such links
+   are compared again, block by block. Step 2 treats large keys likewise.
 4. Connected components of these links are the groups of near duplicates; the
    smallest id of each is kept.
 
@@ -28,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lablake.llm.bloom import BloomFilter
@@ -57,6 +59,8 @@ class Likeness:
     #: Shingles and documents that a block of a family may hold.
     block_shingles: int = 400_000
     block_documents: int = 2048
+    #: Texts of a large family or key that every block of it also gets.
+    guides: int = 8
 
 
 def _marks(docs: DataFrame, like: Likeness) -> DataFrame:
@@ -117,18 +121,39 @@ def _among_others(under: DataFrame, shares: DataFrame, minima: DataFrame, like:
     keys = others.groupBy(F.col("key").alias("shared")).agg(F.count("*").alias("size"), F.min("share").alias("least"))
     keys = keys.where((F.col("size") > 1) & (F.col("least") < like.family))
     blocks = F.ceil(F.col("size") / like.block_documents)
-    placed = others.join(keys, F.col("key") == F.col("shared")).withColumn("last", blocks - 1)
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1))
-    placed = placed.withColumn("partner", F.explode(_partners())).join(minima, F.col("id") == F.col("of"))
+    placed = others.join(keys, F.col("key") == F.col("shared")).select("id", "key", (blocks - 1).alias("last"))
+    placed = placed.withColumns({"order": F.xxhash64("id"), "block": F.pmod(F.xxhash64("id"), F.col("last") + 1)})
+    placed = stored(placed, "other-blocks")
 
     def compare(group: pa.Table) -> pa.Table:
-        ids = group.column("id").to_numpy()
+        ids, guide = group.column("id").to_numpy(), group.column("guide").to_numpy()
         marks = np.frombuffer(b"".join(group.column("minima").to_pylist()), np.uint8).reshape(len(ids), -1)
         linked = _first_connected((marks == own).mean(axis=1) >= like.family for own in marks)
-        own = linked != np.arange(len(ids))
-        return pa.table({"a": ids[own], "b": ids[linked[own]]})
+        # Near copies of a text this close to a guide are linked with that guide themselves.
+        settled = guide | (group.column("last").to_numpy() == 0)
+        for one in marks[guide]:
+            settled |= (marks == one).mean(axis=1) >= close
+        return pa.table({"a": ids, "b": ids[linked], "key": group.column("key"), "settled": settled})
+
+    def compared(seats: DataFrame, *task: str) -> DataFrame:
+        seats = seats.join(minima, F.col("id") == F.col("of")).select("id", "minima", "key", "last", "guide", *task)
+        return seats.groupBy("key", *task).applyInArrow(compare, "a bigint, b bigint, key bigint, settled boolean")
+
+    found = stored(compared(_with_guides(placed, "key", like), "block"), "other-links")
+    open_ids = stored(found.where("NOT settled").select(F.col("a").alias("id"), "key"), "open-others")
+    sizes = open_ids.groupBy(F.col("key").alias("shared")).agg((F.ceil(F.count("*") / like.block_documents) - 1).alias("last"))
+    again = open_ids.join(sizes, F.col("key") == F.col("shared")).withColumn("guide", F.lit(False))
+    again = again.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.col("last") + 1))
+    again = again.withColumn("partner", F.explode(_partners())).withColumns(_ends())
+    return found.union(compared(again, "low", "high")).where("a <> b").select("a", "b")
+
 
-    return placed.select("id", "minima", "key", *_ends()).groupBy("key", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+def _with_guides(placed: DataFrame, group: str, like: Likeness) -> DataFrame:
+    """``placed`` with ``guide`` false, and the guides of each group of several blocks once more for every block."""
+    first = Window.partitionBy(group).orderBy("order", "id")
+    guides = placed.where("last > 0 AND block = 0").withColumn("rank", F.row_number().over(first))
+    guides = guides.where(F.col("rank") <= like.guides).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+    return placed.withColumn("guide", F.lit(False)).union(guides.select(*placed.columns, F.lit(True)))
 
 
 def _partners() -> Column:
@@ -138,8 +163,8 @@ def _partners() -> Column:
     )
 
 
-def _ends() -> list[Column]:
-    return [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
+def _ends() -> dict[str, Column]:
+    return {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
 
 
 def _first_connected(links: Iterable[np.ndarray]) -> np.ndarray:
@@ -153,8 +178,8 @@ def _first_connected(links: Iterable[np.ndarray]) -> np.ndarray:
     return group
 
 
-def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the place of the first set it is connected with by links among these."""
+def _overlaps(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How many items each pair of sets has in common, and in total."""
     sizes = np.array([len(s) for s in sets], dtype=np.float32)
     values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
@@ -168,8 +193,21 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part = np.zeros((len(sets), 4096), np.float32)
         part[row[lo:hi], column[lo:hi] - at] = 1
         common += part @ part.T
-    links = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    return _first_connected(links)
+    return common, sizes[:, None] + sizes - common
+
+
+def _blocks(members: DataFrame, keys: list[str], like: Likeness) -> DataFrame:
+    """Number the blocks of each group: one ends after so many shingles, and a text weighs at least its part of a block."""
+    weight = F.greatest(F.col("n"), F.lit(like.block_shingles // like.block_documents))
+    before = running_total(members, keys, "order", weight, "before")
+    return before.withColumn("block", F.floor(F.col("before") / like.block_shingles)).drop("before")
+
+
+def _with_texts(placed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``text`` to placed ids. Most texts aren't placed; a small filter keeps nearly all of those out of the shuffle."""
+    needed = BloomFilter(placed.select(F.col("id").alias("key")), placed.count(), 0.05, most_bytes=FILTER_BYTES)
+    texts = docs.where(needed.accepts(F.col("id"))).withColumnRenamed("id", "doc")
+    return texts.join(placed, F.col("doc") == F.col("id")).drop("doc")
 
 
 def _confirmed(docs: DataFrame, sets: DataFrame, families: DataFrame, like: Likeness) -> DataFrame:
@@ -177,29 +215,91 @@ def _confirmed(docs: DataFrame, sets: DataFrame, families: DataFrame, like: Like
     roots = families.select(F.col("component").alias("node"), "component").distinct()
     members = families.union(roots).join(sets.select("id", "n"), F.col("node") == F.col("id"))
     members = stored(members.select("id", "component", "n", F.xxhash64("id").alias("order")), "family-members")
-    # A block ends after so many shingles; each document also weighs its part of a block's documents.
-    weight = F.greatest(F.col("n"), F.lit(like.block_shingles // like.block_documents))
-    blocks = running_total(members, ["component"], "order", weight, "before")
-    blocks = stored(blocks.withColumn("block", F.floor(F.col("before") / like.block_shingles)), "family-blocks")
+    blocks = stored(_blocks(members, ["component"], like), "family-blocks")
     last = blocks.groupBy(F.col("component").alias("of")).agg(F.max("block").alias("last"))
-    placed = blocks.join(last, F.col("component") == F.col("of")).select("id", "component", "block", "last")
-    # Most texts are in no family. A small filter keeps nearly all of those out of the shuffle; the join is exact.
-    needed = BloomFilter(placed.select(F.col("id").alias("key")), placed.count(), 0.05, most_bytes=FILTER_BYTES)
-    texts = docs.where(needed.accepts(F.col("id"))).withColumnRenamed("id", "doc").join(placed, F.col("doc") == F.col("id"))
-    texts = texts.withColumn("partner", F.explode(_partners()))
+    placed = stored(blocks.join(last, F.col("component") == F.col("of")).drop("of"), "family-places")
+    # Guides are copied to all blocks, so very long texts don't serve.
+    short = placed.where(F.col("n") <= like.block_shingles // (2 * like.guides))
+    guides = _with_guides(short, "component", like).where("guide")
+    seats = placed.withColumn("guide", F.lit(False)).union(guides)
+
+    def compare(group: pa.Table) -> pa.Table:
+        hasher = ShingleHasher(like.words)
+        ids, guide = group.column("id").to_numpy(), group.column("guide").to_numpy()
+        common, total = _overlaps([hasher.shingles(t.as_py()) for t in group.column("text")])
+        linked = _first_connected((100 * common >= like.percent * total) & (common > 0))
+        at = np.flatnonzero(guide)
+        same = linked[:, None] == linked[at]
+        settled = guide | (group.column("last").to_numpy() == 0) | same.any(axis=1)
+        own = np.flatnonzero(~guide)
+        apart = 1 - common[np.ix_(own, at)] / np.maximum(total[np.ix_(own, at)], 1)
+        size = len(own) * len(at)
+        return pa.table(
+            {
+                "a": np.concatenate([ids, np.repeat(ids[own], len(at))]),
+                "b": np.concatenate([ids[linked], np.tile(ids[at], len(own))]),
+                "apart": pa.array([None] * len(ids) + apart.ravel().tolist(), pa.float64()),
+                "settled": np.concatenate([settled, same[own].ravel()]) if size else settled,
+            }
+        )
+
+    texts = _with_texts(seats, docs).select("id", "text", "component", "block", "last", "guide")
+    found = texts.groupBy("component", "block").applyInArrow(compare, "a bigint, b bigint, apart double, settled boolean")
+    found = stored(found, "family-links")
+    links = found.where("apart IS NULL AND a <> b").select("a", "b")
+    return links.union(_links_across_blocks(docs, placed, found, like))
+
+
+def _links_across_blocks(docs: DataFrame, placed: DataFrame, found: DataFrame, like: Likeness) -> DataFrame:
+    """Links that the guides of large families leave open.
+
+    One minus the likeness of two sets is a distance. So a text outside a
+    guide's group can only be linked with texts inside whose distances to the
+    guide differ from its own by no more than a link allows. Texts in no guide's
+    group are compared with each other.
+    """
+    reach = 1 - like.percent / 100 + 1e-5
+    seen = found.where("apart IS NOT NULL").select("a", F.col("b").alias("pool"), "apart", "settled")
+    inside, outside = seen.where("settled"), seen.where("NOT settled")
+    farthest = inside.groupBy(F.col("pool").alias("guide")).agg(F.max("apart").alias("far"))
+    outside = outside.join(farthest, F.col("pool") == F.col("guide")).where(F.col("apart") <= F.col("far") + reach)
+    nearest = outside.groupBy(F.col("pool").alias("guide")).agg(F.min("apart").alias("near"))
+    inside = inside.join(nearest, F.col("pool") == F.col("guide")).where(F.col("apart") >= F.col("near") - reach)
+    alone = found.where("apart IS NULL AND NOT settled").select("a")
+    places = placed.select("id", "component", "n", "order")
+    open_texts = (
+        alone.select("a", F.lit(None).cast("long").alias("pool"), F.lit(False).alias("inner"))
+        .union(outside.select("a", "pool", F.lit(False)))
+        .union(inside.select("a", "pool", F.lit(True)))
+        .distinct()
+        .join(places, F.col("a") == F.col("id"))
+        .select("id", "n", "order", F.col("pool").isNull().alias("all"), F.coalesce("pool", "component").alias("pool"), "inner")
+    )
+    blocks = stored(_blocks(stored(open_texts, "open-texts"), ["all", "pool", "inner"], like), "open-blocks")
+    last = blocks.groupBy(F.col("all").alias("_all"), F.col("pool").alias("_pool")).agg(
+        F.max(F.when(~F.col("inner"), F.col("block"))).alias("last"), F.max(F.when(F.col("inner"), F.col("block"))).alias("last_inner")
+    )
+    blocks = blocks.join(last, (F.col("all") == F.col("_all")) & (F.col("pool") == F.col("_pool")))
+    # Within a pool of unsettled texts all blocks meet; around a guide, each outer block meets each inner one.
+    across = F.sequence(F.lit(0).cast("long"), F.when(F.col("inner"), F.col("last")).otherwise(F.col("last_inner")))
+    blocks = blocks.withColumn("partner", F.explode(F.when(F.col("all"), _partners()).otherwise(across)))
+    ends = _ends()
+    low = F.when(F.col("all"), ends["low"]).when(F.col("inner"), F.col("partner")).otherwise(F.col("block"))
+    high = F.when(F.col("all"), ends["high"]).when(F.col("inner"), F.col("block")).otherwise(F.col("partner"))
+    seats = stored(blocks.select("id", "all", "pool", low.alias("low"), high.alias("high")), "open-seats")
+    if seats.isEmpty():
+        return found.select("a", "b").limit(0)
 
     def compare(group: pa.Table) -> pa.Table:
         hasher = ShingleHasher(like.words)
         ids = group.column("id").to_numpy()
-        linked = _linked([hasher.shingles(t.as_py()) for t in group.column("text")], like.percent)
+        common, total = _overlaps([hasher.shingles(t.as_py()) for t in group.column("text")])
+        linked = _first_connected((100 * common >= like.percent * total) & (common > 0))
         own = linked != np.arange(len(ids))
         return pa.table({"a": ids[own], "b": ids[linked[own]]})
 
-    return (
-        texts.select("id", "text", "component", *_ends())
-        .groupBy("component", "low", "high")
-        .applyInArrow(compare, "a bigint, b bigint")
-    )
+    texts = _with_texts(seats, docs).select("id", "text", "all", "pool", "low", "high")
+    return texts.groupBy("all", "pool", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
