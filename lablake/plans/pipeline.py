@@ -21,7 +21,7 @@ from lablake.sources.zip_files import ArchiveFile
 from lablake.workspace import new_run_dir
 
 
-def _stored_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
+def stored_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """The raw tables in the lake, whichever run wrote them and whether or not they have rules."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{lake.root}/raw")
     store = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -61,7 +61,7 @@ def run_lake(
     """
     if isinstance(archives, str):
         archives = [archive_file(archives)]
-    raw = _stored_tables(spark, lake) | ingest_archives(spark, archives, lake).raw_tables
+    raw = stored_tables(spark, lake) | ingest_archives(spark, archives, lake).raw_tables
     check_rules(raw, TABLE_RULES)
     missing = [t for t in (PATIENTS, EXAMS) if t not in raw]
     if missing:
@@ -89,7 +89,7 @@ def run_delivery(
     landing = ingest_archives(spark, [archive], lake, run=run, tables=list(TABLE_RULES))
     if failure := landing.failures.first():
         return failure.motivo, before
-    curated = curate_tables(spark, _stored_tables(spark, lake), lake, only_changed=True)
+    curated = curate_tables(spark, stored_tables(spark, lake), lake, only_changed=True)
     state = replace(before, **{t: hot.count() for t, (hot, _) in curated.items()})
     if len(curated) < len(TABLE_RULES):
         return "tabela_ausente", state
@@ -98,6 +98,17 @@ def run_delivery(
     return None, replace(state, linhas_mart=mart.count(), qualitativos=reported)
 
 
+def delivered_files(spark: SparkSession, tables_dir: str, lake: Lake) -> list[ArchiveFile]:
+    """The successive deliveries of a folder of tables, written to files, in order of arrival."""
+    inbox = lake.table("stage/entregas")
+    write_table(put_archives(read_table(spark, tables_dir, DELIVERIES), new_run_dir(spark, "deliveries"), "ID_ENTREGA"), inbox)
+    arrivals = spark.read.parquet(inbox).withColumn("micros", F.unix_micros("recebido")).orderBy("recebido", "origem_id")
+    start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return [
+        ArchiveFile(d.origem_id, d.origem_nome, start + dt.timedelta(microseconds=d.micros), d.caminho) for d in arrivals.collect()
+    ]
+
+
 def lake_over_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run one lake once per delivery, in order of arrival; return the log of what each run left.
 
@@ -105,17 +116,12 @@ def lake_over_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     before, so runs follow each other; the work inside a run is distributed.
     """
     lake = Lake(new_run_dir(spark, "lake_over_runs"))
-    inbox = lake.table("stage/entregas")
-    write_table(put_archives(read_table(spark, tables_dir, DELIVERIES), new_run_dir(spark, "deliveries"), "ID_ENTREGA"), inbox)
-    arrivals = spark.read.parquet(inbox).withColumn("micros", F.unix_micros("recebido")).orderBy("recebido", "origem_id")
     log, state = lake.table("execucoes"), LakeState()
     schema = "ID_ENTREGA long, motivo string, pacientes long, exames long, linhas_mart long, qualitativos long"
     spark.createDataFrame([], schema).write.parquet(log)
-    for d in arrivals.collect():
-        received = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=d.micros)
-        archive = ArchiveFile(d.origem_id, d.origem_nome, received, d.caminho)
-        reason, state = run_delivery(spark, archive, lake, f"entrega-{d.origem_id}", state)
-        row = (d.origem_id, reason, state.pacientes, state.exames, state.linhas_mart, state.qualitativos)
+    for archive in delivered_files(spark, tables_dir, lake):
+        reason, state = run_delivery(spark, archive, lake, f"entrega-{archive.origin}", state)
+        row = (archive.origin, reason, state.pacientes, state.exames, state.linhas_mart, state.qualitativos)
         spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(log)
     return spark.read.schema(schema).parquet(log)
 
