@@ -99,8 +99,9 @@ def out_of_reference_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outcome(c: Column | str) -> Column:
     """'pos', 'neg' or NULL for a cleaned result, one trailing '.' ignored."""
-    r = without_final_dot(c)
-    return F.when(r.isin(POSITIVE), "pos").when(r.isin(NEGATIVE), "neg")
+    read = {text: "pos" for text in POSITIVE} | {text: "neg" for text in NEGATIVE}
+    # Looked up, so that the text is cleaned once and not for every spelling.
+    return F.element_at(F.create_map(*[F.lit(x) for pair in read.items() for x in pair]), without_final_dot(c))
 
 
 def positivity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
