@@ -20,7 +20,7 @@ from lablake.plans.layout import Lake
 from lablake.plans.patients import PATIENT_LATEST_SNAPSHOT_SQL, latest_rows
 from lablake.plans.profiles import outcome
 from lablake.streaming.jobs import DRAIN, Trigger
-from lablake.streaming.sources import run_available, stream_table
+from lablake.streaming.sources import run_available, stored_table
 from lablake.workspace import new_run_dir
 
 NOTICES = "case_notices"
@@ -72,7 +72,7 @@ def current_notices(spark: SparkSession, lake: Lake) -> DataFrame:
 def stream_case_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notify every patient's first positive virus test, with the exam table read as a stream."""
     lake = Lake(new_run_dir(spark, "case_notifications"))
-    run_available(start_case_notifications(stream_table(spark, tables_dir, EXAMS), valid_patients(spark, tables_dir), lake))
+    run_available(start_case_notifications(stored_table(spark, tables_dir, EXAMS), valid_patients(spark, tables_dir), lake))
     return current_notices(spark, lake)
 
 
