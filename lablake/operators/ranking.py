@@ -51,6 +51,16 @@ def spread_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], n
     return placed.select(*df.columns, (F.col("_earlier") + F.col("_inside")).alias(name), total)
 
 
+def row_copies(df: DataFrame, name: str) -> DataFrame:
+    """Each distinct row with its number of copies, as ``name``.
+
+    Most rows of a table differ, so counting them where they are read would hold
+    nearly all of a task's input. They are dealt out by their values first, and a
+    task then holds one share of the distinct rows.
+    """
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+
+
 def value_counts(
     df: DataFrame,
     key: str,

@@ -20,7 +20,7 @@ from lablake.functions import (
     range_bounds,
     result_number,
 )
-from lablake.operators.ranking import position_by, value_counts
+from lablake.operators.ranking import position_by, row_copies, value_counts
 from lablake.plans.clinical import EXAMS, JOIN_KEY
 from lablake.plans.curation import valid_exams
 from lablake.plans.service import valid_pair_counts
@@ -223,7 +223,7 @@ def exam_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exam_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw exam rows delivered more than once, with their number of copies."""
     raw = read_table(spark, tables_dir, EXAMS)
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copias")).where(F.col("copias") > 1)
+    return row_copies(raw, "copias").where(F.col("copias") > 1)
 
 
 def qualitative_share_by_analyte(spark: SparkSession, tables_dir: str) -> DataFrame:

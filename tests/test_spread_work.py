@@ -7,8 +7,8 @@ import random
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from lablake.operators.ranking import spread_positions
-from lablake.plans import service
+from lablake.operators.ranking import row_copies, spread_positions
+from lablake.plans import profiles, service
 from lablake.plans.clinical import JOIN_KEY
 from lablake.plans.curation import valid_exams, valid_patients
 from lablake.plans.layout import Lake
@@ -69,3 +69,14 @@ def test_streams_spread_a_hot_patient_and_keep_small_state(spark, data_root, tmp
     hot = valid_exams(spark, source).groupBy(JOIN_KEY).count().orderBy(F.desc("count")).first()
     held = state.where(F.col(f"value.{JOIN_KEY}") == hot[JOIN_KEY]).groupBy("partition_id").count().collect()
     assert sum(r["count"] for r in held) == hot["count"] and max(r["count"] for r in held) < 0.7 * hot["count"]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_dealt_out_before_their_copies_are_counted(spark, sf_small):
+    rows = spark.createDataFrame([("a", None), ("a", None), ("b", 1)], "k string, v int")
+    assert sorted(map(tuple, row_copies(rows, "n").collect())) == [("a", None, 2), ("b", 1, 1)]
+    grouping, reading = _plan(profiles.exam_dedup(spark, sf_small)).split("Exchange", 1)
+    assert "Aggregate" in grouping and "Aggregate" not in reading
