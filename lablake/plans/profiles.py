@@ -20,6 +20,7 @@ from lablake.functions import (
     range_bounds,
     result_number,
 )
+from lablake.operators.joins import written
 from lablake.operators.ranking import position_by, row_copies, value_counts
 from lablake.plans.clinical import EXAMS, JOIN_KEY
 from lablake.plans.curation import valid_exams
@@ -262,8 +263,9 @@ def result_turnaround_outliers(spark: SparkSession, tables_dir: str) -> DataFram
         quartile(0.25).alias("_q25"), quartile(0.5).alias("atraso_usual"), quartile(0.75).alias("_q75")
     )
     usual = usual.select("_site", "atraso_usual", (F.col("_q75") + 3 * (F.col("_q75") - F.col("_q25"))).alias("limite"))
+    # One row a site: known to be small, it goes to the exams, and no site's exams are gathered in one task.
     return (
-        late.join(usual, F.col("DE_ORIGEM").eqNullSafe(F.col("_site")))
+        late.join(written(usual, "usual-lags"), F.col("DE_ORIGEM").eqNullSafe(F.col("_site")))
         .where(F.col("atraso") > F.col("limite"))
         .select(*raw.columns, "atraso", "atraso_usual", "limite")
     )

@@ -80,3 +80,13 @@ def test_rows_are_dealt_out_before_their_copies_are_counted(spark, sf_small):
     assert sorted(map(tuple, row_copies(rows, "n").collect())) == [("a", None, 2), ("b", 1, 1)]
     grouping, reading = _plan(profiles.exam_dedup(spark, sf_small)).split("Exchange", 1)
     assert "Aggregate" in grouping and "Aggregate" not in reading
+
+
+def test_usual_lags_go_to_the_exams_and_not_exams_to_their_site(spark, sf_small):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        plan = _plan(profiles.result_turnaround_outliers(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
