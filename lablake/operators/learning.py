@@ -3,7 +3,7 @@
 ``fit_vote`` / ``predict_vote`` learn the most frequent label for each
 combination of categorical features, at several levels from specific to
 general, and predict with the most specific level that has seen the
-combination (back-off). Fitting is one partial-then-final aggregate per level;
+combination (back-off). Fitting counts the rows once and sums those counts per level;
 predicting is one equi-join per level on a single string key, so both scale
 with the data and never gather a group in one place.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lablake.functions import is_qualitative, is_result_number, result_number
+from lablake.operators.joins import written
 
 
 def feature_key(cols: Sequence[str]) -> Column:
@@ -39,11 +40,16 @@ def result_kind(c: Column | str) -> Column:
 
 
 def fit_vote(df: DataFrame, label: str, levels: Sequence[Sequence[str]]) -> list[DataFrame]:
-    """Per level, the majority label of each feature combination, its share and support."""
+    """Per level, the majority label of each feature combination, its share and support.
+
+    Rows are counted once, by all features together; each level adds up those counts.
+    """
+    features = list(dict.fromkeys(f for feats in levels for f in feats))
+    examples = df.select(*features, F.col(label).alias("_y")).groupBy(*features, "_y").agg(F.count(F.lit(1)).alias("_rows"))
+    examples = written(examples, "vote-examples")
     model = []
     for i, feats in enumerate(levels):
-        keyed = df.select(feature_key(feats).alias("_k"), F.col(label).alias("_y"))
-        counts = keyed.groupBy("_k", "_y").agg(F.count(F.lit(1)).alias("_n"))
+        counts = examples.groupBy(feature_key(feats).alias("_k"), "_y").agg(F.sum("_rows").alias("_n"))
         best = counts.groupBy("_k").agg(
             F.max(F.struct("_n", "_y")).alias("_b"), F.sum("_n").alias("_t")
         )

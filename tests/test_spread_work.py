@@ -7,6 +7,7 @@ import random
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from lablake.operators.learning import fit_vote
 from lablake.operators.ranking import row_copies, spread_positions
 from lablake.plans import profiles, service
 from lablake.plans.clinical import JOIN_KEY
@@ -90,3 +91,9 @@ def test_usual_lags_go_to_the_exams_and_not_exams_to_their_site(spark, sf_small)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_votes_of_all_levels_come_from_one_count_of_the_rows(spark, sf_small):
+    exams = spark.read.parquet(os.path.join(sf_small, "exames.parquet"))
+    model = fit_vote(exams, "DE_UNIDADE", [["DE_EXAME", "DE_ANALITO"], ["DE_ANALITO"]])
+    assert not {f for level in model for f in level.inputFiles()} & set(exams.inputFiles())
