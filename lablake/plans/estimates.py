@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lablake.operators.ranking import row_copies
 from lablake.plans.clinical import JOIN_KEY
 from lablake.plans.curation import valid_exams
 from lablake.plans.layout import Lake
@@ -69,8 +70,7 @@ def sample_mart_by_state(
     however the rows are partitioned or joined.
     """
     mart = mart_frame(spark, tables_dir)
-    counted = mart.groupBy(*mart.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    copies = row_copies(mart, "_copies").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy"), *[F.col(c) for c in mart.columns]), F.lit(1_000_000_007))
     return copies.where(draw < int(fraction * 1_000_000_007)).select(*mart.columns)
 

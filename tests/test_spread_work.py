@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lablake.operators.learning import fit_vote
 from lablake.operators.ranking import row_copies, spread_positions
-from lablake.plans import profiles, service
+from lablake.plans import estimates, profiles, service
 from lablake.plans.clinical import JOIN_KEY
 from lablake.plans.curation import valid_exams, valid_patients
 from lablake.plans.layout import Lake
@@ -79,8 +79,9 @@ def _plan(df) -> str:
 def test_rows_are_dealt_out_before_their_copies_are_counted(spark, sf_small):
     rows = spark.createDataFrame([("a", None), ("a", None), ("b", 1)], "k string, v int")
     assert sorted(map(tuple, row_copies(rows, "n").collect())) == [("a", None, 2), ("b", 1, 1)]
-    grouping, reading = _plan(profiles.exam_dedup(spark, sf_small)).split("Exchange", 1)
-    assert "Aggregate" in grouping and "Aggregate" not in reading
+    for counted in (profiles.exam_dedup(spark, sf_small), estimates.sample_mart_by_state(spark, sf_small)):
+        grouping, reading = _plan(counted).split("Exchange", 1)
+        assert "Aggregate" in grouping and "Aggregate" not in reading
 
 
 def test_usual_lags_go_to_the_exams_and_not_exams_to_their_site(spark, sf_small):
