@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lablake.operators.learning import fit_vote
 from lablake.operators.ranking import row_copies, spread_positions
-from lablake.plans import estimates, profiles, service
+from lablake.plans import estimates, learned, profiles, service
 from lablake.plans.clinical import JOIN_KEY
 from lablake.plans.curation import valid_exams, valid_patients
 from lablake.plans.layout import Lake
@@ -98,3 +98,9 @@ def test_votes_of_all_levels_come_from_one_count_of_the_rows(spark, sf_small):
     exams = spark.read.parquet(os.path.join(sf_small, "exames.parquet"))
     model = fit_vote(exams, "DE_UNIDADE", [["DE_EXAME", "DE_ANALITO"], ["DE_ANALITO"]])
     assert not {f for level in model for f in level.inputFiles()} & set(exams.inputFiles())
+
+
+def test_analytes_are_learned_from_one_count_of_the_exams(spark, sf_small):
+    # What remains is the reading of the exams to fill; the votes come from their written counts.
+    plan = learned.analyte_imputation(spark, sf_small)._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().mkString("\n").count("DE_ORIGEM#") == 1
