@@ -27,25 +27,25 @@ def written(keys: DataFrame, purpose: str) -> DataFrame:
     return keys.sparkSession.read.schema(keys.schema).parquet(path)
 
 
-def hot_keys(facts: DataFrame, dims: DataFrame, key: str, hot_key_rows: int) -> DataFrame:
+def hot_keys(facts: DataFrame, dims: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
     """Keys with more than ``hot_key_rows`` rows on a side, and how many parts each side is cut into."""
     none = F.lit(0).cast("long")
     rows = F.count("*")
-    counts = facts.groupBy(key).agg(rows.alias("_f"), none.alias("_d")).union(
-        dims.groupBy(key).agg(none.alias("_f"), rows.alias("_d"))
+    counts = facts.groupBy(*keys).agg(rows.alias("_f"), none.alias("_d")).union(
+        dims.groupBy(*keys).agg(none.alias("_f"), rows.alias("_d"))
     )
-    hot = counts.where((F.col(key).isNotNull()) & (F.greatest("_f", "_d") > hot_key_rows))
+    hot = counts.dropna(subset=list(keys)).where(F.greatest("_f", "_d") > hot_key_rows)
     parts = lambda n: F.greatest(F.ceil(F.max(n) / hot_key_rows), F.lit(1)).cast("int")
-    return hot.groupBy(key).agg(parts("_f").alias("_fact_parts"), parts("_d").alias("_dim_parts"))
+    return hot.groupBy(*keys).agg(parts("_f").alias("_fact_parts"), parts("_d").alias("_dim_parts"))
 
 
-def _dealt(df: DataFrame, hot: DataFrame, key: str, own: str, other: str) -> DataFrame:
+def _dealt(df: DataFrame, hot: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row of a hot key into one part of its own side, and copy it to all parts of the other."""
     count = lambda side: F.coalesce(F.col(f"_{side}_parts"), F.lit(1))
     # A hash of the row, not a running number: a task that is run again must deal its rows the same way.
     part: Column = F.pmod(F.xxhash64(*df.columns), count(own)).cast("int")
     return (
-        df.join(hot, key, "left")
+        df.join(hot, list(keys), "left")
         .withColumn(f"_{own}_salt", F.when(F.col(f"_{own}_parts") > 1, part).otherwise(0))
         .withColumn(f"_{other}_salt", F.explode(F.sequence(F.lit(0), count(other) - 1)))
         .drop("_fact_parts", "_dim_parts")
@@ -55,23 +55,24 @@ def _dealt(df: DataFrame, hot: DataFrame, key: str, own: str, other: str) -> Dat
 def skew_aware_join(
     facts: DataFrame,
     dims: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     hot_key_rows: int = 4_000_000,
     select: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Inner join ``facts`` to ``dims`` on ``key``, with hot keys spread over many tasks.
+    """Inner join ``facts`` to ``dims`` on ``key`` (one column or several), with hot keys spread over many tasks.
 
     A side with ``r`` rows of a key is cut into ``ceil(r / hot_key_rows)``
     parts, so a task handles about ``hot_key_rows`` rows of each side at most.
     Returns the same rows as ``facts.join(dims, key, "inner")``: the key first,
     then the other fact columns, then the other dimension columns.
     """
-    hot = written(hot_keys(facts, dims, key, hot_key_rows), "hot-keys")
+    keys = [key] if isinstance(key, str) else list(key)
+    hot = written(hot_keys(facts, dims, keys, hot_key_rows), "hot-keys")
     if hot.isEmpty():
-        out = facts.join(dims, key, "inner")
+        out = facts.join(dims, keys, "inner")
     else:
         salts = ["_fact_salt", "_dim_salt"]
-        out = _dealt(facts, hot, key, "fact", "dim").join(_dealt(dims, hot, key, "dim", "fact"), [key, *salts]).drop(*salts)
+        out = _dealt(facts, hot, keys, "fact", "dim").join(_dealt(dims, hot, keys, "dim", "fact"), [*keys, *salts]).drop(*salts)
     if select is not None:
         out = out.select(*select)
     return out

@@ -67,15 +67,16 @@ def value_counts(
     count_name: str = "contagem",
     position: str | None = "posicao",
     extra: Sequence[Column] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows per non-NULL ``key``, most frequent first, ties by key ascending.
+    """Rows per non-NULL ``key``, most frequent first, ties by key ascending; in each group of ``within`` if given.
 
     The count is a partial-then-final hash aggregate, so a key holding a large
     share of the rows is combined map-side before any shuffle.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+    counts = df.where(F.col(key).isNotNull()).groupBy(*within, key).agg(
         F.count(F.lit(1)).alias(count_name), *extra
     )
     if position is None:
         return counts
-    return position_by(counts, [F.desc(count_name), F.asc(key)], position)
+    return position_by(counts, [F.desc(count_name), F.asc(key)], position, within)

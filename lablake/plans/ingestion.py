@@ -39,9 +39,10 @@ from lablake.sources.archives import (
     member_headers,
 )
 from lablake.sources.delimited import (
-    field_map,
+    field_values,
     header_names,
     is_csv_name,
+    named_values,
     plain_header_names,
     raw_fields,
     route,
@@ -52,6 +53,8 @@ from lablake.workspace import new_run_dir
 ARCHIVES = "remessas"
 DELIVERIES = "entregas"
 FILES = "arquivos"
+#: Tells the loads of a raw table apart where it keeps more than one.
+LOAD = "_carga"
 KNOWN_LAYOUTS = {"pacientes": PATIENT_COLUMNS, "exames": EXAM_COLUMNS}
 
 #: One row for each kept member; ``conteudo`` names its bytes.
@@ -210,15 +213,16 @@ def parsed_lines(chunks: DataFrame) -> DataFrame:
     Output: origem_id, origem_nome, recebido, membro, linha, valores, campos,
     esperados, texto.
     """
-    return chunk_lines(chunks).select(
+    split = chunk_lines(chunks).withColumns({"_nomes": header_names("cabecalho"), "_campos": raw_fields("texto")})
+    return split.withColumn("_valores", field_values("_campos")).select(
         "origem_id",
         "origem_nome",
         "recebido",
         "membro",
         "linha",
-        field_map("cabecalho", "texto").alias("valores"),
-        F.size(raw_fields("texto")).alias("campos"),
-        F.size(header_names("cabecalho")).alias("esperados"),
+        named_values("_nomes", "_valores").alias("valores"),
+        F.size("_campos").alias("campos"),
+        F.size("_nomes").alias("esperados"),
         "texto",
     )
 
@@ -229,6 +233,7 @@ class Landing:
 
     lines: DataFrame
     failures: DataFrame
+    loads: DataFrame
     raw_tables: dict
     winners: dict
 
@@ -239,7 +244,7 @@ def _csv_chunks(stage: DataFrame) -> DataFrame:
 
 def distinct_names(names: list[str]) -> list[str]:
     """Column names that differ in more than case: a later 'Ic_Sexo' beside 'IC_SEXO' becomes 'Ic_Sexo_2'."""
-    taken: set[str] = {"_dia", "dt_carga"}
+    taken: set[str] = {"_dia", "dt_carga", LOAD}
     out = []
     for name in names:
         free, number = name, 1
@@ -252,7 +257,12 @@ def distinct_names(names: list[str]) -> list[str]:
 
 
 def land_raw(
-    spark: SparkSession, lines: DataFrame, loads: DataFrame, lake: Lake, added_by: str | None = None
+    spark: SparkSession,
+    lines: DataFrame,
+    loads: DataFrame,
+    lake: Lake,
+    added_by: str | None = None,
+    every_load: bool = False,
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Overwrite each raw table with the latest successful load routing to it.
 
@@ -264,8 +274,11 @@ def land_raw(
     Returns the raw tables read back and the winning load of each table.
 
     With ``added_by``, the raw tables keep what they have, and all loads are
-    added to them, in a folder of that name that only this run writes.
+    added to them, in a folder of that name that only this run writes. With
+    ``every_load``, each raw table is overwritten with all loads routing to it,
+    and its column ``LOAD`` names the load of each row.
     """
+    keep_all = F.lit(every_load or added_by is not None)
     winners = {
         r["tabela"]: r["origem_id"]
         for r in loads.groupBy("tabela")
@@ -277,7 +290,7 @@ def land_raw(
         return {}, {}
     chosen = None
     for table, oid in winners.items():
-        cond = (F.col("tabela") == table) & (F.lit(added_by is not None) | (F.col("origem_id") == oid))
+        cond = (F.col("tabela") == table) & (keep_all | (F.col("origem_id") == oid))
         chosen = cond if chosen is None else chosen | cond
     names: dict[str, set[str]] = {t: set() for t in winners}
     for r in (
@@ -293,10 +306,14 @@ def land_raw(
         # header lacks them); any other header name is kept after them.
         canonical = [c for c in KNOWN_LAYOUTS.get(table, []) if c != "DT_CARGA"]
         ordered = canonical + sorted(k for k in names[table] if k not in canonical)
-        rows = lines.where((F.col("tabela") == table) & (F.lit(added_by is not None) | (F.col("origem_id") == oid)))
+        rows = lines.where((F.col("tabela") == table) & (keep_all | (F.col("origem_id") == oid)))
         named = zip(ordered, distinct_names(ordered))
         df = stamp_load_date(
-            rows.select(*[F.col("valores").getItem(k).alias(n) for k, n in named], F.col("DT_CARGA").alias("_dia")),
+            rows.select(
+                *[F.col("valores").getItem(k).alias(n) for k, n in named],
+                *([F.col("origem_id").alias(LOAD)] if every_load else []),
+                F.col("DT_CARGA").alias("_dia"),
+            ),
             F.col("_dia"),
         ).drop("_dia")
         if added_by is None:
@@ -321,6 +338,7 @@ def ingest_archives(
     run: str | None = None,
     tables: Collection[str] | None = None,
     append: bool = False,
+    every_load: bool = False,
 ) -> Landing:
     """Land a batch of delivered archives in ``lake``; see the module docstring.
 
@@ -331,7 +349,8 @@ def ingest_archives(
     in folders named after ``run``. A run that is repeated under its own name
     replaces what it left before. With ``tables``, archives that feed any other
     table fail with 'sem_regras'. With ``append``, raw tables gain every load of
-    the run instead of being overwritten by the latest.
+    the run instead of being overwritten by the latest; with ``every_load``, they
+    are overwritten with all loads of the run, told apart by their column ``LOAD``.
 
     An archive that can't be extracted in full fails with 'danificado' and lands
     nothing. Which loads fail is decided from the run's stage table before
@@ -391,8 +410,9 @@ def ingest_archives(
         loads,
         lake,
         run if append else None,
+        every_load,
     )
-    return Landing(lines=lines, failures=failures, raw_tables=raw, winners=winners)
+    return Landing(lines=lines, failures=failures, loads=loads, raw_tables=raw, winners=winners)
 
 
 LINE_TABLE = (
@@ -538,7 +558,7 @@ def ingest_files(
         loads,
         lake,
     )
-    return Landing(lines=lines, failures=failures, raw_tables=raw, winners=winners)
+    return Landing(lines=lines, failures=failures, loads=loads, raw_tables=raw, winners=winners)
 
 
 def ingest_loose_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lablake.operators.joins import written
 from lablake.plans.clinical import AS_OF, EXAMS, PATIENTS, TABLE_RULES
 from lablake.plans.curation import check_rules, curate_tables
-from lablake.plans.ingestion import ARCHIVES, DELIVERIES, ingest_archives
+from lablake.plans.ingestion import ARCHIVES, DELIVERIES, LOAD, Landing, ingest_archives
 from lablake.plans.layout import Lake
 from lablake.plans.service import publish_mart, qualitative_counts
 from lablake.sinks import write_table
@@ -20,6 +21,9 @@ from lablake.sources.archives import put_archives
 from lablake.sources.zip_files import ArchiveFile
 from lablake.workspace import new_run_dir
 
+#: Tells apart the marts, extracts and reports of several runs.
+RUN = "execucao"
+
 
 def stored_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """The raw tables in the lake, whichever run wrote them and whether or not they have rules."""
@@ -79,23 +83,72 @@ class LakeState:
     qualitativos: int = 0
 
 
-def run_delivery(
-    spark: SparkSession, archive: ArchiveFile, lake: Lake, run: str, before: LakeState, as_of: dt.date = AS_OF
-) -> tuple[str | None, LakeState]:
-    """Run the lake on one archive; return why it failed (None if it didn't) and the state it leaves.
+@dataclass(frozen=True)
+class Run:
+    """One run of the lake: its archive, why it failed (None if it didn't), and the load it finds in each raw table."""
+
+    archive: int
+    failure: str | None
+    found: dict[str, int]
+
+
+def plan_runs(archives: Sequence[ArchiveFile], landing: Landing) -> list[Run]:
+    """What each run finds when archives load one after the other, each overwriting the tables it brings.
+
+    An archive that can't load changes no table.
+    """
+    reasons = {f.ID_REMESSA: f.motivo for f in landing.failures.collect()}
+    brought: dict[int, dict[str, int]] = {}
+    for load in landing.loads.select("origem_id", "tabela").distinct().collect():
+        brought.setdefault(load.origem_id, {})[load.tabela] = load.origem_id
+    runs, found = [], {}
+    for archive in archives:
+        found = found | brought.get(archive.origin, {})
+        incomplete = None if len(found) == len(TABLE_RULES) else "tabela_ausente"
+        runs.append(Run(archive.origin, reasons.get(archive.origin, incomplete), found))
+    return runs
+
+
+def _serve_runs(
+    spark: SparkSession, hot: dict[str, DataFrame], runs: list[Run], lake: Lake, as_of: dt.date
+) -> tuple[dict[int, int], dict[int, int]]:
+    """Publish mart, extract and report of every run; return each run's mart rows and reported results."""
+
+    def as_found(table: str) -> DataFrame:
+        loads = spark.createDataFrame([(r.archive, r.found[table]) for r in runs], f"{RUN} long, {LOAD} long")
+        return hot[table].join(written(loads, "run-loads"), LOAD).drop(LOAD)
+
+    mart, extract = publish_mart(spark, as_found(EXAMS), as_found(PATIENTS), lake, as_of, within=[RUN])
+    report_path = lake.table("service/relatorio_qualitativo")
+    write_table(qualitative_counts(extract, within=[RUN]), report_path)
+    reported = spark.read.parquet(report_path).groupBy(RUN).agg(F.sum("contagem"))
+    return dict(map(tuple, mart.groupBy(RUN).count().collect())), dict(map(tuple, reported.collect()))
+
+
+def run_deliveries(
+    spark: SparkSession, archives: Sequence[ArchiveFile], lake: Lake, as_of: dt.date = AS_OF
+) -> list[tuple[int, str | None, LakeState]]:
+    """Run the lake once on each archive, in the given order: (archive, why it failed, the state it leaves).
 
-    An archive that can't load changes no table, so the state stays as ``before``.
+    A run builds on the tables that earlier ones stored: it replaces those its
+    archive brings and takes the others as they stand. So that many deliveries
+    don't wait for each other, every layer keeps the tables of all runs side by
+    side (raw and curated ones by load, mart, extract and report by run), and
+    each layer is written for all runs at once.
     """
-    landing = ingest_archives(spark, [archive], lake, run=run, tables=list(TABLE_RULES))
-    if failure := landing.failures.first():
-        return failure.motivo, before
-    curated = curate_tables(spark, stored_tables(spark, lake), lake, only_changed=True)
-    state = replace(before, **{t: hot.count() for t, (hot, _) in curated.items()})
-    if len(curated) < len(TABLE_RULES):
-        return "tabela_ausente", state
-    mart, report = _serve(spark, curated, lake, as_of)
-    reported = report.agg(F.coalesce(F.sum("contagem"), F.lit(0))).first()[0]
-    return None, replace(state, linhas_mart=mart.count(), qualitativos=reported)
+    landing = ingest_archives(spark, archives, lake, tables=list(TABLE_RULES), every_load=True)
+    runs = plan_runs(archives, landing)
+    hot = {t: valid for t, (valid, _) in curate_tables(spark, landing.raw_tables, lake).items()}
+    valid_rows = {t: dict(map(tuple, rows.groupBy(LOAD).count().collect())) for t, rows in hot.items()}
+    served = [r for r in runs if r.failure is None]
+    mart_rows, reported = _serve_runs(spark, hot, served, lake, as_of) if served else ({}, {})
+    log, state = [], LakeState()
+    for run in runs:
+        state = replace(state, **{t: valid_rows[t].get(load, 0) for t, load in run.found.items()})
+        if run.failure is None:
+            state = replace(state, linhas_mart=mart_rows.get(run.archive, 0), qualitativos=reported.get(run.archive, 0))
+        log.append((run.archive, run.failure, state))
+    return log
 
 
 def delivered_files(spark: SparkSession, tables_dir: str, lake: Lake) -> list[ArchiveFile]:
@@ -112,18 +165,13 @@ def delivered_files(spark: SparkSession, tables_dir: str, lake: Lake) -> list[Ar
 def lake_over_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run one lake once per delivery, in order of arrival; return the log of what each run left.
 
-    Deliveries are read from files. Each run depends on the tables of the one
-    before, so runs follow each other; the work inside a run is distributed.
+    Deliveries are read from files.
     """
     lake = Lake(new_run_dir(spark, "lake_over_runs"))
-    log, state = lake.table("execucoes"), LakeState()
+    log = [(archive, failure, *astuple(state)) for archive, failure, state in run_deliveries(spark, delivered_files(spark, tables_dir, lake), lake)]
     schema = "ID_ENTREGA long, motivo string, pacientes long, exames long, linhas_mart long, qualitativos long"
-    spark.createDataFrame([], schema).write.parquet(log)
-    for archive in delivered_files(spark, tables_dir, lake):
-        reason, state = run_delivery(spark, archive, lake, f"entrega-{archive.origin}", state)
-        row = (archive.origin, reason, state.pacientes, state.exames, state.linhas_mart, state.qualitativos)
-        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(log)
-    return spark.read.schema(schema).parquet(log)
+    write_table(spark.createDataFrame(log, schema), lake.table("execucoes"))
+    return spark.read.schema(schema).parquet(lake.table("execucoes"))
 
 
 def lake_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,18 +32,23 @@ from lablake.workspace import new_run_dir
 
 
 def enrich(
-    exams: DataFrame, patients: DataFrame, as_of: dt.date = AS_OF, hot_key_rows: int = 4_000_000
+    exams: DataFrame,
+    patients: DataFrame,
+    as_of: dt.date = AS_OF,
+    hot_key_rows: int = 4_000_000,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Join valid exams to valid patients and add the patient's age at ``as_of``.
 
     Exams without a matching patient are left out; a patient listed twice
-    doubles its exams. Load dates and the birth year are dropped.
+    doubles its exams. Load dates and the birth year are dropped. With ``within``,
+    only rows that agree in these columns of both sides are joined.
     """
     patients = patients.withColumn("VL_IDADE", age_from_year("AA_NASCIMENTO", as_of)).drop(
         *PATIENT_DROPPED
     )
     exams = exams.drop(*EXAM_DROPPED)
-    return skew_aware_join(exams, patients, JOIN_KEY, hot_key_rows=hot_key_rows)
+    return skew_aware_join(exams, patients, [*within, JOIN_KEY], hot_key_rows=hot_key_rows)
 
 
 def as_published(mart: DataFrame) -> DataFrame:
@@ -73,16 +79,19 @@ def publish_mart(
     lake: Lake,
     as_of: dt.date = AS_OF,
     extract_files: int | None = None,
+    within: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Write the partitioned mart and the São Paulo extract; return both read back.
 
     The extract is cut from the written mart with a partition filter, so the
     join runs once and the extract scan reads only the SP folders.
     ``extract_files`` fixes the extract's file count (1 for a single file).
+    ``within`` names columns that tell several marts apart, which then share the
+    folders of their countries and states.
     """
-    mart = enrich(exams, patients, as_of)
+    mart = enrich(exams, patients, as_of, within=within)
     schema: StructType = partitioned_schema(mart.schema, PARTITION_COLUMNS)
-    write_partitioned(mart, lake.mart, PARTITION_COLUMNS, find_by=JOIN_KEY)
+    write_partitioned(mart, lake.mart, PARTITION_COLUMNS, find_by=JOIN_KEY, sort_by=within)
     published = read_partitioned(spark, lake.mart, schema)
     write_table(state_slice(published), lake.extract, files=extract_files)
     extract = spark.read.schema(schema).parquet(lake.extract)
@@ -106,10 +115,10 @@ def sp_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, tables_dir)[1]
 
 
-def qualitative_counts(extract: DataFrame) -> DataFrame:
-    """Qualitative results per analyte, most frequent first (the lake's headline report)."""
+def qualitative_counts(extract: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Qualitative results per analyte, most frequent first (the lake's headline report); one report per ``within``."""
     rows = extract.where(is_qualitative("DE_RESULTADO"))
-    return value_counts(rows, "DE_ANALITO", "contagem", "posicao")
+    return value_counts(rows, "DE_ANALITO", "contagem", "posicao", within=within)
 
 
 def valid_pair_counts(

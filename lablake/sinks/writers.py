@@ -20,20 +20,22 @@ def write_table(df: DataFrame, path: str, files: int | None = None) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], find_by: str | None = None) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition_by: Sequence[str], find_by: str | None = None, sort_by: Sequence[str] = ()
+) -> None:
     """Overwrite ``path`` in full, partitioned by ``partition_by``.
 
     Rows are rebalanced on the partition columns first. With adaptive execution
     this groups each partition value into few files while still splitting a
     value that holds a large share of the rows across several tasks.
 
-    With ``find_by``, files are sorted by that column and carry Bloom filters on
+    With ``find_by``, files are sorted by that column (after those of ``sort_by``) and carry Bloom filters on
     it, so that a look-up of one value skips the row groups that lack it.
     """
     look_up = {f"parquet.bloom.filter.enabled#{find_by}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
     rows = df.hint("rebalance", *partition_by)
     if find_by is not None:
-        rows = rows.sortWithinPartitions(*partition_by, find_by)
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by, find_by)
     (
         rows.write.mode("overwrite")
         .options(**(look_up if find_by is not None else {}))

@@ -31,9 +31,9 @@ def unquote(field: Column) -> Column:
     return F.when(field.rlike(_QUOTED), F.regexp_extract(field, _QUOTED, 1)).otherwise(field)
 
 
-def fields(line: Column | str) -> Column:
-    """Field values of a line: unquoted, '' as NULL."""
-    return F.transform(raw_fields(line), lambda f: F.nullif(unquote(f), F.lit("")))
+def field_values(raw: Column | str) -> Column:
+    """Values of a line's raw fields: unquoted, '' as NULL."""
+    return F.transform(as_column(raw), lambda f: F.nullif(unquote(f), F.lit("")))
 
 
 def header_names(header: Column | str) -> Column:
@@ -41,18 +41,23 @@ def header_names(header: Column | str) -> Column:
     return F.transform(raw_fields(header), unquote)
 
 
-def field_map(header: Column | str, line: Column | str) -> Column:
+def named_values(names: Column | str, values: Column | str) -> Column:
     """Header name to value: short lines padded with NULL, long lines cut.
 
-    A name repeated in the header keeps the value of its first column.
+    A name repeated in the header keeps the value of its first column. Both
+    arrays are read again for every name, so pass columns that hold them.
     """
-    names = header_names(header)
-    values = fields(line)
+    names, values = as_column(names), as_column(values)
     entries = F.transform(names, lambda n, i: F.struct(n.alias("k"), F.get(values, i).alias("v"), i.alias("i")))
     first = F.filter(entries, lambda e: F.array_position(names, e["k"]) == e["i"] + 1)
     return F.map_from_entries(F.transform(first, lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v"))))
 
 
+def field_map(header: Column | str, line: Column | str) -> Column:
+    """Header name to value for one line; see :func:`named_values`."""
+    return named_values(header_names(header), field_values(raw_fields(line)))
+
+
 def plain_header_names(header: Column | str) -> Column:
     """Header names split on every '|' (for checking headers as delivered)."""
     return F.split(as_column(header), r"\|", -1)

@@ -55,6 +55,34 @@ def test_runs_build_on_the_tables_of_earlier_runs(spark, tmp_dir):
     }
 
 
+def test_all_runs_share_one_pass_over_each_layer(spark, tmp_dir, monkeypatch):
+    both = {"L_Pacientes_1": PATIENTS + PERSON.format("P1") + PERSON.format("P2"), "L_Exames_1": EXAMS + EXAM.format("P1", "Reagente") * 2}
+    _deliveries(
+        spark,
+        tmp_dir,
+        [
+            ("a.zip", _zip(**both)),
+            ("b.zip", _zip(L_Pacientes_2=PATIENTS + PERSON.format("P2"))),
+            ("c.zip", b"no archive"),
+            ("d.zip", _zip(L_Exames_2=EXAMS + EXAM.format("P1", "Reagente") + EXAM.format("P2", "Reagente"))),
+            ("e.zip", _zip(L_Exames_3=EXAMS)),
+        ],
+    )
+    calls = []
+    for name in ("ingest_archives", "curate_tables", "publish_mart"):
+        stage = getattr(pipeline, name)
+        monkeypatch.setattr(pipeline, name, lambda *a, _name=name, _stage=stage, **k: calls.append(_name) or _stage(*a, **k))
+    log = {r[0]: tuple(r[1:]) for r in pipeline.lake_over_runs(spark, tmp_dir).collect()}
+    assert log == {
+        1: (None, 2, 2, 2, 2),
+        2: (None, 1, 2, 0, 0),
+        3: ("danificado", 1, 2, 0, 0),
+        4: (None, 1, 2, 1, 1),
+        5: (None, 1, 0, 0, 0),
+    }
+    assert calls == ["ingest_archives", "curate_tables", "publish_mart"]
+
+
 def test_resend_shows_corrected_and_withdrawn_records(spark, tmp_dir):
     first = EXAMS + EXAM.format("P1", "1") + EXAM.format("P2", "2") * 2 + EXAM.format("P3", "3")
     reordered = EXAMS + EXAM.format("P3", "3") + EXAM.format("P2", "2") * 2 + EXAM.format("P1", "1")

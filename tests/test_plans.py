@@ -58,6 +58,14 @@ def test_salted_join_with_keys_hot_on_both_sides(spark):
     assert got == Counter(tuple(r) for r in left.join(right, "k").collect()) and sum(got.values()) > 200 * 50
 
 
+def test_salted_join_on_two_keys(spark):
+    run = (F.col("id") % 2).alias("run")
+    left = spark.range(60).select(run, F.lit("P").alias("k"), F.col("id").alias("a"))
+    right = spark.range(20).select(run, F.lit("P").alias("k"), F.col("id").alias("b"))
+    got = Counter(tuple(r) for r in skew_aware_join(left, right, ["run", "k"], hot_key_rows=7).collect())
+    assert got == Counter(tuple(r) for r in left.join(right, ["run", "k"]).collect()) and sum(got.values()) == 600
+
+
 def test_pair_counts_sum_to_join_rows(spark, sf_small):
     exams = valid_exams(spark, sf_small)
     patients = valid_patients(spark, sf_small)
