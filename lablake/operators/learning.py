@@ -39,13 +39,15 @@ def result_kind(c: Column | str) -> Column:
     )
 
 
-def fit_vote(df: DataFrame, label: str, levels: Sequence[Sequence[str]]) -> list[DataFrame]:
+def fit_vote(df: DataFrame, label: str, levels: Sequence[Sequence[str]], copies: str | None = None) -> list[DataFrame]:
     """Per level, the majority label of each feature combination, its share and support.
 
     Rows are counted once, by all features together; each level adds up those counts.
+    With ``copies``, a row counts as often as that column says.
     """
     features = list(dict.fromkeys(f for feats in levels for f in feats))
-    examples = df.select(*features, F.col(label).alias("_y")).groupBy(*features, "_y").agg(F.count(F.lit(1)).alias("_rows"))
+    times = F.lit(1) if copies is None else F.col(copies)
+    examples = df.select(*features, F.col(label).alias("_y"), times.alias("_times")).groupBy(*features, "_y").agg(F.sum("_times").alias("_rows"))
     examples = written(examples, "vote-examples")
     model = []
     for i, feats in enumerate(levels):

@@ -45,6 +45,13 @@ def _typed(exams: DataFrame) -> DataFrame:
     return exams.withColumn("_tipo", result_kind(normalize_text("DE_RESULTADO")))
 
 
+def _fit(exams: DataFrame, label: str, levels) -> list[DataFrame]:
+    """Learn ``label`` from raw exams, counted by their raw values first: a result that comes often is then cleaned once."""
+    raw = [c for c in levels[0] if c != "_tipo"]  # the most specific level has all features
+    counts = exams.groupBy(*raw, label, "DE_RESULTADO").agg(F.count(F.lit(1)).alias("_copias"))
+    return fit_vote(_typed(counts), label, levels, copies="_copias")
+
+
 def _accuracy(labelled: DataFrame, label: str, levels, out: str) -> DataFrame:
     train, test = holdout_split(labelled)
     model = fit_vote(train, label, levels)
@@ -61,15 +68,16 @@ def unit_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows with a unit pass straight through. Of the others, each combination of
     features is looked up in the model once, and the answers are joined back.
     """
-    exams = _typed(read_table(spark, tables_dir, EXAMS))
+    raw = read_table(spark, tables_dir, EXAMS)
+    exams = _typed(raw)
     known, missing = (exams.where(c) for c in (F.col("DE_UNIDADE").isNotNull(), F.col("DE_UNIDADE").isNull()))
-    model = fit_vote(known, "DE_UNIDADE", UNIT_LEVELS)
+    model = _fit(raw.where(F.col("DE_UNIDADE").isNotNull()), "DE_UNIDADE", UNIT_LEVELS)
     features = UNIT_LEVELS[0]  # the most specific level has all of them
     answers = predict_vote(missing.select(*features).distinct(), model, UNIT_LEVELS, "_unidade").select(
         feature_key(features).alias("_combinacao"), "_unidade", F.col("_unidade_confianca").alias("_confianca")
     )
     filled = missing.withColumn("_combinacao", feature_key(features)).join(written(answers, "unit-answers"), "_combinacao")
-    columns = [c for c in exams.columns if c != "_tipo"]
+    columns = raw.columns
     whole = known.select(
         *columns, F.col("DE_UNIDADE").alias("DE_UNIDADE_INFERIDA"), F.lit(False).alias("inferida"), F.lit(None).cast("double").alias("confianca")
     )
@@ -90,11 +98,11 @@ def _missing_analyte():
 
 def analyte_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw exam rows without an analyte, with the analyte the learned model proposes."""
-    exams = _typed(read_table(spark, tables_dir, EXAMS))
-    model = fit_vote(exams.where(~_missing_analyte()), "DE_ANALITO", ANALYTE_LEVELS)
-    scored = predict_vote(exams.where(_missing_analyte()), model, ANALYTE_LEVELS, "_analito")
+    exams = read_table(spark, tables_dir, EXAMS)
+    model = _fit(exams.where(~_missing_analyte()), "DE_ANALITO", ANALYTE_LEVELS)
+    scored = predict_vote(_typed(exams.where(_missing_analyte())), model, ANALYTE_LEVELS, "_analito")
     return scored.select(
-        *[c for c in exams.columns if c != "_tipo"],
+        *exams.columns,
         F.col("_analito").alias("DE_ANALITO_INFERIDO"),
         F.col("_analito_confianca").alias("confianca"),
         F.col("_analito_nivel").alias("nivel"),

@@ -104,3 +104,25 @@ def test_analytes_are_learned_from_one_count_of_the_exams(spark, sf_small):
     # What remains is the reading of the exams to fill; the votes come from their written counts.
     plan = learned.analyte_imputation(spark, sf_small)._jdf.queryExecution().optimizedPlan()
     assert plan.collectLeaves().mkString("\n").count("DE_ORIGEM#") == 1
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_results_are_cleaned_after_equal_rows_are_counted(spark, sf_small, monkeypatch):
+    plans, fit = [], learned.fit_vote
+    monkeypatch.setattr(learned, "fit_vote", lambda df, *args, **options: plans.append(_optimized(df)) or fit(df, *args, **options))
+    for job in (learned.analyte_imputation, learned.unit_inference):
+        job(spark, sf_small)
+    assert len(plans) == 2
+    for plan in plans:
+        counting, reading = plan.split("\n", 1)
+        assert "RLIKE" in counting and "Aggregate" in counting and "RLIKE" not in reading
+
+
+def test_votes_count_copies(spark):
+    # Made-up examples: two rows say 'x', but one row for 'y' stands for five.
+    rows = spark.createDataFrame([("a", "x", 1), ("a", "x", 2), ("a", "y", 5)], "f string, label string, n int")
+    best = fit_vote(rows, "label", [["f"]], copies="n")[0].first()
+    assert (best["_p0"], best["_c0"]) == ("y", 5 / 8)
